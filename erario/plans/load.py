@@ -126,7 +126,8 @@ def write_fact(fact: DataFrame, path: str) -> None:
 
 
 def load_mart(spark: SparkSession, empenhos: DataFrame, unidade_gestora: DataFrame, target: str,
-              mode: str = "skip_existing", on_step: StepHook | None = None) -> DataFrame:
+              mode: str = "skip_existing", on_step: StepHook | None = None,
+              calendar_includes_posting: bool = False) -> DataFrame:
     """Load the commitment mart from raw tables into ``target`` and publish it atomically.
 
     Steps: check that repeated ids are exact copies; validate and type the
@@ -136,6 +137,9 @@ def load_mart(spark: SparkSession, empenhos: DataFrame, unidade_gestora: DataFra
     manifest.  Any failure raises
     :class:`MartLoadError` (or the underlying error) and publishes nothing.
     ``on_step`` is called with each step's name before it runs.
+    ``calendar_includes_posting`` widens the calendar to the posting dates'
+    years (by default it spans the issue years only, and a posting date
+    outside them fails the foreign-key audit).
     Returns the row counts of the published tables.
     """
     def step(name: str) -> None:
@@ -161,7 +165,7 @@ def load_mart(spark: SparkSession, empenhos: DataFrame, unidade_gestora: DataFra
         return None if current is None else current[t]
 
     builders = {
-        "dim_tempo": lambda: mart.dim_calendar(staged, prev("dim_tempo")),
+        "dim_tempo": lambda: mart.dim_calendar(staged, prev("dim_tempo"), include_posting=calendar_includes_posting),
         "dim_unidade_gestora": lambda: mart.dim_managing_unit(unidade_gestora, staged, prev("dim_unidade_gestora")),
         "dim_credor": lambda: mart.dim_creditor(staged, prev("dim_credor")),
         "dim_natureza_despesa": lambda: mart.dim_expense_nature(staged, prev("dim_natureza_despesa")),

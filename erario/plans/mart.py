@@ -42,9 +42,18 @@ def conform(df: DataFrame, table: str) -> DataFrame:
 
 # ------------------------------------------------------------------ calendar
 
-def issue_bounds(staged: DataFrame) -> DataFrame:
-    """One row: first and last day of the issue years (an uncorrelated aggregate, no collect)."""
-    return (staged.agg(F.min("data_emissao").alias("_lo"), F.max("data_emissao").alias("_hi"))
+def issue_bounds(staged: DataFrame, include_posting: bool = False) -> DataFrame:
+    """One row: first and last day of the issue years (an uncorrelated aggregate, no collect).
+
+    With ``include_posting`` the span also covers the posting dates' years, so
+    a partial load whose commitments were posted in a later year still finds
+    every posting day in the calendar.
+    """
+    lo, hi = F.min("data_emissao"), F.max("data_emissao")
+    if include_posting:
+        lo = F.least(lo, F.min("data_contabilizacao"))
+        hi = F.greatest(hi, F.max("data_contabilizacao"))
+    return (staged.agg(lo.alias("_lo"), hi.alias("_hi"))
             .select(F.trunc("_lo", "year").alias("inicio"),
                     F.date_sub(F.add_months(F.trunc("_hi", "year"), 12), 1).alias("fim")))
 
@@ -53,10 +62,11 @@ def calendar_days(inicio: Column, fim: Column) -> Column:
     return F.explode(F.sequence(inicio, fim))
 
 
-def dim_calendar(staged: DataFrame, current: DataFrame | None = None, locale: str = "pt") -> DataFrame:
+def dim_calendar(staged: DataFrame, current: DataFrame | None = None, locale: str = "pt",
+                 include_posting: bool = False) -> DataFrame:
     """Every day from 1 January of the first issue year to 31 December of the last."""
     d = F.col("data_completa")
-    days = issue_bounds(staged).select(calendar_days(F.col("inicio"), F.col("fim")).alias("data_completa"))
+    days = issue_bounds(staged, include_posting).select(calendar_days(F.col("inicio"), F.col("fim")).alias("data_completa"))
     batch = days.select(
         date_key(d).alias("sk_tempo"), d, F.dayofmonth(d).alias("dia"), F.month(d).alias("mes_num"),
         month_name(d, locale).alias("mes_nome"), F.quarter(d).alias("trimestre"), half_year(d).alias("semestre"),

@@ -122,7 +122,8 @@ def merge_commitment_batch(spark: SparkSession, target: str, batch: DataFrame) -
     valid, bad = split_valid(batch)
     staged = read_staged(spark, target)
     valid = valid.select(*STAGED_COLUMNS)
-    changed = valid.exceptAll(staged.join(valid.select("id"), "id", "left_semi"))
+    # One row per id on both sides, so a distinct EXCEPT finds exactly the new or changed rows.
+    changed = valid.subtract(staged.join(valid.select("id"), "id", "left_semi"))
     n_changed = changed.count()
     if n_changed == 0:
         if bad.take(1):
