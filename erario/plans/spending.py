@@ -773,3 +773,30 @@ def run_product_name_variants(spark, base_dir):
 
 def run_commitment_id_audit(spark, base_dir):
     return commitment_id_audit(_e(spark, base_dir))
+
+
+# ------------------------------------------------------------ creditor links
+
+def linked_creditor_groups(empenhos: DataFrame) -> DataFrame:
+    """Tax ids (digits) linked, directly or through others, by an identical creditor name.
+
+    Every id carrying a name is linked to the smallest id with that name (a
+    star per name, not all pairs), then the connected components are found
+    by :func:`erario.operators.graph.connected_components`.
+    """
+    from erario.operators.graph import connected_components
+    e = (empenhos.where(valid_document()).withColumn("digitos", digits_only("codigocredor"))
+         .where(F.col("digitos") != ""))
+    nodes = e.select(F.col("digitos").alias("node")).distinct()
+    named = e.where(F.col("nomecredor").isNotNull()).select("nomecredor", "digitos").distinct()
+    hub = named.groupBy("nomecredor").agg(F.min("digitos").alias("hub"))
+    edges = (named.join(hub, "nomecredor").where(F.col("digitos") != F.col("hub"))
+             .select(F.col("digitos").alias("src"), F.col("hub").alias("dst")))
+    comp = connected_components(nodes, edges)
+    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("tamanho"))
+    return (comp.join(sizes, "component")
+            .select(F.col("node").alias("digitos"), F.col("component").alias("grupo"), "tamanho"))
+
+
+def run_linked_creditor_groups(spark, base_dir):
+    return linked_creditor_groups(_e(spark, base_dir))

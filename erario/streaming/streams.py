@@ -152,3 +152,16 @@ def run_stream_commitment_ingest(spark: SparkSession, base_dir: str) -> DataFram
     run = new_run_dir(spark, "stream-ingest")
     ingest_commitments(spark, read_stream(spark, base_dir, "empenhos"), run).awaitTermination()
     return read_ingested(spark, run)
+
+
+# SQL statements of the final results, once every row has been read.
+STREAM_SALES_BY_DAY_SQL = """
+SELECT data_venda, count(*) AS qtde_notas, CAST(sum(valor) AS DECIMAL(28,2)) AS valor_total
+FROM nota_fiscal WHERE data_venda IS NOT NULL GROUP BY data_venda
+"""
+
+STREAM_UNIT_DAILY_TOTALS_SQL = """
+WITH e AS (SELECT DISTINCT ON (id) id, codigoug, CAST(substr(dataemissao, 1, 10) AS DATE) AS data_emissao, valor FROM empenhos)
+SELECT codigoug, data_emissao, count(*) AS qtde_linhas, CAST(coalesce(sum(valor), 0) AS DECIMAL(28,2)) AS valor_total
+FROM e WHERE codigoug IS NOT NULL AND data_emissao IS NOT NULL GROUP BY 1, 2
+"""
