@@ -256,11 +256,8 @@ def create_mart_tables(spark: SparkSession, target: str) -> DataFrame:
             if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc) \
                     and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
                 raise
-            empty = spark.createDataFrame([], MART_SCHEMAS[t])
-            writer = empty.write.mode("errorifexists")
-            if t == FACT:
-                writer = writer.partitionBy("ano_exercicio")
-            writer.parquet(path)
+            # An empty table is one schema-carrying file; the load lays the fact out by year.
+            spark.createDataFrame([], MART_SCHEMAS[t]).write.mode("errorifexists").parquet(path)
             created = True
         for i, f in enumerate(MART_SCHEMAS[t].fields):
             rows.append((t, i + 1, f.name, f.dataType.simpleString(), f.nullable,
