@@ -33,6 +33,9 @@ EXACT = "decimal(38,10)"
 
 Converter = Callable[[Column], Column] | None
 
+# Strict JSON: Spark's reader accepts single quotes and NaN/Infinity unless told not to.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def _to_int(c: Column) -> Column:
     return c.cast("int")
@@ -96,10 +99,27 @@ def _item_spec(classifier_fields: Sequence[str]) -> dict[str, tuple[str, DataTyp
 
 
 def _parse(c: Column | str, spec: dict, fields: Sequence[str]) -> Column:
-    raw = F.from_json(col_of(c), ArrayType(_raw_struct(spec, fields)))
+    raw = F.from_json(col_of(c), ArrayType(_raw_struct(spec, fields)), STRICT_JSON)
     return F.transform(raw, lambda e: _typed_struct(spec, fields, e))
 
 
+def _full_spec(column: str) -> dict:
+    return {"classificadores": CLASSIFIER_FIELDS, "itens": _item_spec(list(CLASSIFIER_FIELDS)),
+            "produto": PRODUCT_FIELDS}[column]
+
+
+def parse_raw(c: Column | str, column: str) -> Column:
+    """The untyped parse of a whole JSON column (every key, JSON leaf types)."""
+    spec = _full_spec(column)
+    return F.from_json(col_of(c), ArrayType(_raw_struct(spec, list(spec))), STRICT_JSON)
+
+
+def type_raw(raw: Column, column: str) -> Column:
+    """Typed elements from :func:`parse_raw`, so one parse serves both checking and typing."""
+    spec = _full_spec(column)
+    return F.transform(raw, lambda e: _typed_struct(spec, list(spec), e))
+
+
 def classifiers(c: Column | str = "classificadores", fields: Sequence[str] | None = None) -> Column:
     """``array<struct<cod_tipo int, nome_tipo, nome, valores array<string>>>`` (or a subset)."""
     return _parse(c, CLASSIFIER_FIELDS, _classifier_fields(fields))

@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from erario.sources.tables import read_table
@@ -84,3 +84,37 @@ def run_basket_frequent_itemsets(spark: SparkSession, base_dir: str) -> DataFram
 
 def run_product_pair_affinity(spark: SparkSession, base_dir: str) -> DataFrame:
     return product_pair_affinity(read_table(spark, base_dir, "item_nota_fiscal"))
+
+
+def product_recommendations(nota_fiscal: DataFrame, item_nota_fiscal: DataFrame, k: int = 5,
+                            min_invoices: int = 5) -> DataFrame:
+    """Up to ``k`` products per customer they have not bought, from item-to-item association rules.
+
+    A rule ``a -> b`` comes from a product pair bought together on at least
+    ``min_invoices`` invoices, with confidence ``P(b | a)``.  A customer's
+    candidate ``b`` scores the best confidence over the products ``a`` they
+    bought.  Everything is an equi-join on product ids, so no customer is
+    ever paired with the whole catalogue.
+    """
+    pairs = product_pair_affinity(item_nota_fiscal, min_invoices)
+    rules = (pairs.select(F.col("produto_a").alias("origem"), F.col("produto_b").alias("id_produto"),
+                          F.col("confianca_a_b").alias("confianca"))
+             .unionByName(pairs.select(F.col("produto_b").alias("origem"), F.col("produto_a").alias("id_produto"),
+                                       F.col("confianca_b_a").alias("confianca"))))
+    bought = (item_nota_fiscal.select("numero_nf", "id_produto").where(F.col("id_produto").isNotNull())
+              .join(nota_fiscal.select("numero_nf", "id_cliente"), "numero_nf")
+              .select("id_cliente", "id_produto").distinct())
+    candidates = (bought.withColumnRenamed("id_produto", "origem").join(rules, "origem")
+                  .join(bought, ["id_cliente", "id_produto"], "left_anti")
+                  .groupBy("id_cliente", "id_produto")
+                  .agg(F.max_by("origem", F.struct("confianca", -F.col("origem"))).alias("produto_origem"),
+                       F.max("confianca").alias("confianca")))
+    w = Window.partitionBy("id_cliente").orderBy(F.desc("confianca"), F.asc("id_produto"))
+    return (candidates.withColumn("posicao", F.row_number().over(w).cast("int"))
+            .where(F.col("posicao") <= k)
+            .select("id_cliente", "posicao", "id_produto", "confianca", "produto_origem"))
+
+
+def run_product_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    return product_recommendations(read_table(spark, base_dir, "nota_fiscal"),
+                                   read_table(spark, base_dir, "item_nota_fiscal"))

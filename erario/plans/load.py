@@ -23,10 +23,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.operators.audits import audit_domain, audit_foreign_keys, audit_unique
+from erario.operators.audits import audit_domain, audit_foreign_keys, foreign_key_audit_one_pass, table_audit
 from erario.plans import mart
 from erario.plans.spending import commitment_id_audit
-from erario.plans.staging import read_staged, split_valid, write_staged
+from erario.plans.staging import read_staged, stage_to
 from erario.sources.mart_schema import (CHECKS, FACT_FOREIGN_KEYS, MART_SCHEMAS, MART_TABLES, NATURAL_KEYS,
                                         SURROGATE_KEYS)
 
@@ -85,23 +85,24 @@ def load_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return out.orderBy("tabela")
 
 
-def audit_mart(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Key uniqueness, domain rules and fact foreign keys of a built mart."""
-    dims = {t: tables[t] for t in DIMENSIONS}
-    return {
-        "natural_keys": audit_unique(tables, NATURAL_KEYS, "natural_key"),
-        "surrogate_keys": audit_unique(tables, {t: [k] for t, k in SURROGATE_KEYS.items()}, "surrogate_key"),
-        "domain": audit_domain(tables, MART_SCHEMAS, CHECKS, NATURAL_KEYS),
-        "foreign_keys": audit_foreign_keys(tables[FACT], dims, FACT_FOREIGN_KEYS),
-    }
+def audit_mart(tables: dict[str, DataFrame]) -> DataFrame:
+    """``(auditoria, alvo, violacoes)``: key uniqueness, domain rules and fact foreign keys of a built mart.
+
+    One aggregate per table and one pass over the fact for all foreign keys,
+    so the whole audit is a single job.
+    """
+    parts = [table_audit(tables[t], t, MART_SCHEMAS[t], CHECKS.get(t), NATURAL_KEYS[t], SURROGATE_KEYS.get(t))
+             for t in MART_TABLES]
+    fk = foreign_key_audit_one_pass(tables[FACT], {t: tables[t] for t in DIMENSIONS}, FACT_FOREIGN_KEYS)
+    parts.append(fk.select(F.lit("foreign_key").alias("auditoria"), F.col("chave").alias("alvo"), "violacoes"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
-def _failures(audits: dict[str, DataFrame]) -> list[str]:
-    found = []
-    for name, df in audits.items():
-        for r in df.where(F.col("violacoes") > 0).collect():
-            found.append(f"{name}: {r.asDict()}")
-    return found
+def _failures(audits: DataFrame) -> list[str]:
+    return [f"{r.auditoria} {r.alvo}: {r.violacoes}" for r in audits.where(F.col("violacoes") > 0).collect()]
 
 
 def check_source_ids(empenhos: DataFrame) -> None:
@@ -155,8 +156,7 @@ def load_mart(spark: SparkSession, empenhos: DataFrame, unidade_gestora: DataFra
     check_source_ids(empenhos)
 
     step("stage")
-    valid, bad = split_valid(empenhos)
-    write_staged(valid, bad, f"{run}/_stage")
+    stage_to(spark, empenhos, f"{run}/_stage")
     staged = read_staged(spark, f"{run}/_stage")
 
     current = read_published(spark, target)
@@ -180,7 +180,10 @@ def load_mart(spark: SparkSession, empenhos: DataFrame, unidade_gestora: DataFra
         tables[t] = read_mart_table(spark, run, t)
 
     step(FACT)
-    write_fact(mart.fact_commitment(staged, tables, prev(FACT), mode), table_dir(run, FACT))
+    sizes = {r.tabela: r.linhas for r in load_row_counts({**tables, FACT: tables["dim_tempo"].limit(0),
+                                                          SUMMARY: tables["dim_tempo"].limit(0)}).collect()}
+    small = {t for t in DIMENSIONS if sizes[t] <= mart.BROADCAST_DIMENSION_ROWS}
+    write_fact(mart.fact_commitment(staged, tables, prev(FACT), mode, broadcast_dims=small), table_dir(run, FACT))
     tables[FACT] = read_mart_table(spark, run, FACT)
 
     step(SUMMARY)
@@ -191,7 +194,7 @@ def load_mart(spark: SparkSession, empenhos: DataFrame, unidade_gestora: DataFra
     step("audit")
     audits = audit_mart(tables)
     if mode == "append":
-        audits.pop("natural_keys")
+        audits = audits.where(~((F.col("auditoria") == "natural_key") & (F.col("alvo") == FACT)))
     failures = _failures(audits)
     if failures:
         raise MartLoadError("mart audit failed, nothing published: " + "; ".join(failures))

@@ -12,6 +12,7 @@ rewrites only the years the batch touches.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,9 +48,33 @@ def json_problem(c: Column | str) -> Column:
              .when(non_object, F.lit("not_object")))
 
 
+def _raw(c: str) -> str:
+    return f"_raw_{c}"
+
+
+def _suspicious(c: str) -> Column:
+    """Rows whose typed parse may hide a problem; only these get the full check.
+
+    ``from_json`` returns NULL for malformed text and for arrays with scalar
+    elements, wraps a lone object into an array, and returns a NULL element
+    for a JSON ``null``; anything else is an array of objects.
+    """
+    text, raw = F.col(c), F.col(_raw(c))
+    return text.isNotNull() & (raw.isNull() | ~F.regexp_like(text, F.lit(r"^\s*\["))
+                               | F.exists(raw, lambda x: x.isNull()))
+
+
 def with_json_problems(e: DataFrame) -> DataFrame:
-    """Add ``_problems``: one ``(coluna, problema)`` struct per failing JSON column."""
-    checks = F.array(*[F.struct(F.lit(c).alias("coluna"), json_problem(c).alias("problema")) for c in JSON_COLUMNS])
+    """Add the raw parse of each JSON column and ``_problems``: one ``(coluna, problema)`` per failing column.
+
+    The full variant-based check runs only on rows the ordinary parse flags,
+    so clean rows are parsed once.
+    """
+    for c in JSON_COLUMNS:
+        e = e.withColumn(_raw(c), cj.parse_raw(c, c))
+    checks = F.array(*[F.struct(F.lit(c).alias("coluna"),
+                                F.when(_suspicious(c), json_problem(c)).alias("problema"))
+                       for c in JSON_COLUMNS])
     return e.withColumn("_problems", F.filter(checks, lambda x: x["problema"].isNotNull()))
 
 
@@ -63,18 +88,25 @@ def validate_commitment_json(empenhos: DataFrame) -> DataFrame:
 
 # -------------------------------------------------------------------- typing
 
-def typed_commitments(empenhos: DataFrame) -> DataFrame:
-    """Raw commitment rows to the staged column set, with dates and JSON arrays parsed."""
+def _typed_select(empenhos: DataFrame, json_cols: list[Column]) -> DataFrame:
     return empenhos.select(
         "id", "codigo", "ano", "codigoug", "nomeug",
         null_sentinel("codigocredor").alias("codigocredor"), "nomecredor",
         date_from_text("dataemissao").alias("data_emissao"),
         posting_date("datacontabilizacao").alias("data_contabilizacao"),
-        "modalidade", "statusdocumento", "tipoalteracao", "codparcela", "valor",
-        cj.classifiers("classificadores").alias("classificadores"),
-        cj.items("itens").alias("itens"),
-        cj.products("produto").alias("produto"),
-    )
+        "modalidade", "statusdocumento", "tipoalteracao", "codparcela", "valor", *json_cols)
+
+
+def typed_commitments(empenhos: DataFrame) -> DataFrame:
+    """Raw commitment rows to the staged column set, with dates and JSON arrays parsed."""
+    return _typed_select(empenhos, [cj.classifiers("classificadores").alias("classificadores"),
+                                    cj.items("itens").alias("itens"),
+                                    cj.products("produto").alias("produto")])
+
+
+def typed_checked(checked: DataFrame) -> DataFrame:
+    """Typed rows from :func:`with_json_problems` output, reusing its parse."""
+    return _typed_select(checked, [cj.type_raw(F.col(_raw(c)), c).alias(c) for c in JSON_COLUMNS])
 
 
 def stage_commitments(empenhos: DataFrame) -> DataFrame:
@@ -85,8 +117,9 @@ def stage_commitments(empenhos: DataFrame) -> DataFrame:
 def split_valid(empenhos: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(typed valid rows, quarantined raw rows with their problems)``, one row per id."""
     checked = with_json_problems(distinct_commitments(empenhos))
-    valid = typed_commitments(checked.where(F.size("_problems") == 0).drop("_problems"))
-    bad = checked.where(F.size("_problems") > 0).withColumnRenamed("_problems", "problemas")
+    valid = typed_checked(checked.where(F.size("_problems") == 0))
+    bad = (checked.where(F.size("_problems") > 0).withColumnRenamed("_problems", "problemas")
+           .drop(*[_raw(c) for c in JSON_COLUMNS]))
     return valid, bad
 
 
@@ -96,14 +129,30 @@ def write_staged(valid: DataFrame, bad: DataFrame, target: str) -> None:
     bad.write.mode("overwrite").parquet(f"{target}/quarantine")
 
 
+def stage_to(spark: SparkSession, empenhos: DataFrame, target: str) -> None:
+    """Validate, type and write commitments under ``target`` in one pass over the raw rows.
+
+    The checked rows are persisted between the staged and quarantine writes,
+    so the raw table is deduplicated and parsed once.
+    """
+    checked = with_json_problems(distinct_commitments(empenhos)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        typed_checked(checked.where(F.size("_problems") == 0)) \
+            .write.mode("overwrite").partitionBy("ano").parquet(f"{target}/staged")
+        (checked.where(F.size("_problems") > 0).withColumnRenamed("_problems", "problemas")
+         .drop(*[_raw(c) for c in JSON_COLUMNS])
+         .write.mode("overwrite").parquet(f"{target}/quarantine"))
+    finally:
+        checked.unpersist()
+
+
 def read_staged(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(f"{target}/staged").select(*STAGED_COLUMNS)
 
 
 def stage_parsed_commitments(spark: SparkSession, empenhos: DataFrame, target: str) -> DataFrame:
     """Validate, type and write commitments under ``target``; return the staged table read back."""
-    valid, bad = split_valid(empenhos)
-    write_staged(valid, bad, target)
+    stage_to(spark, empenhos, target)
     return read_staged(spark, target)
 
 

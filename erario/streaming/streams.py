@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from erario.functions import commitment_json as cj
 from erario.functions.expressions import date_from_text
-from erario.plans.staging import STAGED_COLUMNS, typed_commitments, with_json_problems
+from erario.plans.staging import JSON_COLUMNS, STAGED_COLUMNS, typed_checked, with_json_problems
 from erario.session import new_run_dir
 from erario.sources.tables import RAW_SCHEMAS
 
@@ -132,10 +132,11 @@ def ingest_commitments(spark: SparkSession, empenhos_stream: DataFrame, target:
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         checked = with_json_problems(batch).persist()
-        typed_commitments(checked.where(F.size("_problems") == 0).drop("_problems")) \
+        typed_checked(checked.where(F.size("_problems") == 0)) \
             .write.mode("overwrite").parquet(f"{target}/staged/batch_id={batch_id}")
-        checked.where(F.size("_problems") > 0).withColumnRenamed("_problems", "problemas") \
-            .write.mode("overwrite").parquet(f"{target}/quarantine/batch_id={batch_id}")
+        (checked.where(F.size("_problems") > 0).withColumnRenamed("_problems", "problemas")
+         .drop(*[f"_raw_{c}" for c in JSON_COLUMNS])
+         .write.mode("overwrite").parquet(f"{target}/quarantine/batch_id={batch_id}"))
         checked.unpersist()
 
     w = (empenhos_stream.dropDuplicates(["id"]).writeStream.outputMode("append").foreachBatch(write)
