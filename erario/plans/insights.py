@@ -20,13 +20,23 @@ from erario.sources.tables import read_table
 MAD_TO_SIGMA = 1.4826
 
 
+def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where a NULL key matches a NULL key (a NULL group is still a group)."""
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(r[f"_r_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
 def _robust_stats(df: DataFrame, keys: list[str], x: str, prefix: str, accuracy: int) -> DataFrame:
     """Per group: count, median of ``x`` and median absolute deviation from it."""
     med = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(f"{prefix}_n"),
                                 F.percentile_approx(x, 0.5, accuracy).alias(f"{prefix}_mediana"))
-    dev = (df.join(med, keys).withColumn("_dev", F.abs(F.col(x) - F.col(f"{prefix}_mediana")))
+    dev = (_join_null_safe(df, med, keys).withColumn("_dev", F.abs(F.col(x) - F.col(f"{prefix}_mediana")))
            .groupBy(*keys).agg(F.percentile_approx("_dev", 0.5, accuracy).alias(f"{prefix}_mad")))
-    return med.join(dev, keys)
+    return _join_null_safe(med, dev, keys)
 
 
 def _score(x: Column, median: Column, mad: Column) -> Column:
@@ -51,7 +61,7 @@ def commitment_value_anomalies(empenhos: DataFrame, threshold: float = 3.5, min_
           .select("id", "codigo", "codigoug", "natureza", "digitos", "valor", "_x"))
     peers = _robust_stats(e, ["codigoug", "natureza"], "_x", "grupo", accuracy)
     creditor = _robust_stats(e.where(F.col("digitos").isNotNull()), ["digitos"], "_x", "credor", accuracy)
-    j = (e.join(peers, ["codigoug", "natureza"], "left")
+    j = (_join_null_safe(e, peers, ["codigoug", "natureza"], "left")
           .join(creditor, ["digitos"], "left")
           .withColumn("escore_grupo", _score(F.col("_x"), F.col("grupo_mediana"), F.col("grupo_mad")))
           .withColumn("escore_credor", _score(F.col("_x"), F.col("credor_mediana"), F.col("credor_mad"))))
