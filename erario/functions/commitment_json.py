@@ -98,8 +98,22 @@ def _item_spec(classifier_fields: Sequence[str]) -> dict[str, tuple[str, DataTyp
     }
 
 
-def _parse(c: Column | str, spec: dict, fields: Sequence[str]) -> Column:
-    raw = F.from_json(col_of(c), ArrayType(_raw_struct(spec, fields)), STRICT_JSON)
+def strict_array(text: Column, parsed: Column) -> Column:
+    """``parsed``, or a query error when non-NULL text is not a JSON array.
+
+    ``from_json`` returns NULL for malformed text and silently wraps a lone
+    object into an array; strict reading fails on both instead.
+    """
+    bad = text.isNotNull() & (parsed.isNull() | ~F.regexp_like(text, F.lit(r"^\s*\[")))
+    return F.when(bad, F.raise_error(F.concat(F.lit("not a JSON array: "), F.substring(text, 1, 80)))) \
+        .otherwise(parsed)
+
+
+def _parse(c: Column | str, spec: dict, fields: Sequence[str], strict: bool = False) -> Column:
+    text = col_of(c)
+    raw = F.from_json(text, ArrayType(_raw_struct(spec, fields)), STRICT_JSON)
+    if strict:
+        raw = strict_array(text, raw)
     return F.transform(raw, lambda e: _typed_struct(spec, fields, e))
 
 
@@ -120,21 +134,25 @@ def type_raw(raw: Column, column: str) -> Column:
     return F.transform(raw, lambda e: _typed_struct(spec, list(spec), e))
 
 
-def classifiers(c: Column | str = "classificadores", fields: Sequence[str] | None = None) -> Column:
-    """``array<struct<cod_tipo int, nome_tipo, nome, valores array<string>>>`` (or a subset)."""
-    return _parse(c, CLASSIFIER_FIELDS, _classifier_fields(fields))
+def classifiers(c: Column | str = "classificadores", fields: Sequence[str] | None = None,
+                strict: bool = False) -> Column:
+    """``array<struct<cod_tipo int, nome_tipo, nome, valores array<string>>>`` (or a subset).
+
+    With ``strict`` a text that is not a JSON array fails the query instead of reading as NULL.
+    """
+    return _parse(c, CLASSIFIER_FIELDS, _classifier_fields(fields), strict)
 
 
 def items(c: Column | str = "itens", fields: Sequence[str] | None = None,
-          classifier_fields: Sequence[str] | None = None) -> Column:
+          classifier_fields: Sequence[str] | None = None, strict: bool = False) -> Column:
     """``array<struct<valor decimal(38,10), resumo, classificadores array<classifier>>>``."""
     spec = _item_spec(_classifier_fields(classifier_fields))
-    return _parse(c, spec, list(spec) if fields is None else list(fields))
+    return _parse(c, spec, list(spec) if fields is None else list(fields), strict)
 
 
-def products(c: Column | str = "produto", fields: Sequence[str] | None = None) -> Column:
+def products(c: Column | str = "produto", fields: Sequence[str] | None = None, strict: bool = False) -> Column:
     """``array<struct<id bigint, nome, descricao, unidade, quantidade, preco_unitario, preco_total>>``."""
-    return _parse(c, PRODUCT_FIELDS, list(PRODUCT_FIELDS) if fields is None else list(fields))
+    return _parse(c, PRODUCT_FIELDS, list(PRODUCT_FIELDS) if fields is None else list(fields), strict)
 
 
 CLASSIFIER_TYPE = "struct<cod_tipo:int,nome_tipo:string,nome:string,valores:array<string>>"

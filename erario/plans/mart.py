@@ -40,6 +40,24 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in MART_SCHEMAS[table].fields])
 
 
+# Declared column defaults of the mart tables; other unlisted columns are NULL.
+COLUMN_DEFAULTS = {"dim_tempo": {"flag_fds": 0}, "dim_credor": {"tipo_pessoa": "JURIDICA"}}
+
+
+def insert_select(df: DataFrame, table: str, path: str) -> None:
+    """Append ``df`` to a mart table: its columns by name, the others get their default or NULL."""
+    cols = []
+    for f in MART_SCHEMAS[table].fields:
+        if f.name in df.columns:
+            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
+        else:
+            cols.append(F.lit(COLUMN_DEFAULTS.get(table, {}).get(f.name)).cast(f.dataType).alias(f.name))
+    writer = df.select(*cols).write.mode("append")
+    if table == "fato_empenho":
+        writer = writer.partitionBy("ano_exercicio")
+    writer.parquet(path)
+
+
 # ------------------------------------------------------------------ calendar
 
 def issue_bounds(staged: DataFrame, include_posting: bool = False) -> DataFrame:

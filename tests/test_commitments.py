@@ -102,3 +102,14 @@ def test_id_audit_tells_copies_from_conflicts(spark):
     df = fixtures.commitments_df(spark, rows + [rows[0], tuple(changed)])
     got = {r.id: (r.linhas, r.versoes, r.copias_identicas) for r in spending.commitment_id_audit(df).collect()}
     assert got == {1: (2, 1, True), 2: (2, 2, False)}
+
+
+def test_strict_reading_rejects_non_arrays(spark):
+    # Made-up broken texts: a lone object and a truncated array.
+    for text in ['{"nomeClassificador":"x"}', '[{"nomeClassificador":"x"']:
+        df = spark.createDataFrame([(text,)], "classificadores string")
+        assert df.select(F.size(cj.classifiers(strict=False)).alias("n")).first().n in (1, -1)
+        with pytest.raises(Exception):
+            df.select(F.explode(cj.classifiers(strict=True))).collect()
+    ok = spark.createDataFrame([("[]",), (None,)], "classificadores string")
+    assert ok.select(F.explode(cj.classifiers(strict=True))).count() == 0

@@ -194,3 +194,11 @@ def test_dim_calendar_keeps_existing_days(spark):
     assert first.count() == 365
     both = mart.dim_calendar(staged, first)
     assert both.count() == 731
+
+
+def test_insert_select_fills_defaults(spark, scratch):
+    import datetime as dt
+    days = spark.createDataFrame([(20240106, dt.date(2024, 1, 6))], "sk_tempo int, data_completa date")
+    mart.insert_select(days, "dim_tempo", f"{scratch}/dim_tempo")
+    row = spark.read.parquet(f"{scratch}/dim_tempo").first()
+    assert row.flag_fds == 0 and row.mes_nome is None and row.sk_tempo == 20240106
