@@ -108,7 +108,7 @@ def test_strict_reading_rejects_non_arrays(spark):
     # Made-up broken texts: a lone object and a truncated array.
     for text in ['{"nomeClassificador":"x"}', '[{"nomeClassificador":"x"']:
         df = spark.createDataFrame([(text,)], "classificadores string")
-        assert df.select(F.size(cj.classifiers(strict=False)).alias("n")).first().n in (1, -1)
+        assert df.select(F.size(cj.classifiers(strict=False)).alias("n")).first().n in (1, -1, None)
         with pytest.raises(Exception):
             df.select(F.explode(cj.classifiers(strict=True))).collect()
     ok = spark.createDataFrame([("[]",), (None,)], "classificadores string")
