@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -128,7 +129,7 @@ def write_fact(fact: DataFrame, path: str) -> None:
 
 def load_mart(spark: SparkSession, empenhos: DataFrame, unidade_gestora: DataFrame, target: str,
               mode: str = "skip_existing", on_step: StepHook | None = None,
-              calendar_includes_posting: bool = False) -> DataFrame:
+              calendar_includes_posting: bool = False, parallel_dimensions: int = 4) -> DataFrame:
     """Load the commitment mart from raw tables into ``target`` and publish it atomically.
 
     Steps: check that repeated ids are exact copies; validate and type the
@@ -140,7 +141,8 @@ def load_mart(spark: SparkSession, empenhos: DataFrame, unidade_gestora: DataFra
     ``on_step`` is called with each step's name before it runs.
     ``calendar_includes_posting`` widens the calendar to the posting dates'
     years (by default it spans the issue years only, and a posting date
-    outside them fails the foreign-key audit).
+    outside them fails the foreign-key audit).  ``parallel_dimensions`` is how
+    many dimension jobs run at once.
     Returns the row counts of the published tables.
     """
     def step(name: str) -> None:
@@ -173,11 +175,15 @@ def load_mart(spark: SparkSession, empenhos: DataFrame, unidade_gestora: DataFra
         "dim_programa_trabalho": lambda: mart.dim_work_program(staged, prev("dim_programa_trabalho")),
         "dim_produto": lambda: mart.dim_product(staged, prev("dim_produto")),
     }
-    tables: dict[str, DataFrame] = {}
-    for t in DIMENSIONS:
+    def build(t: str) -> None:
         step(t)
         builders[t]().write.mode("overwrite").parquet(table_dir(run, t))
-        tables[t] = read_mart_table(spark, run, t)
+
+    # The dimensions are independent of each other: their jobs run side by side.
+    with ThreadPoolExecutor(max_workers=max(1, parallel_dimensions)) as pool:
+        for done in [pool.submit(build, t) for t in DIMENSIONS]:
+            done.result()
+    tables: dict[str, DataFrame] = {t: read_mart_table(spark, run, t) for t in DIMENSIONS}
 
     step(FACT)
     sizes = {r.tabela: r.linhas for r in load_row_counts({**tables, FACT: tables["dim_tempo"].limit(0),
