@@ -677,6 +677,147 @@ SELECT c.id, c.linhas, v.versoes, v.versoes = 1 AS copias_identicas FROM c JOIN
 """
 
 
+# ------------------------------------------- concentration, lag, cancellation
+
+def supplier_concentration_by_unit(empenhos: DataFrame, k: int = 5) -> DataFrame:
+    """How concentrated each unit's posted spending is among its creditors, per fiscal year.
+
+    Creditors are tax-id digits (punctuated and bare forms merge).  Per unit
+    and year: number of creditors, posted value, value and share of the
+    ``k`` largest creditors, and the Herfindahl index (sum of squared value
+    shares, 1.0 when one creditor takes everything).  Values are summed per
+    creditor first; the totals are plain aggregates and the top ``k`` comes
+    from a ranked filter that Spark limits per group before its shuffle, so
+    no task holds all creditors of a large unit.
+    """
+    e = distinct_commitments(empenhos.select("id", "codigoug", "ano", "codigocredor", "valor", "statusdocumento"))
+    e = (e.where((F.col("statusdocumento") == "CONTABILIZADO") & F.col("codigoug").isNotNull() & valid_document())
+          .withColumn("digitos", digits_only("codigocredor"))
+          .where(F.col("digitos") != ""))
+    per_creditor = (e.groupBy("codigoug", "ano", "digitos")
+                    .agg(F.coalesce(F.sum("valor"), zero()).cast(MONEY_SUM).alias("v")))
+    totals = (per_creditor.groupBy("codigoug", "ano")
+              .agg(F.count(F.lit(1)).alias("qtde_credores"),
+                   F.sum("v").cast(MONEY_SUM).alias("valor_total"),
+                   F.sum(F.col("v").cast("double") * F.col("v").cast("double")).alias("_sq")))
+    rank = Window.partitionBy("codigoug", "ano").orderBy(F.desc("v"), F.asc("digitos"))
+    top = (per_creditor.withColumn("_r", F.row_number().over(rank)).where(F.col("_r") <= k)
+           .groupBy("codigoug", "ano").agg(F.sum("v").cast(MONEY_SUM).alias("valor_maiores")))
+    total = F.col("valor_total").cast("double")
+    return (totals.join(top, ["codigoug", "ano"])
+            .select("codigoug", "ano", "qtde_credores", "valor_total", "valor_maiores",
+                    F.when(total != 0, F.col("valor_maiores").cast("double") / total).alias("participacao_maiores"),
+                    F.when(total != 0, F.col("_sq") / (total * total)).alias("indice_herfindahl")))
+
+
+SUPPLIER_CONCENTRATION_BY_UNIT_SQL = _DEDUP_SQL + """,
+c AS (SELECT codigoug, ano, regexp_replace(codigocredor, '[^0-9]', '', 'g') AS digitos, valor FROM e
+      WHERE statusdocumento = 'CONTABILIZADO' AND codigoug IS NOT NULL
+        AND codigocredor IS NOT NULL AND codigocredor <> 'NULL'),
+v AS (SELECT codigoug, ano, digitos, CAST(coalesce(sum(valor), 0) AS DECIMAL(28,2)) AS v
+      FROM c WHERE digitos <> '' GROUP BY 1, 2, 3),
+r AS (SELECT *, row_number() OVER (PARTITION BY codigoug, ano ORDER BY v DESC, digitos) AS r FROM v),
+g AS (SELECT codigoug, ano, count(*) AS qtde_credores, CAST(sum(v) AS DECIMAL(28,2)) AS valor_total,
+             CAST(sum(CASE WHEN r <= 5 THEN v END) AS DECIMAL(28,2)) AS valor_maiores,
+             sum(CAST(v AS DOUBLE) * CAST(v AS DOUBLE)) AS sq
+      FROM r GROUP BY 1, 2)
+SELECT codigoug, ano, qtde_credores, valor_total, valor_maiores,
+       CASE WHEN valor_total <> 0 THEN CAST(valor_maiores AS DOUBLE) / CAST(valor_total AS DOUBLE) END
+           AS participacao_maiores,
+       CASE WHEN valor_total <> 0 THEN sq / (CAST(valor_total AS DOUBLE) * CAST(valor_total AS DOUBLE)) END
+           AS indice_herfindahl
+FROM g
+"""
+
+
+def payment_lag_by_unit(empenhos: DataFrame, ordens: DataFrame) -> DataFrame:
+    """Days from a commitment's issue to its first payment order, per unit and fiscal year.
+
+    A commitment is a (number, unit) pair with at least one posted row; its
+    year is its earliest ``ano`` and its issue date its earliest posted issue
+    date.  Payment orders of type ``PAGAMENTO`` are reduced to their first
+    date per pair before the join.  The median and 90th percentile are exact
+    (linear interpolation): the aggregation state counts whole days, so it is
+    bounded by the span of days, not by the number of commitments.
+    """
+    e = distinct_commitments(empenhos.select("id", "codigo", "codigoug", "ano", "statusdocumento", "dataemissao"))
+    posted = F.col("statusdocumento") == "CONTABILIZADO"
+    pairs = (e.where(F.col("codigoug").isNotNull())
+             .groupBy("codigo", "codigoug")
+             .agg(F.max(posted.cast("int")).alias("_posted"), F.min("ano").alias("ano"),
+                  F.min(F.when(posted, date_from_text("dataemissao"))).alias("_emissao"))
+             .where(F.col("_posted") == 1))
+    first_paid = (ordens.where(F.col("tipo") == "PAGAMENTO")
+                  .groupBy(F.col("codigone").alias("codigo"), "codigoug")
+                  .agg(F.min("dataemissao").alias("_pago")))
+    lag = F.datediff("_pago", "_emissao")
+    return (pairs.join(first_paid, ["codigo", "codigoug"], "left")
+            .withColumn("_dias", lag)
+            .groupBy("codigoug", "ano")
+            .agg(F.count(F.lit(1)).alias("qtde_empenhos"),
+                 F.count("_pago").alias("qtde_pagos"),
+                 F.percentile("_dias", 0.5).alias("mediana_dias"),
+                 F.percentile("_dias", 0.9).alias("p90_dias"),
+                 F.avg("_dias").alias("media_dias")))
+
+
+PAYMENT_LAG_BY_UNIT_SQL = _DEDUP_SQL + """,
+g AS (SELECT codigo, codigoug, max(CASE WHEN statusdocumento = 'CONTABILIZADO' THEN 1 ELSE 0 END) AS posted,
+             min(ano) AS ano,
+             min(CASE WHEN statusdocumento = 'CONTABILIZADO' THEN CAST(substr(dataemissao, 1, 10) AS DATE) END) AS emissao
+      FROM e WHERE codigoug IS NOT NULL GROUP BY 1, 2),
+p AS (SELECT codigone, codigoug, min(dataemissao) AS pago FROM ordem_bancaria_orcamentaria
+      WHERE tipo = 'PAGAMENTO' GROUP BY 1, 2),
+d AS (SELECT g.codigoug, g.ano, p.pago, date_diff('day', g.emissao, p.pago) AS dias
+      FROM g LEFT JOIN p ON p.codigone = g.codigo AND p.codigoug = g.codigoug WHERE g.posted = 1)
+SELECT codigoug, ano, count(*) AS qtde_empenhos, count(pago) AS qtde_pagos,
+       quantile_cont(dias, 0.5) AS mediana_dias, quantile_cont(dias, 0.9) AS p90_dias,
+       avg(dias) AS media_dias
+FROM d GROUP BY 1, 2
+"""
+
+
+def cancelled_value_by_nature(empenhos: DataFrame) -> DataFrame:
+    """Cancelled and annulled value as a share of committed value, per expense nature and year.
+
+    A commitment without an expense-nature classifier forms the NULL group,
+    so the groups add up to the year's whole committed value.
+    """
+    e = with_classifier_pivot(distinct_commitments(
+        empenhos.select("id", "ano", "valor", "statusdocumento", "tipoalteracao", "classificadores")))
+    g = (e.groupBy("natureza", "ano")
+         .agg(F.count(F.lit(1)).alias("qtde_linhas"),
+              F.coalesce(F.sum("valor"), zero()).cast(MONEY_SUM).alias("valor_total"),
+              F.coalesce(F.sum(F.when(F.col("statusdocumento") == "CANCELADO", F.col("valor"))), zero())
+               .cast(MONEY_SUM).alias("valor_cancelado"),
+              F.coalesce(F.sum(F.when(F.col("tipoalteracao") == "ANULACAO", F.col("valor"))), zero())
+               .cast(MONEY_SUM).alias("valor_anulacao")))
+    total = F.col("valor_total").cast("double")
+
+    def share(c: str) -> Column:
+        return F.when(total != 0, F.col(c).cast("double") / total)
+
+    return g.select("natureza", "ano", "qtde_linhas", "valor_total", "valor_cancelado", "valor_anulacao",
+                    share("valor_cancelado").alias("participacao_cancelada"),
+                    share("valor_anulacao").alias("participacao_anulada"))
+
+
+CANCELLED_VALUE_BY_NATURE_SQL = _CLS_SQL + """,
+g AS (SELECT piv.natureza, e.ano, count(*) AS qtde_linhas,
+             CAST(coalesce(sum(e.valor), 0) AS DECIMAL(28,2)) AS valor_total,
+             CAST(coalesce(sum(CASE WHEN e.statusdocumento = 'CANCELADO' THEN e.valor END), 0) AS DECIMAL(28,2))
+                 AS valor_cancelado,
+             CAST(coalesce(sum(CASE WHEN e.tipoalteracao = 'ANULACAO' THEN e.valor END), 0) AS DECIMAL(28,2))
+                 AS valor_anulacao
+      FROM e JOIN piv USING (id) GROUP BY 1, 2)
+SELECT *, CASE WHEN valor_total <> 0 THEN CAST(valor_cancelado AS DOUBLE) / CAST(valor_total AS DOUBLE) END
+              AS participacao_cancelada,
+          CASE WHEN valor_total <> 0 THEN CAST(valor_anulacao AS DOUBLE) / CAST(valor_total AS DOUBLE) END
+              AS participacao_anulada
+FROM g
+"""
+
+
 # ------------------------------------------------------------------ runners
 
 def _e(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -775,6 +916,18 @@ def run_commitment_id_audit(spark, base_dir):
     return commitment_id_audit(_e(spark, base_dir))
 
 
+def run_supplier_concentration_by_unit(spark, base_dir):
+    return supplier_concentration_by_unit(_e(spark, base_dir))
+
+
+def run_payment_lag_by_unit(spark, base_dir):
+    return payment_lag_by_unit(_e(spark, base_dir), read_table(spark, base_dir, "ordem_bancaria_orcamentaria"))
+
+
+def run_cancelled_value_by_nature(spark, base_dir):
+    return cancelled_value_by_nature(_e(spark, base_dir))
+
+
 # ------------------------------------------------------------ creditor links
 
 def linked_creditor_groups(empenhos: DataFrame) -> DataFrame:

@@ -1,4 +1,5 @@
-"""Approximate queries against exact counts, itemsets and creditor groups against brute force."""
+"""Approximate queries against exact counts, itemsets and creditor groups against brute force;
+concentration, payment lag and cancelled shares on hand-made cases."""
 
 import math
 from collections import Counter
@@ -7,6 +8,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+import fixtures
 from erario.plans import approximate, baskets, commitments, spending
 from erario.sources.tables import read_table
 
@@ -124,3 +126,69 @@ def test_connected_components_long_chain(spark):
     extra = spark.createDataFrame([(500,)], "node long")
     comp = connected_components(nodes.unionByName(extra), edges).collect()
     assert {r.node: r.component for r in comp} == {**{i: 0 for i in range(n)}, 500: 500}
+
+
+
+def _unit_rows():
+    """Made-up commitments of unit 010 in 2024: seven creditors, one written two ways."""
+    e = fixtures.empenho
+    day = "2024-01-01"
+    return [
+        e(1, "010", fixtures.CPF, "A", day, day, "40.00", "[]"),
+        e(2, "010", "12345678901", "A", day, day, "30.00", "[]"),
+        e(2, "010", "12345678901", "A", day, day, "30.00", "[]"),  # an exact copy of id 2
+        e(3, "010", "2", "B", day, day, "10.00", "[]"),
+        e(4, "010", "3", "C", day, day, "5.00", "[]"),
+        e(5, "010", "4", "D", day, day, "5.00", "[]"),
+        e(6, "010", "5", "E", day, day, "4.00", "[]"),
+        e(7, "010", "6", "F", day, day, "3.00", "[]"),
+        e(8, "010", "7", "G", day, day, "3.00", "[]"),
+        e(9, "010", "8", "H", day, day, "500.00", "[]", status="CANCELADO"),
+        e(10, "010", "NULL", "I", day, day, "500.00", "[]"),
+        e(11, None, "9", "J", day, day, "500.00", "[]"),
+    ]
+
+
+def test_supplier_concentration_hand_case(spark):
+    got = spending.supplier_concentration_by_unit(fixtures.commitments_df(spark, _unit_rows())).collect()
+    assert len(got) == 1
+    r = got[0]
+    assert (r.codigoug, r.ano, r.qtde_credores) == ("010", 2024, 7)
+    assert float(r.valor_total) == 100.0 and float(r.valor_maiores) == 94.0
+    assert math.isclose(r.participacao_maiores, 0.94)
+    assert math.isclose(r.indice_herfindahl, 0.49 + 0.01 + 0.0025 + 0.0025 + 0.0016 + 0.0009 + 0.0009)
+
+
+def test_payment_lag_hand_case(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from erario.sources.tables import RAW_SCHEMAS
+    e = fixtures.empenho
+    rows = [e(1, "010", "1", "A", "2024-01-01", "2024-01-01", "10.00", "[]", codigo="NE1"),
+            e(2, "010", "1", "A", "2024-01-11 00:00:00", "2024-01-11", "10.00", "[]", codigo="NE2"),
+            e(3, "010", "1", "A", "2024-03-01", "2024-03-01", "10.00", "[]", codigo="NE3"),
+            e(4, "010", "1", "A", "2024-02-01", None, "10.00", "[]", codigo="NE4", status="CANCELADO")]
+    d = dt.date
+    orders = [("OB1", 2024, "NE1", "010", d(2024, 1, 20), "PAGAMENTO", Decimal("1")),
+              ("OB2", 2024, "NE1", "010", d(2024, 1, 5), "PAGAMENTO", Decimal("1")),
+              ("OB3", 2024, "NE2", "010", d(2024, 1, 12), "ESTORNO", Decimal("1")),
+              ("OB4", 2024, "NE2", "010", d(2024, 1, 31), "PAGAMENTO", Decimal("1")),
+              ("OB5", 2024, "NE4", "010", d(2024, 2, 2), "PAGAMENTO", Decimal("1")),
+              ("OB6", 2024, "NE1", "999", d(2024, 1, 2), "PAGAMENTO", Decimal("1"))]
+    o = spark.createDataFrame(orders, RAW_SCHEMAS["ordem_bancaria_orcamentaria"])
+    got = spending.payment_lag_by_unit(fixtures.commitments_df(spark, rows), o).collect()
+    assert len(got) == 1
+    r = got[0]
+    assert (r.codigoug, r.ano, r.qtde_empenhos, r.qtde_pagos) == ("010", 2024, 3, 2)
+    assert (r.mediana_dias, r.media_dias) == (12.0, 12.0)
+    assert math.isclose(r.p90_dias, 18.4)
+
+
+def test_cancelled_shares_add_up_to_unit_totals(spark, sf001):
+    e = read_table(spark, sf001, "empenhos")
+    by_nature = (spending.cancelled_value_by_nature(e).groupBy("ano")
+                 .agg(F.sum("valor_total").alias("t"), F.sum("valor_cancelado").alias("c")))
+    by_unit = (spending.unit_year_totals(e).groupBy("ano")
+               .agg(F.sum("valor_total").alias("t"), F.sum("valor_cancelado").alias("c")))
+    assert sorted(by_nature.collect()) == sorted(by_unit.collect())
