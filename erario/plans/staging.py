@@ -180,6 +180,7 @@ def merge_commitment_batch(spark: SparkSession, target: str, batch: DataFrame) -
         return 0
     years = (staged.select("id", "ano").join(changed.select("id"), "id", "left_semi").select("ano")
              .unionByName(changed.select("ano")).distinct())
+    # At most one row per fiscal-year folder of the staged table: a small, bounded broadcast.
     affected = staged.join(F.broadcast(years), "ano", "left_semi")
     rebuilt = affected.join(changed.select("id"), "id", "left_anti").unionByName(changed)
     scratch = f"{target}/_merge-{new_run_dir(spark, 'batch').rsplit('/', 1)[-1]}"
