@@ -818,6 +818,87 @@ FROM g
 """
 
 
+def committed_value_by_branch(empenhos: DataFrame, unidades: DataFrame) -> DataFrame:
+    """Committed value per branch of government and fiscal year.
+
+    The branch (``nomepoder``) comes from the unit's registry record of the
+    same year; commitments whose unit has no record that year form the NULL
+    branch, so the branches add up to the year's value of commitments with a
+    unit.  The registry has one row per unit and year after its copies are
+    dropped, so the join cannot multiply commitments.
+    """
+    e = distinct_commitments(empenhos.select("id", "codigoug", "ano", "valor", "statusdocumento"))
+    reg = (unidades.dropDuplicates(["codigo", "ano"])
+           .select(F.col("codigo").alias("codigoug"), "ano", "nomepoder"))
+    posted = F.col("statusdocumento") == "CONTABILIZADO"
+    return (e.where(F.col("codigoug").isNotNull())
+            .join(reg, ["codigoug", "ano"], "left")
+            .groupBy("nomepoder", "ano")
+            .agg(F.count(F.lit(1)).alias("qtde_linhas"),
+                 F.count_distinct("codigoug").alias("qtde_unidades"),
+                 F.coalesce(F.sum("valor"), zero()).cast(MONEY_SUM).alias("valor_total"),
+                 F.coalesce(F.sum(F.when(posted, F.col("valor"))), zero()).cast(MONEY_SUM)
+                  .alias("valor_contabilizado")))
+
+
+COMMITTED_VALUE_BY_BRANCH_SQL = _DEDUP_SQL + """,
+r AS (SELECT DISTINCT ON (codigo, ano) codigo, ano, nomepoder FROM unidade_gestora)
+SELECT r.nomepoder, e.ano, count(*) AS qtde_linhas, count(DISTINCT e.codigoug) AS qtde_unidades,
+       CAST(coalesce(sum(e.valor), 0) AS DECIMAL(28,2)) AS valor_total,
+       CAST(coalesce(sum(CASE WHEN e.statusdocumento = 'CONTABILIZADO' THEN e.valor END), 0) AS DECIMAL(28,2))
+           AS valor_contabilizado
+FROM e LEFT JOIN r ON r.codigo = e.codigoug AND r.ano = e.ano
+WHERE e.codigoug IS NOT NULL
+GROUP BY 1, 2
+"""
+
+
+def modality_mix_by_year(empenhos: DataFrame) -> DataFrame:
+    """Commitments and committed value per fiscal year and commitment modality, with the year's share.
+
+    The share is taken over the aggregated rows (a handful per year), so the
+    window sees no raw commitment.
+    """
+    e = distinct_commitments(empenhos.select("id", "ano", "modalidade", "valor"))
+    g = (e.groupBy("ano", "modalidade")
+         .agg(F.count(F.lit(1)).alias("qtde_linhas"),
+              F.coalesce(F.sum("valor"), zero()).cast(MONEY_SUM).alias("valor_total")))
+    year_total = F.sum("valor_total").over(Window.partitionBy("ano")).cast("double")
+    return g.withColumn("participacao", F.when(year_total != 0, F.col("valor_total").cast("double") / year_total))
+
+
+MODALITY_MIX_BY_YEAR_SQL = _DEDUP_SQL + """,
+g AS (SELECT ano, modalidade, count(*) AS qtde_linhas, CAST(coalesce(sum(valor), 0) AS DECIMAL(28,2)) AS valor_total
+      FROM e GROUP BY 1, 2)
+SELECT *, CASE WHEN sum(valor_total) OVER (PARTITION BY ano) <> 0
+               THEN CAST(valor_total AS DOUBLE) / CAST(sum(valor_total) OVER (PARTITION BY ano) AS DOUBLE) END
+           AS participacao
+FROM g
+"""
+
+
+def payment_orders_by_month(ordens: DataFrame) -> DataFrame:
+    """Payment orders per issue month and order type: orders, value and commitments reached.
+
+    Repeated order rows (same ``codigo``) count once.  A commitment is a
+    (commitment number, unit) pair; pairs with a NULL part are not counted.
+    """
+    o = distinct_orders(ordens)
+    return (o.groupBy(F.trunc("dataemissao", "month").alias("mes"), "tipo")
+            .agg(F.count(F.lit(1)).alias("qtde_ordens"),
+                 F.coalesce(F.sum("valor"), zero()).cast(MONEY_SUM).alias("valor_total"),
+                 F.count_distinct("codigone", "codigoug").alias("qtde_empenhos")))
+
+
+PAYMENT_ORDERS_BY_MONTH_SQL = """
+WITH o AS (SELECT DISTINCT ON (codigo) * FROM ordem_bancaria_orcamentaria)
+SELECT CAST(date_trunc('month', dataemissao) AS DATE) AS mes, tipo, count(*) AS qtde_ordens,
+       CAST(coalesce(sum(valor), 0) AS DECIMAL(28,2)) AS valor_total,
+       count(DISTINCT codigone || '|' || codigoug) AS qtde_empenhos
+FROM o GROUP BY 1, 2
+"""
+
+
 # ------------------------------------------------------------------ runners
 
 def _e(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -928,6 +1009,18 @@ def run_cancelled_value_by_nature(spark, base_dir):
     return cancelled_value_by_nature(_e(spark, base_dir))
 
 
+def run_committed_value_by_branch(spark, base_dir):
+    return committed_value_by_branch(_e(spark, base_dir), read_table(spark, base_dir, "unidade_gestora"))
+
+
+def run_modality_mix_by_year(spark, base_dir):
+    return modality_mix_by_year(_e(spark, base_dir))
+
+
+def run_payment_orders_by_month(spark, base_dir):
+    return payment_orders_by_month(read_table(spark, base_dir, "ordem_bancaria_orcamentaria"))
+
+
 # ------------------------------------------------------------ creditor links
 
 def linked_creditor_groups(empenhos: DataFrame) -> DataFrame:

@@ -1,5 +1,5 @@
 """Approximate queries against exact counts, itemsets and creditor groups against brute force;
-concentration, payment lag and cancelled shares on hand-made cases."""
+concentration, payment lag, cancelled shares and branch totals on hand-made cases."""
 
 import math
 from collections import Counter
@@ -192,3 +192,13 @@ def test_cancelled_shares_add_up_to_unit_totals(spark, sf001):
     by_unit = (spending.unit_year_totals(e).groupBy("ano")
                .agg(F.sum("valor_total").alias("t"), F.sum("valor_cancelado").alias("c")))
     assert sorted(by_nature.collect()) == sorted(by_unit.collect())
+
+
+def test_branch_totals_ignore_registry_copies(spark):
+    reg = fixtures.registry_df(spark)
+    got = spending.committed_value_by_branch(fixtures.commitments_df(spark), reg.unionByName(reg)).collect()
+    rows = {(r.nomepoder, r.ano): (r.qtde_linhas, r.qtde_unidades, float(r.valor_total), float(r.valor_contabilizado))
+            for r in got}
+    assert rows == {("EXECUTIVO", 2023): (1, 1, 100.0, 100.0),
+                    ("EXECUTIVO", 2024): (2, 1, 70.5, 70.5),
+                    (None, 2024): (2, 1, 100.0, 30.0)}
