@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.functions.expressions import digits_only, null_sentinel
-from erario.plans.commitments import distinct_commitments
-from erario.plans.spending import with_classifier_pivot
+from erario.plans.spending import pivot_per_commitment
 from erario.sources.tables import read_table
 
 # MAD is scaled by this factor so that it estimates the standard deviation of normal data.
@@ -53,8 +52,8 @@ def commitment_value_anomalies(empenhos: DataFrame, threshold: float = 3.5, min_
     least ``min_peers`` commitments.  Every commitment with a positive value
     and a unit is returned with its scores.
     """
-    e = with_classifier_pivot(distinct_commitments(
-        empenhos.select("id", "codigo", "codigoug", "codigocredor", "valor", "classificadores")))
+    e = pivot_per_commitment(
+        empenhos.select("id", "codigo", "codigoug", "codigocredor", "valor", "classificadores"))
     e = (e.where(F.col("codigoug").isNotNull() & (F.col("valor") > 0))
           .withColumn("digitos", F.nullif(digits_only(null_sentinel("codigocredor")), F.lit("")))
           .withColumn("_x", F.log(F.col("valor").cast("double")))

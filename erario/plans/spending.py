@@ -63,12 +63,22 @@ def with_classifier_pivot(e: DataFrame, segments: bool = False) -> DataFrame:
     return out.drop("_cls")
 
 
+def pivot_per_commitment(e: DataFrame, segments: bool = False) -> DataFrame:
+    """:func:`with_classifier_pivot` with one row per commitment id, without the JSON column.
+
+    The classifier JSON is reduced on every raw row before the copies of an
+    id are dropped, so the shuffle that drops them carries the few pivoted
+    columns instead of the JSON text (copies are identical, so reducing a
+    copy gives the same values).
+    """
+    return distinct_commitments(with_classifier_pivot(e, segments).drop("classificadores"))
+
+
 def commitment_classifier_pivot(empenhos: DataFrame) -> DataFrame:
     """One row per commitment: its expense nature, funding source, work programme and first product."""
-    e = distinct_commitments(empenhos.select("id", "classificadores", "produto"))
     product_ids = F.transform(cj.products("produto", ["id"]), lambda p: p["id"])
-    return (with_classifier_pivot(e)
-            .select("id", "natureza", "fonte", "programa", F.array_min(product_ids).alias("produto_id")))
+    e = empenhos.select("id", "classificadores", F.array_min(product_ids).alias("produto_id"))
+    return pivot_per_commitment(e).select("id", "natureza", "fonte", "programa", "produto_id")
 
 
 _DEDUP_SQL = "WITH e AS (SELECT DISTINCT ON (id) * FROM empenhos)"
@@ -104,8 +114,7 @@ def _seg(c: str, i: int) -> Column:
 
 def expense_category_totals(empenhos: DataFrame) -> DataFrame:
     """Committed value per year by economic category and group of each commitment's nature."""
-    e = with_classifier_pivot(distinct_commitments(empenhos.select("id", "ano", "valor", "classificadores")),
-                              segments=True)
+    e = pivot_per_commitment(empenhos.select("id", "ano", "valor", "classificadores"), segments=True)
     return (e.groupBy("ano", _seg("seg_natureza", 0).alias("categoria"), _seg("seg_natureza", 1).alias("grupo"))
             .agg(F.count(F.lit(1)).alias("qtde_linhas"), F.sum("valor").cast(MONEY_SUM).alias("valor_total"))
             .select("ano", "categoria", "grupo",
@@ -136,8 +145,7 @@ FROM r GROUP BY ano, categoria, grupo
 
 def funding_source_mix_by_year(empenhos: DataFrame) -> DataFrame:
     """Share of each year's committed value per funding-source label."""
-    e = with_classifier_pivot(distinct_commitments(empenhos.select("id", "ano", "valor", "classificadores")),
-                              segments=True)
+    e = pivot_per_commitment(empenhos.select("id", "ano", "valor", "classificadores"), segments=True)
     label = F.when(F.col("fonte").isNull(), F.lit(None).cast("string")).otherwise(
         code_labels(_seg("seg_fonte", 0), SOURCE_LABELS, SOURCE_DEFAULT_LABEL))
     per_label = (e.groupBy("ano", label.alias("descricao_fonte"))
@@ -162,8 +170,7 @@ FROM g JOIN y USING (ano)
 
 def work_program_function_totals(empenhos: DataFrame) -> DataFrame:
     """Commitments and committed value per government function and subfunction."""
-    e = with_classifier_pivot(distinct_commitments(empenhos.select("id", "valor", "classificadores")),
-                              segments=True)
+    e = pivot_per_commitment(empenhos.select("id", "valor", "classificadores"), segments=True)
     return (e.groupBy(_seg("seg_programa", 3).alias("funcao"), _seg("seg_programa", 4).alias("subfuncao"))
             .agg(F.count(F.lit(1)).alias("qtde_empenhos"), F.sum("valor").cast(MONEY_SUM).alias("valor_total")))
 
@@ -177,7 +184,7 @@ FROM e JOIN seg USING (id) GROUP BY 1, 2
 
 def year_over_year_by_nature(empenhos: DataFrame) -> DataFrame:
     """Committed value per expense nature and year, beside the previous year's value."""
-    e = with_classifier_pivot(distinct_commitments(empenhos.select("id", "ano", "valor", "classificadores")))
+    e = pivot_per_commitment(empenhos.select("id", "ano", "valor", "classificadores"))
     per_year = (e.where(F.col("natureza").isNotNull())
                 .groupBy("natureza", "ano")
                 .agg(F.coalesce(F.sum("valor"), zero()).cast(MONEY_SUM).alias("valor_total")))
@@ -366,18 +373,23 @@ WHERE NOT EXISTS (SELECT 1 FROM empenhos e WHERE e.codigo = o.codigone AND e.cod
 # -------------------------------------------------------------- JSON checks
 
 def item_total_mismatch(empenhos: DataFrame) -> DataFrame:
-    """Commitments with items whose exact item sum differs from the committed value."""
-    e = distinct_commitments(empenhos.select("id", "codigo", "valor", "itens"))
+    """Commitments with items whose exact item sum differs from the committed value.
+
+    Each raw row is checked where it lies and only the mismatching rows are
+    shuffled to drop copies of an id.
+    """
+    e = empenhos.select("id", "codigo", "valor", "itens")
     vals = F.transform(cj.items("itens", fields=["valor"]), lambda i: i["valor"])
     e = e.withColumn("_v", vals).where(F.size("_v") >= 1)
     known = F.filter("_v", lambda x: x.isNotNull())
     total = F.aggregate(known, F.lit(0).cast(cj.EXACT), lambda acc, x: (acc + x).cast(cj.EXACT))
     e = (e.withColumn("qtde_itens", F.size("_v").cast("int"))
           .withColumn("soma_itens", F.when(F.size(known) > 0, total)))
-    return (e.where(F.col("valor").isNull() | F.col("soma_itens").isNull()
-                    | (F.col("valor") != F.col("soma_itens")))
-             .select("id", "codigo", "valor", "qtde_itens", "soma_itens",
-                     (F.col("valor") - F.col("soma_itens")).cast(cj.EXACT).alias("diferenca")))
+    bad = (e.where(F.col("valor").isNull() | F.col("soma_itens").isNull()
+                   | (F.col("valor") != F.col("soma_itens")))
+            .select("id", "codigo", "valor", "qtde_itens", "soma_itens",
+                    (F.col("valor") - F.col("soma_itens")).cast(cj.EXACT).alias("diferenca")))
+    return distinct_commitments(bad)
 
 
 ITEM_TOTAL_MISMATCH_SQL = _DEDUP_SQL + """,
@@ -392,9 +404,12 @@ WHERE e.valor IS NULL OR g.soma_itens IS NULL OR e.valor <> g.soma_itens
 
 
 def product_total_mismatch(empenhos: DataFrame) -> DataFrame:
-    """Product lines whose total differs from quantity times unit price rounded to cents."""
-    e = distinct_commitments(empenhos.select("id", "produto"))
-    p = e.select("id", F.posexplode(cj.products("produto", ["id", "quantidade", "preco_unitario", "preco_total"]))
+    """Product lines whose total differs from quantity times unit price rounded to cents.
+
+    Lines are checked on the raw rows; only mismatching lines are shuffled
+    to drop the copies of a commitment.
+    """
+    p = empenhos.select("id", F.posexplode(cj.products("produto", ["id", "quantidade", "preco_unitario", "preco_total"]))
                  .alias("posicao", "p"))
     p = p.where(F.col("p.quantidade").isNotNull() & F.col("p.preco_unitario").isNotNull()
                 & F.col("p.preco_total").isNotNull())
@@ -404,7 +419,8 @@ def product_total_mismatch(empenhos: DataFrame) -> DataFrame:
              .where(F.col("p.preco_total") != F.col("esperado"))
              .select("id", "posicao", F.col("p.id").alias("id_produto"), F.col("p.quantidade").alias("quantidade"),
                      F.col("p.preco_unitario").alias("preco_unitario"), F.col("p.preco_total").alias("preco_total"),
-                     "esperado"))
+                     "esperado")
+             .dropDuplicates(["id", "posicao"]))
 
 
 PRODUCT_TOTAL_MISMATCH_SQL = _DEDUP_SQL + """,
@@ -783,8 +799,8 @@ def cancelled_value_by_nature(empenhos: DataFrame) -> DataFrame:
     A commitment without an expense-nature classifier forms the NULL group,
     so the groups add up to the year's whole committed value.
     """
-    e = with_classifier_pivot(distinct_commitments(
-        empenhos.select("id", "ano", "valor", "statusdocumento", "tipoalteracao", "classificadores")))
+    e = pivot_per_commitment(
+        empenhos.select("id", "ano", "valor", "statusdocumento", "tipoalteracao", "classificadores"))
     g = (e.groupBy("natureza", "ano")
          .agg(F.count(F.lit(1)).alias("qtde_linhas"),
               F.coalesce(F.sum("valor"), zero()).cast(MONEY_SUM).alias("valor_total"),
