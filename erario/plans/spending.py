@@ -915,6 +915,61 @@ FROM o GROUP BY 1, 2
 """
 
 
+def unit_budget_execution(empenhos: DataFrame, ordens: DataFrame) -> DataFrame:
+    """Committed against paid value per unit and fiscal year.
+
+    A commitment is a (number, unit) pair; its year is its earliest ``ano``
+    and its committed value the sum of its rows.  Payment orders are summed
+    per pair before the join (paid, reversed), so the join sees one row per
+    key on each side; the net paid value is paid minus reversed, and the
+    paid share is net paid over committed.
+    """
+    e = distinct_commitments(empenhos.select("id", "codigo", "codigoug", "ano", "valor"))
+    pairs = (e.where(F.col("codigoug").isNotNull())
+             .groupBy("codigo", "codigoug")
+             .agg(F.min("ano").alias("ano"), F.coalesce(F.sum("valor"), zero()).cast(MONEY_SUM).alias("_v")))
+
+    def by_type(t: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("tipo") == t, F.col("valor"))), zero()).cast(MONEY_SUM)
+
+    paid = (distinct_orders(ordens)
+            .groupBy(F.col("codigone").alias("codigo"), "codigoug")
+            .agg(by_type("PAGAMENTO").alias("_p"), by_type("ESTORNO").alias("_r")))
+    g = (pairs.join(paid, ["codigo", "codigoug"], "left")
+         .groupBy("codigoug", "ano")
+         .agg(F.count(F.lit(1)).alias("qtde_empenhos"),
+              F.count("_p").alias("qtde_com_ordens"),
+              F.sum("_v").cast(MONEY_SUM).alias("valor_empenhado"),
+              F.coalesce(F.sum("_p"), zero()).cast(MONEY_SUM).alias("valor_pago"),
+              F.coalesce(F.sum("_r"), zero()).cast(MONEY_SUM).alias("valor_estornado")))
+    net = (F.col("valor_pago") - F.col("valor_estornado")).cast("decimal(29,2)")
+    committed = F.col("valor_empenhado").cast("double")
+    return (g.withColumn("valor_pago_liquido", net)
+            .withColumn("participacao_paga",
+                        F.when(committed != 0, F.col("valor_pago_liquido").cast("double") / committed)))
+
+
+UNIT_BUDGET_EXECUTION_SQL = _DEDUP_SQL + """,
+c AS (SELECT codigo, codigoug, min(ano) AS ano, CAST(coalesce(sum(valor), 0) AS DECIMAL(28,2)) AS v
+      FROM e WHERE codigoug IS NOT NULL GROUP BY 1, 2),
+o AS (SELECT DISTINCT ON (codigo) * FROM ordem_bancaria_orcamentaria),
+p AS (SELECT codigone, codigoug,
+             CAST(coalesce(sum(CASE WHEN tipo = 'PAGAMENTO' THEN valor END), 0) AS DECIMAL(28,2)) AS pago,
+             CAST(coalesce(sum(CASE WHEN tipo = 'ESTORNO' THEN valor END), 0) AS DECIMAL(28,2)) AS estornado
+      FROM o GROUP BY 1, 2),
+g AS (SELECT c.codigoug, c.ano, count(*) AS qtde_empenhos, count(p.pago) AS qtde_com_ordens,
+             CAST(sum(c.v) AS DECIMAL(28,2)) AS valor_empenhado,
+             CAST(coalesce(sum(p.pago), 0) AS DECIMAL(28,2)) AS valor_pago,
+             CAST(coalesce(sum(p.estornado), 0) AS DECIMAL(28,2)) AS valor_estornado
+      FROM c LEFT JOIN p ON p.codigone = c.codigo AND p.codigoug = c.codigoug GROUP BY 1, 2)
+SELECT *, CAST(valor_pago - valor_estornado AS DECIMAL(29,2)) AS valor_pago_liquido,
+       CASE WHEN valor_empenhado <> 0
+            THEN CAST(CAST(valor_pago - valor_estornado AS DECIMAL(29,2)) AS DOUBLE) / CAST(valor_empenhado AS DOUBLE)
+       END AS participacao_paga
+FROM g
+"""
+
+
 # ------------------------------------------------------------------ runners
 
 def _e(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -1037,6 +1092,10 @@ def run_payment_orders_by_month(spark, base_dir):
     return payment_orders_by_month(read_table(spark, base_dir, "ordem_bancaria_orcamentaria"))
 
 
+def run_unit_budget_execution(spark, base_dir):
+    return unit_budget_execution(_e(spark, base_dir), read_table(spark, base_dir, "ordem_bancaria_orcamentaria"))
+
+
 # ------------------------------------------------------------ creditor links
 
 def linked_creditor_groups(empenhos: DataFrame) -> DataFrame:

@@ -1,5 +1,5 @@
 """Approximate queries against exact counts, itemsets and creditor groups against brute force;
-concentration, payment lag, cancelled shares and branch totals on hand-made cases."""
+concentration, payment lag, cancelled shares, branch totals and budget execution on hand-made cases."""
 
 import math
 from collections import Counter
@@ -202,3 +202,13 @@ def test_branch_totals_ignore_registry_copies(spark):
     assert rows == {("EXECUTIVO", 2023): (1, 1, 100.0, 100.0),
                     ("EXECUTIVO", 2024): (2, 1, 70.5, 70.5),
                     (None, 2024): (2, 1, 100.0, 30.0)}
+
+
+def test_unit_budget_execution_hand_case(spark):
+    got = spending.unit_budget_execution(fixtures.commitments_df(spark), fixtures.orders_df(spark)).collect()
+    rows = {(r.codigoug, r.ano): (r.qtde_empenhos, r.qtde_com_ordens, float(r.valor_empenhado),
+                                  float(r.valor_pago), float(r.valor_estornado), float(r.valor_pago_liquido),
+                                  r.participacao_paga) for r in got}
+    assert rows == {("010", 2023): (1, 1, 100.0, 60.0, 10.0, 50.0, 0.5),
+                    ("010", 2024): (2, 0, 70.5, 0.0, 0.0, 0.0, 0.0),
+                    ("020", 2024): (2, 1, 100.0, 0.0, 0.0, 0.0, 0.0)}
