@@ -292,9 +292,17 @@ def mart_columns(table: str) -> list[str]:
 # ------------------------------------------------------------------ runners
 
 def _staged(spark, base_dir: str) -> DataFrame:
-    from erario.plans.staging import stage_commitments
+    """Typed raw commitments for a dimension built on its own.
+
+    Every dimension is a set of distinct attribute values chosen by min/max
+    rules, and copies of a commitment row are identical, so copies cannot
+    change a dimension: the per-id dedupe (a shuffle of the JSON text) is
+    skipped here.  The load builds its dimensions from the deduped staging
+    table it writes anyway.
+    """
+    from erario.plans.staging import typed_commitments
     from erario.sources.tables import read_table
-    return stage_commitments(read_table(spark, base_dir, "empenhos"))
+    return typed_commitments(read_table(spark, base_dir, "empenhos"))
 
 
 def run_dim_calendar(spark, base_dir):
