@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.functions import commitment_json as cj
+from erario.operators.unnest import unnest
 from erario.sources.tables import read_table
 
 
@@ -28,9 +29,9 @@ def distinct_commitments(empenhos: DataFrame) -> DataFrame:
 def commitment_items(empenhos: DataFrame) -> DataFrame:
     """One row per element of ``itens``, beside the commitment total."""
     e = distinct_commitments(empenhos.select("id", "codigo", "nomecredor", "valor", "itens"))
-    return e.select(
-        "id", "codigo", "nomecredor", F.col("valor").alias("valor_total_empenho"),
-        F.posexplode(cj.items("itens", fields=["valor", "resumo"])).alias("posicao", "it"),
+    return unnest(
+        e, cj.items("itens", fields=["valor", "resumo"]),
+        ["id", "codigo", "nomecredor", F.col("valor").alias("valor_total_empenho")], "posicao", "it",
     ).select(
         "id", "codigo", "nomecredor", "valor_total_empenho", "posicao",
         F.col("it.valor").alias("valor_item"), F.col("it.resumo").alias("classificadores_resumo"),
@@ -61,9 +62,8 @@ SELECT * FROM ({COMMITMENT_ITEMS_SQL}) ORDER BY id, posicao LIMIT 100
 def commitment_products(empenhos: DataFrame) -> DataFrame:
     """One row per element of ``produto``, with quantity and exact prices."""
     e = distinct_commitments(empenhos.select("id", "codigo", "nomecredor", "produto"))
-    return e.select(
-        "id", "codigo", "nomecredor",
-        F.posexplode(cj.products("produto")).alias("posicao", "p"),
+    return unnest(
+        e, cj.products("produto"), ["id", "codigo", "nomecredor"], "posicao", "p",
     ).select(
         "id", "codigo", "nomecredor", "posicao",
         F.col("p.id").alias("id_produto"), F.col("p.nome").alias("produto"),
@@ -92,11 +92,9 @@ FROM p
 def item_classifiers(empenhos: DataFrame) -> DataFrame:
     """One row per classifier nested in each item; ``valor_item`` repeats per classifier."""
     e = distinct_commitments(empenhos.select("id", "codigo", "nomecredor", "itens"))
-    per_item = e.select(
-        "id", "codigo", "nomecredor",
-        F.posexplode(cj.items("itens", fields=["valor", "classificadores"],
-                              classifier_fields=["cod_tipo", "nome_tipo", "nome"])
-                     ).alias("posicao_item", "it"),
+    per_item = unnest(
+        e, cj.items("itens", fields=["valor", "classificadores"], classifier_fields=["cod_tipo", "nome_tipo", "nome"]),
+        ["id", "codigo", "nomecredor"], "posicao_item", "it",
     )
     return per_item.select(
         "id", "codigo", "nomecredor", "posicao_item",
@@ -128,10 +126,9 @@ FROM c
 def commitment_classifiers(empenhos: DataFrame) -> DataFrame:
     """One row per top-level classifier of each commitment."""
     e = distinct_commitments(empenhos.select("id", "codigo", "nomecredor", "classificadores"))
-    return e.select(
-        "id", "codigo", "nomecredor",
-        F.posexplode(cj.classifiers("classificadores", ["cod_tipo", "nome_tipo", "nome"])
-                     ).alias("posicao", "c"),
+    return unnest(
+        e, cj.classifiers("classificadores", ["cod_tipo", "nome_tipo", "nome"]),
+        ["id", "codigo", "nomecredor"], "posicao", "c",
     ).select(
         "id", "codigo", "nomecredor", "posicao",
         F.col("c.cod_tipo").alias("cod_tipo"), F.col("c.nome_tipo").alias("nome_tipo"),
@@ -159,8 +156,7 @@ def classifier_usage(empenhos: DataFrame, types: Sequence[int] = (cj.EXPENSE_NAT
 
     Copies of a row share its id, so counting distinct ids needs no dedupe.
     """
-    cls = empenhos.select(
-        "id", F.explode(cj.classifiers("classificadores", ["cod_tipo", "nome_tipo", "nome"])).alias("c"))
+    cls = unnest(empenhos, cj.classifiers("classificadores", ["cod_tipo", "nome_tipo", "nome"]), ["id"], "_pos", "c")
     return (cls.where(F.col("c.cod_tipo").isin(list(types)))
             .groupBy(F.col("c.nome_tipo").alias("nome_tipo"), F.col("c.nome").alias("valor_classificador"))
             .agg(F.count_distinct("id").alias("qtde_empenhos"))
@@ -182,7 +178,7 @@ def classifier_segments(empenhos: DataFrame, type_code: int = cj.EXPENSE_NATURE)
     classifier types are never generated.
     """
     e = distinct_commitments(empenhos.select("id", "codigo", "classificadores"))
-    cls = e.select("id", "codigo", F.posexplode(cj.classifiers("classificadores")).alias("posicao_classificador", "c"))
+    cls = unnest(e, cj.classifiers("classificadores"), ["id", "codigo"], "posicao_classificador", "c")
     return cls.where(F.col("c.cod_tipo") == type_code).select(
         "id", "codigo", "posicao_classificador",
         F.col("c.nome_tipo").alias("nome_tipo_classificador"), F.col("c.nome").alias("valor_classificador"),

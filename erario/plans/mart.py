@@ -27,6 +27,7 @@ from erario.functions.expressions import (CATEGORY_LABELS, GROUP_LABELS, SOURCE_
                                           code_labels, date_key, half_year, iso_weekday, month_name,
                                           tax_id_kind, weekday_name)
 from erario.operators.keyed import assign_surrogate_keys, first_per_key, insert_missing, max_key, upsert
+from erario.operators.unnest import unnest
 from erario.plans.spending import _CATEGORY_CASE, _CLS_SQL, _GROUP_CASE, _SOURCE_CASE, latest_first
 from erario.sources.mart_schema import MART_SCHEMAS, columns
 
@@ -145,7 +146,7 @@ def classifier_dimension(staged: DataFrame, type_code: int, code_col: str, segme
     with NULL after any text.  A min over a key struct is an ordinary
     aggregate, so a name used by most commitments is pre-aggregated per task.
     """
-    cls = staged.select(F.explode("classificadores").alias("c"))
+    cls = unnest(staged, F.col("classificadores"), [], "_pos", "c")
     cls = cls.where((F.col("c.cod_tipo") == type_code) & F.col("c.nome").isNotNull())
     segs = cls.select(F.col("c.nome").alias(code_col),
                       *[F.get(F.col("c.valores"), i).alias(s) for i, s in enumerate(segments)])
@@ -181,7 +182,7 @@ def dim_work_program(staged: DataFrame, current: DataFrame | None = None) -> Dat
 
 def dim_product(staged: DataFrame, current: DataFrame | None = None) -> DataFrame:
     """Products with an id and a name, named as on their latest commitment; ``''`` unit becomes NULL."""
-    p = staged.select("id", "data_emissao", F.posexplode("produto").alias("posicao", "p"))
+    p = unnest(staged, F.col("produto"), ["id", "data_emissao"], "posicao", "p")
     p = p.where(F.col("p.id").isNotNull() & F.col("p.nome").isNotNull())
     key = latest_first(F.col("data_emissao"), F.col("id"), -F.col("posicao"))
     batch = (p.groupBy(F.col("p.id").cast("int").alias("id_produto_origem"))

@@ -17,6 +17,7 @@ from erario.functions import commitment_json as cj
 from erario.functions.expressions import (CATEGORY_LABELS, GROUP_LABELS, SOURCE_DEFAULT_LABEL,
                                           SOURCE_LABELS, code_labels, date_from_text, digits_only,
                                           null_sentinel, posting_date)
+from erario.operators.unnest import unnest
 from erario.plans.commitments import distinct_commitments
 from erario.sources.tables import read_table
 
@@ -409,8 +410,8 @@ def product_total_mismatch(empenhos: DataFrame) -> DataFrame:
     Lines are checked on the raw rows; only mismatching lines are shuffled
     to drop the copies of a commitment.
     """
-    p = empenhos.select("id", F.posexplode(cj.products("produto", ["id", "quantidade", "preco_unitario", "preco_total"]))
-                 .alias("posicao", "p"))
+    p = unnest(empenhos, cj.products("produto", ["id", "quantidade", "preco_unitario", "preco_total"]), ["id"],
+               "posicao", "p")
     p = p.where(F.col("p.quantidade").isNotNull() & F.col("p.preco_unitario").isNotNull()
                 & F.col("p.preco_total").isNotNull())
     # Operands narrowed so the product keeps 17 decimals before rounding to cents.
@@ -437,8 +438,7 @@ FROM t WHERE quantidade IS NOT NULL AND preco_unitario IS NOT NULL AND preco_tot
 
 def classifier_segment_conflicts(empenhos: DataFrame) -> DataFrame:
     """Classifier names written with two or more different segment lists."""
-    cls = empenhos.select("id", F.explode(cj.classifiers("classificadores", ["cod_tipo", "nome", "valores"]))
-                          .alias("c"))
+    cls = unnest(empenhos, cj.classifiers("classificadores", ["cod_tipo", "nome", "valores"]), ["id"], "_pos", "c")
     cls = cls.select("id", F.col("c.cod_tipo").alias("cod_tipo"), F.col("c.nome").alias("nome"),
                      F.col("c.valores").alias("valores")).where(F.col("nome").isNotNull())
     lists = (cls.groupBy("cod_tipo", "nome", "valores").agg(F.count(F.lit(1)).alias("_n"))
@@ -605,8 +605,8 @@ SELECT data_min, data_max, make_date(year(data_min), 1, 1) AS inicio, make_date(
 def product_unit_price_by_year(empenhos: DataFrame) -> DataFrame:
     """Per generic product and fiscal year: lines, quantity, weighted mean and range of unit price."""
     e = distinct_commitments(empenhos.select("id", "ano", "produto"))
-    p = e.select("ano", F.explode(cj.products("produto", ["id", "quantidade", "preco_unitario", "preco_total"]))
-                 .alias("p")).where(F.col("p.id").isNotNull())
+    p = unnest(e, cj.products("produto", ["id", "quantidade", "preco_unitario", "preco_total"]), ["ano"],
+               "_pos", "p").where(F.col("p.id").isNotNull())
     both = F.col("p.quantidade").isNotNull() & F.col("p.preco_total").isNotNull()
     g = (p.groupBy(F.col("p.id").alias("id_produto"), "ano")
          .agg(F.count(F.lit(1)).alias("qtde"), F.sum("p.quantidade").cast(cj.EXACT).alias("quantidade_total"),
@@ -633,8 +633,8 @@ FROM t WHERE id_produto IS NOT NULL GROUP BY 1, 2
 
 def named_product_elements(e: DataFrame) -> DataFrame:
     """Product elements with an id and a name, beside their commitment's id and issue date."""
-    p = e.select("id", date_from_text("dataemissao").alias("data_emissao"),
-                 F.posexplode(cj.products("produto", ["id", "nome", "unidade"])).alias("posicao", "p"))
+    p = unnest(e, cj.products("produto", ["id", "nome", "unidade"]),
+               ["id", date_from_text("dataemissao").alias("data_emissao")], "posicao", "p")
     return (p.where(F.col("p.id").isNotNull() & F.col("p.nome").isNotNull())
              .select("id", "data_emissao", "posicao", F.col("p.id").alias("id_produto"),
                      F.col("p.nome").alias("nome"), F.col("p.unidade").alias("unidade")))

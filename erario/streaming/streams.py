@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from erario.functions import commitment_json as cj
 from erario.functions.expressions import date_from_text
+from erario.operators.unnest import unnest
 from erario.plans.staging import JSON_COLUMNS, STAGED_COLUMNS, typed_checked, with_json_problems
 from erario.session import new_run_dir
 from erario.sources.tables import RAW_SCHEMAS
@@ -81,8 +82,7 @@ def sales_by_day_updates(nota_fiscal: DataFrame) -> DataFrame:
 def classifier_usage_updates(empenhos: DataFrame, types: Sequence[int] = (cj.EXPENSE_NATURE, cj.FUNDING_SOURCE)
                              ) -> DataFrame:
     """Distinct commitments per classifier, deduplicated on (classifier, id) in streaming state."""
-    cls = empenhos.select("id", F.explode(cj.classifiers("classificadores", ["cod_tipo", "nome_tipo", "nome"]))
-                          .alias("c"))
+    cls = unnest(empenhos, cj.classifiers("classificadores", ["cod_tipo", "nome_tipo", "nome"]), ["id"], "_pos", "c")
     pairs = (cls.where(F.col("c.cod_tipo").isin(list(types)))
              .select(F.col("c.nome_tipo").alias("nome_tipo"), F.col("c.nome").alias("valor_classificador"), "id")
              .dropDuplicates(["nome_tipo", "valor_classificador", "id"]))

@@ -113,3 +113,16 @@ def test_strict_reading_rejects_non_arrays(spark):
             df.select(F.explode(cj.classifiers(strict=True))).collect()
     ok = spark.createDataFrame([("[]",), (None,)], "classificadores string")
     assert ok.select(F.explode(cj.classifiers(strict=True))).count() == 0
+
+
+def test_unnest_matches_posexplode_and_parses_once(spark):
+    from erario.operators.unnest import unnest
+    rows = [(1, '[{"valor": 1}, null, {"valor": 2}]'), (2, "[]"), (3, None), (4, "[null]")]
+    df = spark.createDataFrame(rows, "id long, itens string")
+    arr = cj.items("itens", fields=["valor"])
+    got = sorted(tuple(r) for r in unnest(df, arr, ["id"], "p", "it").select("id", "p", "it.valor").collect())
+    want = sorted(tuple(r) for r in df.select("id", F.posexplode(arr).alias("p", "it"))
+                  .select("id", "p", "it.valor").collect())
+    assert got == want and len(got) == 4
+    plan = unnest(df, arr, ["id"], "p", "it")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("from_json") == 1
