@@ -30,3 +30,24 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
 def test_json_parsed_once_per_row(spark, sf001):
     plan = commitments.run_classifier_usage(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json") == 1
+
+
+def test_json_parsed_once_in_the_executed_plan(spark, sf001):
+    for run in (commitments.run_classifier_usage, commitments.run_commitment_items,
+                commitments.run_commitment_classifiers, spending.run_product_total_mismatch):
+        assert _plan(run(spark, sf001)).count("from_json") == 1
+
+
+@pytest.mark.parametrize("run", [spending.run_supplier_concentration_by_unit, spending.run_top_creditors_per_year,
+                                 sales.run_top_products_per_category])
+def test_top_k_is_limited_before_the_window_shuffle(spark, sf001, run):
+    plan = _plan(run(spark, sf001))
+    assert "WindowGroupLimit" in plan
+
+
+@pytest.mark.parametrize("run", [spending.run_expense_category_totals, spending.run_year_over_year_by_nature,
+                                 spending.run_cancelled_value_by_nature])
+def test_copies_dropped_after_json_is_reduced(spark, sf001, run):
+    plan = _plan(run(spark, sf001))
+    assert "first(classificadores" not in plan
+    assert "first(seg_natureza" in plan or "first(natureza" in plan
