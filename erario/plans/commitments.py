@@ -3,8 +3,7 @@
 Every query here reads ``empenhos``; the raw table may repeat a row (same
 ``id``, same content), so each query that returns or sums per-commitment
 values first keeps one row per id.  The JSON is parsed inline inside the
-``explode`` so each array is parsed once per row (no second parse for the
-filter Spark derives from the generator).
+generator, once per row (see :mod:`erario.operators.unnest`).
 """
 
 from __future__ import annotations
@@ -19,9 +18,33 @@ from erario.operators.unnest import unnest
 from erario.sources.tables import read_table
 
 
-def distinct_commitments(empenhos: DataFrame) -> DataFrame:
-    """One row per commitment id (rows sharing an id are exact copies)."""
-    return empenhos.dropDuplicates(["id"])
+REPEATED_ID_BROADCAST_LIMIT = 1_000_000
+
+
+def distinct_commitments(empenhos: DataFrame, broadcast_limit: int = REPEATED_ID_BROADCAST_LIMIT) -> DataFrame:
+    """One row per commitment id (rows sharing an id are exact copies).
+
+    Copies are rare, so the rows are not all shuffled by id.  The ids that
+    occur more than once are found by an aggregate over the id column alone
+    and counted; when there are at most ``broadcast_limit`` of them, that
+    list is broadcast, rows of every other id stay where they are, and only
+    rows of repeated ids are shuffled to keep one each (their copies are
+    combined map-side first).  With more repeated ids the whole input is
+    deduplicated by a shuffle on id.  The count runs when the DataFrame is
+    built, so the choice reflects the input at that moment.
+    """
+    repeated = (empenhos.groupBy("id").agg(F.count(F.lit(1)).alias("_n"))
+                .where(F.col("_n") > 1).select(F.col("id").alias("_repeated_id")))
+    n = repeated.count()
+    if n == 0:
+        return empenhos
+    if n > broadcast_limit:
+        return empenhos.dropDuplicates(["id"])
+    rep = F.broadcast(repeated)
+    same = empenhos["id"].eqNullSafe(rep["_repeated_id"])
+    single = empenhos.join(rep, same, "left_anti")
+    copies = empenhos.join(rep, same, "left_semi").dropDuplicates(["id"])
+    return single.unionByName(copies)
 
 
 # --------------------------------------------------------------------------- items
