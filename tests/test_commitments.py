@@ -128,14 +128,13 @@ def test_unnest_matches_posexplode_and_parses_once(spark):
     assert plan.count("from_json") == 1
 
 
-@pytest.mark.parametrize("limit", [0, 1, 1_000_000])
-def test_distinct_commitments_keeps_one_row_per_id(spark, limit):
+def test_distinct_commitments_keeps_one_row_per_id(spark):
     # Made-up rows: ids 1 and 3 repeated as exact copies, id NULL repeated too.
     rows = [(1, "a"), (1, "a"), (2, "b"), (3, "c"), (3, "c"), (3, "c"), (None, "z"), (None, "z"), (4, "d")]
     df = spark.createDataFrame(rows, "id long, v string")
-    got = sorted(commitments.distinct_commitments(df, broadcast_limit=limit).collect(),
+    got = sorted(commitments.distinct_commitments(df).collect(),
                  key=lambda r: (r.id is not None, r.id or 0))
     assert [tuple(r) for r in got] == [(None, "z"), (1, "a"), (2, "b"), (3, "c"), (4, "d")]
     clean = spark.createDataFrame([(1, "a"), (2, "b")], "id long, v string")
-    assert sorted(tuple(r) for r in commitments.distinct_commitments(clean, broadcast_limit=limit).collect()) \
+    assert sorted(tuple(r) for r in commitments.distinct_commitments(clean).collect()) \
         == [(1, "a"), (2, "b")]
