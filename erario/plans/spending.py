@@ -441,14 +441,13 @@ def classifier_segment_conflicts(empenhos: DataFrame) -> DataFrame:
     cls = unnest(empenhos, cj.classifiers("classificadores", ["cod_tipo", "nome", "valores"]), ["id"], "_pos", "c")
     cls = cls.select("id", F.col("c.cod_tipo").alias("cod_tipo"), F.col("c.nome").alias("nome"),
                      F.col("c.valores").alias("valores")).where(F.col("nome").isNotNull())
-    lists = (cls.groupBy("cod_tipo", "nome", "valores").agg(F.count(F.lit(1)).alias("_n"))
-             .groupBy("cod_tipo", "nome")
-             .agg(F.count(F.lit(1)).cast("int").alias("variantes"),
-                  F.coalesce(F.max(F.col("nome") == F.array_join("valores", ".")), F.lit(False))
-                   .alias("segmentos_nome"))
-             .where(F.col("variantes") >= 2))
-    ids = cls.groupBy("cod_tipo", "nome").agg(F.count_distinct("id").alias("qtde_empenhos"))
-    return (lists.join(ids, ["cod_tipo", "nome"], "inner")
+    # One pass: both distinct counts in one aggregate (a NULL list counts as a variant of its own).
+    return (cls.groupBy("cod_tipo", "nome")
+            .agg(F.count_distinct(F.struct("valores")).cast("int").alias("variantes"),
+                 F.count_distinct("id").alias("qtde_empenhos"),
+                 F.coalesce(F.max(F.col("nome") == F.array_join("valores", ".")), F.lit(False))
+                  .alias("segmentos_nome"))
+            .where(F.col("variantes") >= 2)
             .select("cod_tipo", "nome", "variantes", "qtde_empenhos", "segmentos_nome"))
 
 

@@ -34,7 +34,8 @@ def test_json_parsed_once_per_row(spark, sf001):
 
 def test_json_parsed_once_in_the_executed_plan(spark, sf001):
     for run in (commitments.run_classifier_usage, commitments.run_commitment_items,
-                commitments.run_commitment_classifiers, spending.run_product_total_mismatch):
+                commitments.run_commitment_classifiers, spending.run_product_total_mismatch,
+                spending.run_classifier_segment_conflicts):
         assert _plan(run(spark, sf001)).count("from_json") == 1
 
 
