@@ -3,9 +3,12 @@
 Alternating large-star and small-star rounds (Kiveris, Lattanzi, Mirrokni,
 Rastogi and Vassilvitskii, "Connected Components in MapReduce and Beyond",
 SoCC 2014) turn every component into a star around its smallest node in a
-logarithmic number of rounds.  Each round is a few aggregations and joins;
-its result is checkpointed to the shared checkpoint folder, which cuts the
-lineage so a lost executor recomputes one round, not all of them.
+logarithmic number of rounds.  Each round is written to the shared work
+folder, which cuts the lineage so a lost executor recomputes one round.
+
+The smallest neighbours are written before edges are joined with them.  Both
+sides of that join are then plain tables, so adaptive execution can broadcast
+the smaller one or split the edges of a hub over several tasks.
 """
 
 from __future__ import annotations
@@ -13,49 +16,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from erario.session import shared_work_dir
-
-
-def _symmetric(edges: DataFrame) -> DataFrame:
-    return edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+from erario.session import materialise
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Each node's larger neighbours are linked to the node's smallest neighbour (or itself)."""
-    sym = _symmetric(edges)
-    m = sym.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m"))
-    return (sym.where(F.col("dst") > F.col("src")).join(m, "src")
-            .select(F.col("dst").alias("src"), F.col("m").alias("dst")).distinct())
+    """Link each node's larger neighbours to the smallest of the node and its neighbours."""
+    both = edges.select(F.col("lo").alias("node"), F.col("hi").alias("other")).union(edges.select("hi", "lo"))
+    least = materialise(both.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("least")), "least")
+    return edges.join(least, F.col("lo") == F.col("node")).select("hi", F.col("least").alias("lo")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    """Each node and its smaller neighbours are linked to the smallest of them."""
-    down = _symmetric(edges).where(F.col("dst") < F.col("src"))
-    m = down.groupBy("src").agg(F.min("dst").alias("m"))
-    linked = down.join(m, "src").select(F.col("dst").alias("src"), F.col("m").alias("dst"))
-    own = m.select("src", F.col("m").alias("dst"))
-    return linked.unionByName(own).where(F.col("src") != F.col("dst")).distinct()
+    """Link each node and its smaller neighbours to the smallest of them."""
+    edges = materialise(edges, "edges")
+    least = materialise(edges.groupBy("hi").agg(F.min("lo").alias("least")), "least")
+    moved = (edges.join(least, "hi").where(F.col("lo") != F.col("least"))
+             .select(F.col("lo").alias("hi"), F.col("least").alias("lo")))
+    return moved.union(least).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, component)`` with the smallest node of each component as its label.
 
     ``nodes`` has a column ``node``; ``edges`` has ``src`` and ``dst`` of the
     same type.  Nodes without edges are their own component.
     """
-    shared_work_dir(nodes.sparkSession)
-    e = edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct().checkpoint()
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(e)).checkpoint()
-        changed = nxt.join(e, ["src", "dst"], "left_anti").limit(1).count() + \
-            e.join(nxt, ["src", "dst"], "left_anti").limit(1).count()
-        e = nxt
-        if changed == 0:
+    e = materialise(edges.where(F.col("src") != F.col("dst"))
+                    .select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo")).distinct(), "edges")
+    before = None
+    while True:
+        e = materialise(_small_star(_large_star(e)), "edges")
+        now = e.agg(F.count("*"), F.bit_xor(F.xxhash64("hi", "lo")), F.bit_xor(F.xxhash64("lo", "hi"))).first()
+        if now == before:
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    # After convergence every non-root node points straight at its component's smallest node.
-    label = e.groupBy("src").agg(F.min("dst").alias("component"))
-    return (nodes.select("node").distinct()
-            .join(label.withColumnRenamed("src", "node"), "node", "left")
-            .select("node", F.coalesce("component", "node").alias("component")))
+        before = now
+    # Every node now points straight at its component's smallest node.
+    return (nodes.select("node").distinct().join(e.withColumnRenamed("hi", "node"), "node", "left")
+            .select("node", F.coalesce("lo", "node").alias("component")))
