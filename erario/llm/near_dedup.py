@@ -185,7 +185,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85, miss: float = 1e-4) -> D
               .select("node", "group", "doc_id", "block", F.least("block", "other").alias("a"),
                       F.greatest("block", "other").alias("b")))
     placed = materialise(placed, "blocks")
-    wanted = placed.withColumnRenamed("doc_id", "_id")
+    # The candidates grow with the corpus, so they are not broadcast: texts move to them in the same way at every size.
+    wanted = placed.withColumnRenamed("doc_id", "_id").hint("merge")
     with_text = texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("_id"))).select("node", "group", "block", "a", "b", "text")
 
     def verify(part: pd.DataFrame) -> pd.DataFrame:
