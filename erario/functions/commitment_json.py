@@ -123,9 +123,15 @@ def _full_spec(column: str) -> dict:
 
 
 def parse_raw(c: Column | str, column: str) -> Column:
-    """The untyped parse of a whole JSON column (every key, JSON leaf types)."""
+    """The untyped parse of a whole JSON column (every key, JSON leaf types); NULL unless it is one array.
+
+    The parser stops after the first complete value.  Wrapped in an array of
+    its own, a text with anything behind that value is malformed or has two elements.
+    """
     spec = _full_spec(column)
-    return F.from_json(col_of(c), ArrayType(_raw_struct(spec, list(spec))), STRICT_JSON)
+    text = F.concat(F.lit("["), col_of(c), F.lit("]"))
+    parsed = F.from_json(text, ArrayType(ArrayType(_raw_struct(spec, list(spec)))), STRICT_JSON)
+    return F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
 
 
 def type_raw(raw: Column, column: str) -> Column:

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from erario.session import materialise
+
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Keep the first row per key in ``order`` (SQL ``DISTINCT ON``).
@@ -34,19 +36,16 @@ def assign_surrogate_keys(df: DataFrame, order_cols: Sequence[str], sk_col: str,
                           buckets: int | None = None, sk_type: str = "int") -> DataFrame:
     """Number the rows of ``df`` ``base + 1, base + 2, ...`` without a single-partition window.
 
-    Rows are hashed into buckets on ``order_cols`` (which must be unique),
-    numbered within their bucket, and shifted by the row count of the
-    buckets before theirs.  The per-bucket counts are a table of at most
-    ``buckets`` rows, which is what gets broadcast.  Both branches read the
-    same shuffle, so the input is computed once.  Numbers are repeatable for
-    the same input and bucket count.
+    The input is written once, so it is computed once however costly it is.
+    Its rows are hashed into buckets on ``order_cols`` (which must be unique),
+    numbered within their bucket, and shifted by the row count of the buckets
+    before theirs: a table of at most ``buckets`` rows.  Numbers are repeatable
+    for the same input and bucket count.
     """
     n = _bucket_count(df, buckets)
-    tagged = df.withColumn("_b", F.pmod(F.xxhash64(*order_cols), F.lit(n)))
-    ranked = tagged.repartition(n, "_b").withColumn(
-        "_r", F.row_number().over(Window.partitionBy("_b").orderBy(*order_cols)))
-    sizes = ranked.groupBy("_b").agg(F.max("_r").alias("_n"))
-    offsets = sizes.select("_b", F.coalesce(F.sum("_n").over(
+    tagged = materialise(df, "unnumbered").withColumn("_b", F.pmod(F.xxhash64(*order_cols), F.lit(n)))
+    ranked = tagged.withColumn("_r", F.row_number().over(Window.partitionBy("_b").orderBy(*order_cols)))
+    offsets = tagged.groupBy("_b").agg(F.count("*").alias("_n")).select("_b", F.coalesce(F.sum("_n").over(
         Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
     base_col = base if isinstance(base, Column) else F.lit(base)
     return (ranked.join(F.broadcast(offsets), "_b")

@@ -15,6 +15,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from erario.session import materialise
 from erario.sources.tables import read_table
 
 
@@ -55,12 +56,17 @@ def basket_frequent_itemsets(item_nota_fiscal: DataFrame, min_support: float = 0
 
 def product_pair_affinity(item_nota_fiscal: DataFrame, min_invoices: int = 20) -> DataFrame:
     """Product pairs on at least ``min_invoices`` invoices, with supports and confidences."""
-    sets = frequent_itemsets(item_nota_fiscal, min_count=min_invoices)
-    pairs = sets.where(F.col("tamanho") == 2).select(
-        F.col("itens")[0].alias("produto_a"), F.col("itens")[1].alias("produto_b"), F.col("suporte").alias("qtde_notas"))
-    singles = sets.where(F.col("tamanho") == 1).select(F.col("itens")[0].alias("p"), F.col("suporte").alias("s"))
-    sa = singles.select(F.col("p").alias("produto_a"), F.col("s").alias("suporte_a"))
-    sb = singles.select(F.col("p").alias("produto_b"), F.col("s").alias("suporte_b"))
+    lines = item_nota_fiscal.select("numero_nf", "id_produto").where(F.col("id_produto").isNotNull()).distinct()
+    singles = materialise(lines.groupBy("id_produto").agg(F.count("*").alias("s")).where(F.col("s") >= min_invoices),
+                          "product-support")
+    # An invoice holds each product once, so its pairs are bounded by the catalogue, not by the number of invoices.
+    invoices = lines.join(singles, "id_produto").groupBy("numero_nf").agg(F.array_sort(F.collect_list("id_produto")).alias("i"))
+    both = F.flatten(F.transform("i", lambda a, k: F.transform(
+        F.slice("i", k + 2, F.size("i")), lambda b: F.struct(a.alias("produto_a"), b.alias("produto_b")))))
+    pairs = (invoices.select(F.inline(both)).groupBy("produto_a", "produto_b").agg(F.count("*").alias("qtde_notas"))
+             .where(F.col("qtde_notas") >= min_invoices))
+    sa = singles.select(F.col("id_produto").alias("produto_a"), F.col("s").alias("suporte_a"))
+    sb = singles.select(F.col("id_produto").alias("produto_b"), F.col("s").alias("suporte_b"))
     return (pairs.join(sa, "produto_a").join(sb, "produto_b")
             .select("produto_a", "produto_b", "qtde_notas", "suporte_a", "suporte_b",
                     (F.col("qtde_notas") / F.col("suporte_a")).cast("double").alias("confianca_a_b"),

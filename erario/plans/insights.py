@@ -60,8 +60,10 @@ def commitment_value_anomalies(empenhos: DataFrame, threshold: float = 3.5, min_
           .select("id", "codigo", "codigoug", "natureza", "digitos", "valor", "_x"))
     peers = _robust_stats(e, ["codigoug", "natureza"], "_x", "grupo", accuracy)
     creditor = _robust_stats(e.where(F.col("digitos").isNotNull()), ["digitos"], "_x", "credor", accuracy)
+    # Rows without a document match no creditor: keys of their own spread them over all tasks.
+    document = F.coalesce("digitos", F.concat(F.lit("-"), F.col("id")))
     j = (_join_null_safe(e, peers, ["codigoug", "natureza"], "left")
-          .join(creditor, ["digitos"], "left")
+          .join(creditor.withColumnRenamed("digitos", "_digitos"), document == F.col("_digitos"), "left")
           .withColumn("escore_grupo", _score(F.col("_x"), F.col("grupo_mediana"), F.col("grupo_mad")))
           .withColumn("escore_credor", _score(F.col("_x"), F.col("credor_mediana"), F.col("credor_mad"))))
     unusual_group = (F.col("grupo_n") >= min_peers) & (F.abs(F.col("escore_grupo")) > threshold)

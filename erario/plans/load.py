@@ -28,8 +28,10 @@ from erario.operators.audits import audit_domain, audit_foreign_keys, foreign_ke
 from erario.plans import mart
 from erario.plans.spending import commitment_id_audit
 from erario.plans.staging import read_staged, stage_to
+from erario.session import new_run_dir
 from erario.sources.mart_schema import (CHECKS, FACT_FOREIGN_KEYS, MART_SCHEMAS, MART_TABLES, NATURAL_KEYS,
                                         SURROGATE_KEYS)
+from erario.sources.tables import read_table
 
 DIMENSIONS = ["dim_tempo", "dim_unidade_gestora", "dim_credor", "dim_natureza_despesa", "dim_fonte_recurso",
               "dim_programa_trabalho", "dim_produto"]
@@ -127,41 +129,27 @@ def write_fact(fact: DataFrame, path: str) -> None:
          .write.mode("overwrite").partitionBy("ano_exercicio").parquet(path))
 
 
-def load_mart(spark: SparkSession, empenhos: DataFrame, unidade_gestora: DataFrame, target: str,
-              mode: str = "skip_existing", on_step: StepHook | None = None,
-              calendar_includes_posting: bool = False, parallel_dimensions: int = 4) -> DataFrame:
-    """Load the commitment mart from raw tables into ``target`` and publish it atomically.
+def build_mart(spark: SparkSession, empenhos: DataFrame, unidade_gestora: DataFrame, run: str,
+               current: dict[str, DataFrame] | None = None, mode: str = "skip_existing",
+               on_step: StepHook | None = None, calendar_includes_posting: bool = False,
+               parallel_dimensions: int = 4, require_valid_json: bool = False) -> dict[str, DataFrame]:
+    """Write the nine mart tables into the folder ``run`` and return them, neither audited nor published.
 
-    Steps: check that repeated ids are exact copies; validate and type the
-    commitments once; build the seven dimensions and the fact from the last
-    published state; write the monthly summary after the fact; audit keys,
-    domains and foreign keys of all nine tables; append the run to the
-    manifest.  Any failure raises
-    :class:`MartLoadError` (or the underlying error) and publishes nothing.
-    ``on_step`` is called with each step's name before it runs.
-    ``calendar_includes_posting`` widens the calendar to the posting dates'
-    years (by default it spans the issue years only, and a posting date
-    outside them fails the foreign-key audit).  ``parallel_dimensions`` is how
-    many dimension jobs run at once.
-    Returns the row counts of the published tables.
+    Commitments are validated and typed once; the dimensions and the fact start
+    from the tables of ``current``.  Commitments with invalid JSON are set apart
+    in ``<run>/_stage/quarantine``; with ``require_valid_json`` they end the build.
     """
     def step(name: str) -> None:
         if on_step:
             on_step(name)
 
-    target = target.rstrip("/")
-    stamp = dt.datetime.now(dt.timezone.utc)
-    run_id = f"{stamp:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-    run = f"{target}/runs/{run_id}"
-
-    step("check_ids")
-    check_source_ids(empenhos)
-
     step("stage")
     stage_to(spark, empenhos, f"{run}/_stage")
     staged = read_staged(spark, f"{run}/_stage")
-
-    current = read_published(spark, target)
+    if require_valid_json:
+        bad = spark.read.parquet(f"{run}/_stage/quarantine").select("id").limit(5).collect()
+        if bad:
+            raise MartLoadError(f"commitments with invalid JSON, e.g. {[r.id for r in bad]}")
 
     def prev(t: str) -> DataFrame | None:
         return None if current is None else current[t]
@@ -186,10 +174,7 @@ def load_mart(spark: SparkSession, empenhos: DataFrame, unidade_gestora: DataFra
     tables: dict[str, DataFrame] = {t: read_mart_table(spark, run, t) for t in DIMENSIONS}
 
     step(FACT)
-    sizes = {r.tabela: r.linhas for r in load_row_counts({**tables, FACT: tables["dim_tempo"].limit(0),
-                                                          SUMMARY: tables["dim_tempo"].limit(0)}).collect()}
-    small = {t for t in DIMENSIONS if sizes[t] <= mart.BROADCAST_DIMENSION_ROWS}
-    write_fact(mart.fact_commitment(staged, tables, prev(FACT), mode, broadcast_dims=small), table_dir(run, FACT))
+    write_fact(mart.fact_commitment(staged, tables, prev(FACT), mode), table_dir(run, FACT))
     tables[FACT] = read_mart_table(spark, run, FACT)
 
     step(SUMMARY)
@@ -197,6 +182,39 @@ def load_mart(spark: SparkSession, empenhos: DataFrame, unidade_gestora: DataFra
                          tables["dim_natureza_despesa"]).write.mode("overwrite").parquet(table_dir(run, SUMMARY))
     tables[SUMMARY] = read_mart_table(spark, run, SUMMARY)
 
+    return tables
+
+
+def load_mart(spark: SparkSession, empenhos: DataFrame, unidade_gestora: DataFrame, target: str,
+              mode: str = "skip_existing", on_step: StepHook | None = None,
+              calendar_includes_posting: bool = False, parallel_dimensions: int = 4) -> DataFrame:
+    """Load the commitment mart from raw tables into ``target`` and publish it atomically.
+
+    Steps: check that repeated ids are exact copies; build all tables from the
+    last published state; audit keys, domains and foreign keys; append the run
+    to the manifest.  Any failure, a commitment with invalid JSON included,
+    raises :class:`MartLoadError` (or the underlying error) and publishes nothing.
+    ``on_step`` is called with each step's name before it runs.
+    ``calendar_includes_posting`` widens the calendar to the posting dates'
+    years (by default it spans the issue years only, and a posting date
+    outside them fails the foreign-key audit).  ``parallel_dimensions`` is how
+    many dimension jobs run at once.
+    Returns the row counts of the published tables.
+    """
+    def step(name: str) -> None:
+        if on_step:
+            on_step(name)
+
+    target = target.rstrip("/")
+    stamp = dt.datetime.now(dt.timezone.utc)
+    run_id = f"{stamp:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    run = f"{target}/runs/{run_id}"
+
+    step("check_ids")
+    check_source_ids(empenhos)
+    tables = build_mart(spark, empenhos, unidade_gestora, run, read_published(spark, target), mode, on_step,
+                        calendar_includes_posting, parallel_dimensions, require_valid_json=True)
+
     step("audit")
     audits = audit_mart(tables)
     if mode == "append":
@@ -278,49 +296,43 @@ def create_mart_tables(spark: SparkSession, target: str) -> DataFrame:
 
 # ------------------------------------------------------------------ runners
 
-def _load_into_new_target(spark: SparkSession, base_dir: str) -> str:
-    from erario.session import new_run_dir
-    from erario.sources.tables import read_table
-    target = new_run_dir(spark, "mart")
-    load_mart(spark, read_table(spark, base_dir, "empenhos"), read_table(spark, base_dir, "unidade_gestora"), target)
-    return target
+def _built(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    return build_mart(spark, read_table(spark, base_dir, "empenhos"), read_table(spark, base_dir, "unidade_gestora"),
+                      new_run_dir(spark, "mart-build"))
 
 
 def run_load_mart(spark: SparkSession, base_dir: str) -> DataFrame:
-    return load_row_counts(read_published(spark, _load_into_new_target(spark, base_dir)))
+    return load_mart(spark, read_table(spark, base_dir, "empenhos"), read_table(spark, base_dir, "unidade_gestora"),
+                     new_run_dir(spark, "mart"))
 
 
 def run_load_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return run_load_mart(spark, base_dir)
+    return load_row_counts(_built(spark, base_dir))
 
 
 def run_fact_commitment(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_published(spark, _load_into_new_target(spark, base_dir))[FACT]
+    return _built(spark, base_dir)[FACT]
 
 
 def run_monthly_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_published(spark, _load_into_new_target(spark, base_dir))[SUMMARY]
+    return _built(spark, base_dir)[SUMMARY]
 
 
 def run_mart_domain_audit(spark: SparkSession, base_dir: str) -> DataFrame:
-    return mart_domain_audit(read_published(spark, _load_into_new_target(spark, base_dir)))
+    return mart_domain_audit(_built(spark, base_dir))
 
 
 def run_fact_foreign_key_audit(spark: SparkSession, base_dir: str) -> DataFrame:
-    return fact_foreign_key_audit(read_published(spark, _load_into_new_target(spark, base_dir)))
+    return fact_foreign_key_audit(_built(spark, base_dir))
 
 
 def run_fact_source_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
-    from erario.sources.tables import read_table
-    tables = read_published(spark, _load_into_new_target(spark, base_dir))
-    return fact_source_reconciliation(read_table(spark, base_dir, "empenhos"), tables[FACT])
+    return fact_source_reconciliation(read_table(spark, base_dir, "empenhos"), _built(spark, base_dir)[FACT])
 
 
 def run_fact_partitioned_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
-    run = published_run(spark, _load_into_new_target(spark, base_dir))
-    return fact_rows_by_year(read_mart_table(spark, run, FACT))
+    return fact_rows_by_year(_built(spark, base_dir)[FACT])
 
 
 def run_create_mart_tables(spark: SparkSession, base_dir: str) -> DataFrame:
-    from erario.session import new_run_dir
     return create_mart_tables(spark, new_run_dir(spark, "mart-empty"))

@@ -31,10 +31,6 @@ from erario.operators.unnest import unnest
 from erario.plans.spending import _CATEGORY_CASE, _CLS_SQL, _GROUP_CASE, _SOURCE_CASE, latest_first
 from erario.sources.mart_schema import MART_SCHEMAS, columns
 
-# A dimension with at most this many rows is broadcast into the fact joins;
-# larger ones (creditors, products) go through a shuffle join.
-BROADCAST_DIMENSION_ROWS = 2_000_000
-
 
 def conform(df: DataFrame, table: str) -> DataFrame:
     """Select and cast ``df`` to the declared column list and types of a mart table."""
@@ -207,50 +203,29 @@ def with_pivot(staged: DataFrame) -> DataFrame:
                   .withColumn("produto_id", F.array_min(F.transform("produto", lambda p: p["id"]))))
 
 
-def _sized_for_broadcast(dim: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast hint only after checking the row count; larger tables take a shuffle join."""
-    return F.broadcast(dim) if dim.count() <= max_rows else dim
-
-
-def lookup(fact: DataFrame, dim: DataFrame, fact_key: Column, dim_key: str, sk: str, how: str = "left",
-           broadcast: bool | None = None, max_broadcast_rows: int = BROADCAST_DIMENSION_ROWS) -> DataFrame:
+def lookup(fact: DataFrame, dim: DataFrame, fact_key: Column, dim_key: str, sk: str, how: str = "left") -> DataFrame:
     """Swap a natural key for a surrogate key by an equi-join on the dimension's (key, sk) projection.
 
-    ``broadcast`` states whether the dimension is known to be small; when
-    ``None`` its rows are counted first.
+    Dimensions are read from files, so Spark knows their size and broadcasts the small ones.
     """
     d = dim.select(F.col(dim_key).alias(f"_{sk}_nk"), F.col(sk).alias(sk))
-    if broadcast is None:
-        d = _sized_for_broadcast(d, max_broadcast_rows)
-    elif broadcast:
-        d = F.broadcast(d)
     return fact.join(d, fact_key == F.col(f"_{sk}_nk"), how).drop(f"_{sk}_nk")
 
 
 def fact_commitment(staged: DataFrame, dims: Mapping[str, DataFrame], current: DataFrame | None = None,
-                    mode: str = "skip_existing", broadcast_dims: set[str] | None = None) -> DataFrame:
+                    mode: str = "skip_existing") -> DataFrame:
     """One fact per commitment id whose unit is in the unit dimension.
 
     ``mode="skip_existing"`` adds no fact for an id already in ``current``;
     ``mode="append"`` adds every row again (duplicating reloaded ids).
-    ``broadcast_dims`` names the dimensions already known to be small
-    enough to broadcast; when ``None`` each dimension is counted first.
     """
-    def bc(name: str) -> bool | None:
-        return None if broadcast_dims is None else name in broadcast_dims
-
     f = with_pivot(staged)
-    f = lookup(f, dims["dim_unidade_gestora"], F.col("codigoug"), "codigo_ug", "sk_ug", "inner",
-               bc("dim_unidade_gestora"))
-    f = lookup(f, dims["dim_credor"], F.col("codigocredor"), "documento", "sk_credor", "left", bc("dim_credor"))
-    f = lookup(f, dims["dim_natureza_despesa"], F.col("natureza"), "codigo_natureza", "sk_natureza", "left",
-               bc("dim_natureza_despesa"))
-    f = lookup(f, dims["dim_fonte_recurso"], F.col("fonte"), "codigo_fonte", "sk_fonte", "left",
-               bc("dim_fonte_recurso"))
-    f = lookup(f, dims["dim_programa_trabalho"], F.col("programa"), "codigo_programa", "sk_programa", "left",
-               bc("dim_programa_trabalho"))
-    f = lookup(f, dims["dim_produto"], F.col("produto_id"), "id_produto_origem", "sk_produto", "left",
-               bc("dim_produto"))
+    f = lookup(f, dims["dim_unidade_gestora"], F.col("codigoug"), "codigo_ug", "sk_ug", "inner")
+    f = lookup(f, dims["dim_credor"], F.col("codigocredor"), "documento", "sk_credor", "left")
+    f = lookup(f, dims["dim_natureza_despesa"], F.col("natureza"), "codigo_natureza", "sk_natureza", "left")
+    f = lookup(f, dims["dim_fonte_recurso"], F.col("fonte"), "codigo_fonte", "sk_fonte", "left")
+    f = lookup(f, dims["dim_programa_trabalho"], F.col("programa"), "codigo_programa", "sk_programa", "left")
+    f = lookup(f, dims["dim_produto"], F.col("produto_id"), "id_produto_origem", "sk_produto", "left")
     rows = f.select(
         F.col("id").alias("id_origem"),
         date_key("data_emissao").alias("sk_tempo_emissao"),

@@ -383,13 +383,15 @@ def item_total_mismatch(empenhos: DataFrame) -> DataFrame:
     vals = F.transform(cj.items("itens", fields=["valor"]), lambda i: i["valor"])
     e = e.withColumn("_v", vals).where(F.size("_v") >= 1)
     known = F.filter("_v", lambda x: x.isNotNull())
-    total = F.aggregate(known, F.lit(0).cast(cj.EXACT), lambda acc, x: (acc + x).cast(cj.EXACT))
+    # Operands of 37 digits: with 38 the sum would lose its last decimal.
+    total = F.aggregate(known, F.lit(0).cast(cj.EXACT), lambda acc, x: (
+        acc.cast("decimal(37,10)") + x.cast("decimal(37,10)")).cast(cj.EXACT))
     e = (e.withColumn("qtde_itens", F.size("_v").cast("int"))
           .withColumn("soma_itens", F.when(F.size(known) > 0, total)))
     bad = (e.where(F.col("valor").isNull() | F.col("soma_itens").isNull()
                    | (F.col("valor") != F.col("soma_itens")))
             .select("id", "codigo", "valor", "qtde_itens", "soma_itens",
-                    (F.col("valor") - F.col("soma_itens")).cast(cj.EXACT).alias("diferenca")))
+                    (F.col("valor") - F.col("soma_itens").cast("decimal(37,10)")).cast(cj.EXACT).alias("diferenca")))
     return distinct_commitments(bad)
 
 
@@ -404,6 +406,23 @@ WHERE e.valor IS NULL OR g.soma_itens IS NULL OR e.valor <> g.soma_itens
 """
 
 
+def exact_product(a: Column, b: Column) -> Column:
+    """Product of two numbers with ten decimals, rounded half away from zero to cents without an earlier rounding.
+
+    Both are split into whole numbers and fractions, whose partial products are exact; the result may have 26 whole digits.
+    """
+    def split(x: Column) -> tuple[Column, Column]:
+        size = F.abs(x).cast("decimal(37,10)")
+        whole = F.floor(size).cast("decimal(27,0)")
+        return whole, (size - whole).cast("decimal(10,10)")
+
+    (wa, fa), (wb, fb) = split(a), split(b)
+    most = ((wa * wb).cast("decimal(36,10)") + (wa * fb).cast("decimal(36,10)") + (fa * wb).cast("decimal(36,10)")).cast("decimal(37,10)")
+    cents = F.floor(most, F.lit(2)).cast("decimal(29,2)")
+    rest = F.round((most - cents).cast("decimal(11,10)") + fa * fb, 2).cast("decimal(4,2)")
+    return (F.when((a < 0) != (b < 0), -1).otherwise(1).cast("decimal(1,0)") * (cents + rest)).cast("decimal(38,2)")
+
+
 def product_total_mismatch(empenhos: DataFrame) -> DataFrame:
     """Product lines whose total differs from quantity times unit price rounded to cents.
 
@@ -414,9 +433,7 @@ def product_total_mismatch(empenhos: DataFrame) -> DataFrame:
                "posicao", "p")
     p = p.where(F.col("p.quantidade").isNotNull() & F.col("p.preco_unitario").isNotNull()
                 & F.col("p.preco_total").isNotNull())
-    # Operands narrowed so the product keeps 17 decimals before rounding to cents.
-    product = F.col("p.quantidade").cast("decimal(20,10)") * F.col("p.preco_unitario").cast("decimal(20,10)")
-    return (p.withColumn("esperado", F.round(product, 2).cast("decimal(38,2)"))
+    return (p.withColumn("esperado", exact_product(F.col("p.quantidade"), F.col("p.preco_unitario")))
              .where(F.col("p.preco_total") != F.col("esperado"))
              .select("id", "posicao", F.col("p.id").alias("id_produto"), F.col("p.quantidade").alias("quantidade"),
                      F.col("p.preco_unitario").alias("preco_unitario"), F.col("p.preco_total").alias("preco_total"),

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from erario.functions import commitment_json as cj
 from erario.functions.expressions import date_from_text, null_sentinel, posting_date
 from erario.plans.commitments import distinct_commitments
-from erario.session import new_run_dir
+from erario.session import materialise, new_run_dir
 from erario.sources.tables import read_table
 
 JSON_COLUMNS = ("classificadores", "itens", "produto")
@@ -39,7 +39,9 @@ def json_problem(c: Column | str) -> Column:
     included); ``not_object``: an array with a non-object element.
     """
     text = F.col(c) if isinstance(c, str) else c
-    parsed = F.try_parse_json(text)
+    # Wrapped in an array, a text with anything behind its first value does not parse or has two elements.
+    wrapped = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+    parsed = F.when(F.size(wrapped) == 1, F.get(wrapped, F.lit(0)))
     arr = F.try_variant_get(parsed, "$", "array<variant>")
     non_object = F.exists(arr, lambda e: F.try_variant_get(e, "$", "map<string,variant>").isNull())
     return (F.when(text.isNull(), F.lit(None).cast("string"))
@@ -55,13 +57,11 @@ def _raw(c: str) -> str:
 def _suspicious(c: str) -> Column:
     """Rows whose typed parse may hide a problem; only these get the full check.
 
-    ``from_json`` returns NULL for malformed text and for arrays with scalar
-    elements, wraps a lone object into an array, and returns a NULL element
-    for a JSON ``null``; anything else is an array of objects.
+    The parse is NULL for malformed text, for anything but one array and for
+    arrays with scalar elements, and has a NULL element for a JSON ``null``.
     """
     text, raw = F.col(c), F.col(_raw(c))
-    return text.isNotNull() & (raw.isNull() | ~F.regexp_like(text, F.lit(r"^\s*\["))
-                               | F.exists(raw, lambda x: x.isNull()))
+    return text.isNotNull() & (raw.isNull() | F.exists(raw, lambda x: x.isNull()))
 
 
 def with_json_problems(e: DataFrame) -> DataFrame:
@@ -164,9 +164,11 @@ def merge_commitment_batch(spark: SparkSession, target: str, batch: DataFrame) -
     Batch ids replace their staged rows, new ids are added, other staged ids
     stay.  Only the year partitions holding a batch id (before or after) are
     rewritten: they are rebuilt into a scratch folder and then swapped in
-    with a dynamic partition overwrite.  A batch whose rows are all staged
-    already changes nothing and writes nothing.  Returns the number of batch
-    rows that changed the table.
+    with a dynamic partition overwrite.  That leaves a year that has lost all
+    its rows as it was, so such a year is emptied first.  Invalid rows are
+    quarantined once.  A batch whose rows are all staged already changes
+    nothing and writes nothing, so an interrupted merge can be run again.
+    Returns the number of batch rows that changed the table.
     """
     valid, bad = split_valid(batch)
     staged = read_staged(spark, target)
@@ -174,9 +176,8 @@ def merge_commitment_batch(spark: SparkSession, target: str, batch: DataFrame) -
     # One row per id on both sides, so a distinct EXCEPT finds exactly the new or changed rows.
     changed = valid.subtract(staged.join(valid.select("id"), "id", "left_semi"))
     n_changed = changed.count()
+    _quarantine(spark, bad, target)
     if n_changed == 0:
-        if bad.take(1):
-            bad.write.mode("append").parquet(f"{target}/quarantine")
         return 0
     years = (staged.select("id", "ano").join(changed.select("id"), "id", "left_semi").select("ano")
              .unionByName(changed.select("ano")).distinct())
@@ -185,14 +186,24 @@ def merge_commitment_batch(spark: SparkSession, target: str, batch: DataFrame) -
     rebuilt = affected.join(changed.select("id"), "id", "left_anti").unionByName(changed)
     scratch = f"{target}/_merge-{new_run_dir(spark, 'batch').rsplit('/', 1)[-1]}"
     rebuilt.write.mode("overwrite").partitionBy("ano").parquet(scratch)
-    (spark.read.parquet(scratch).select(*STAGED_COLUMNS).write
+    rebuilt = spark.read.parquet(scratch).select(*STAGED_COLUMNS)
+    for year in years.join(rebuilt.select("ano").distinct(), "ano", "left_anti").collect():
+        spark.createDataFrame([], rebuilt.drop("ano").schema).write.mode("overwrite").parquet(f"{target}/staged/ano={year.ano}")
+    (rebuilt.write
      .option("partitionOverwriteMode", "dynamic").mode("overwrite").partitionBy("ano")
      .parquet(f"{target}/staged"))
-    if bad.take(1):
-        bad.write.mode("append").parquet(f"{target}/quarantine")
     return n_changed
 
 
+def _quarantine(spark: SparkSession, bad: DataFrame, target: str) -> None:
+    """Add the invalid rows that are not in the quarantine yet, by their whole content."""
+    content = F.sha2(F.to_json(F.struct(*bad.columns)), 256)
+    known = spark.read.schema(bad.schema).parquet(f"{target}/quarantine").select(content.alias("_content"))
+    new = materialise(bad.withColumn("_content", content).join(known, "_content", "left_anti").drop("_content"), "quarantined")
+    if new.take(1):
+        new.write.mode("append").parquet(f"{target}/quarantine")
+
+
 # ------------------------------------------------------------------- runners
 
 def run_validate_commitment_json(spark: SparkSession, base_dir: str) -> DataFrame:

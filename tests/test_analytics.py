@@ -212,3 +212,23 @@ def test_unit_budget_execution_hand_case(spark):
     assert rows == {("010", 2023): (1, 1, 100.0, 60.0, 10.0, 50.0, 0.5),
                     ("010", 2024): (2, 0, 70.5, 0.0, 0.0, 0.0, 0.0),
                     ("020", 2024): (2, 1, 100.0, 0.0, 0.0, 0.0, 0.0)}
+
+
+def test_products_and_sums_are_exact(spark):
+    from decimal import Decimal
+
+    from erario.plans.spending import exact_product
+    cases = [("12345678901", "1"), ("-3.3333333333", "3.0000000001"), ("0.005", "1"), ("-0.005", "1"),
+             ("1234567890123.4567890123", "98765.4321098765"), ("0.0049999999", "1.00000002")]
+    df = spark.createDataFrame([(Decimal(a), Decimal(b)) for a, b in cases], "a decimal(38,10), b decimal(38,10)")
+    got = [r[0] for r in df.select(exact_product(df.a, df.b)).collect()]
+    import decimal
+    with decimal.localcontext(prec=60):
+        assert got == [(Decimal(a) * Decimal(b)).quantize(Decimal("0.01"), decimal.ROUND_HALF_UP) for a, b in cases]
+
+
+def test_pairs_of_large_equal_baskets(spark):
+    from erario.plans.baskets import product_pair_affinity
+    lines = spark.createDataFrame([(n, p) for n in range(20) for p in range(40)], "numero_nf long, id_produto long")
+    out = product_pair_affinity(lines).collect()
+    assert len(out) == 40 * 39 // 2 and {(r.qtde_notas, r.confianca_a_b) for r in out} == {(20, 1.0)}

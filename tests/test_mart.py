@@ -116,7 +116,7 @@ def test_hand_fixture_load(spark, scratch):
     assert load.load_mart(spark, e, ug, scratch, mode="append").collect()[7].linhas == 10
 
 
-@pytest.mark.parametrize("case", ["late_posting", "null_latest_name", "long_document", "conflicting_id"])
+@pytest.mark.parametrize("case", ["late_posting", "null_latest_name", "long_document", "conflicting_id", "broken_json"])
 def test_failed_load_publishes_nothing(spark, scratch, case):
     e = fixtures.commitments_df(spark)
     ug = fixtures.registry_df(spark)
@@ -129,6 +129,8 @@ def test_failed_load_publishes_nothing(spark, scratch, case):
         rows.append(fixtures.empenho(7, "010", fixtures.CPF, None, "2024-12-01", None, "1.00", "[]"))
     elif case == "long_document":
         rows.append(fixtures.empenho(7, "010", "1" * 21, "X", "2024-05-01", None, "1.00", "[]"))
+    elif case == "broken_json":
+        rows.append(fixtures.empenho(7, "010", "1", "X", "2024-05-01", None, "1.00", "[{"))
     else:
         changed = list(rows[0])
         changed[13] = Decimal("999.00")
@@ -202,3 +204,11 @@ def test_insert_select_fills_defaults(spark, scratch):
     mart.insert_select(days, "dim_tempo", f"{scratch}/dim_tempo")
     row = spark.read.parquet(f"{scratch}/dim_tempo").first()
     assert row.flag_fds == 0 and row.mes_nome is None and row.sk_tempo == 20240106
+
+
+def test_audits_report_a_mart_that_cannot_be_published(spark, odd_dir, scratch):
+    assert {r.tabela: r.violacoes for r in load.run_mart_domain_audit(spark, odd_dir).collect()}["dim_credor"] > 0
+    assert load.run_fact_foreign_key_audit(spark, odd_dir).count() == 8
+    with pytest.raises(load.MartLoadError):
+        load.load_mart(spark, read_table(spark, odd_dir, "empenhos"), read_table(spark, odd_dir, "unidade_gestora"), scratch)
+    assert load.published_run(spark, scratch) is None
