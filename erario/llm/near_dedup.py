@@ -31,6 +31,8 @@ SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 32, 7
 #: Hash values compared at a time before the posterior is looked at.
 BATCH = 32
+#: Shingles hashed by all functions in one step; their values fit a processor's cache.
+SIGNED_AT_ONCE = 1024
 #: Shingles that one task of the verification holds of either block.
 BLOCK_SHINGLES = 400_000
 
@@ -65,9 +67,9 @@ def shingles(text: str | None) -> np.ndarray:
 
 def signature(hashes: np.ndarray) -> np.ndarray:
     """The smallest value of a non-empty set under each of the hash functions."""
-    out = np.empty(len(_row_factors), np.uint64)
-    for i, factor in enumerate(_row_factors):
-        out[i] = (hashes * factor).min()
+    out = np.full(len(_row_factors), np.iinfo(np.uint64).max)
+    for start in range(0, len(hashes), SIGNED_AT_ONCE):
+        np.minimum(out, (hashes[start:start + SIGNED_AT_ONCE] * _row_factors[:, None]).min(axis=1), out=out)
     return out
 
 
