@@ -6,7 +6,7 @@ its own functions, so the two sides share no code.
 
 import pytest
 
-from erario.plans import baskets, commitments, sales, spending
+from erario.plans import baskets, commitments, payments, sales, spending
 from erario.streaming import streams
 from oracle_compare import assert_same, duck
 
@@ -25,6 +25,7 @@ def _pairs(module):
 
 
 CASES = (_pairs(commitments) + _pairs(sales) + _pairs(spending) + _pairs(baskets)
+         + [c for c in _pairs(payments) if c.id != "overpayment_by_unit"]
          + [pytest.param(streams.run_stream_sales_by_day, streams.STREAM_SALES_BY_DAY_SQL, False,
                          id="stream_sales_by_day"),
             pytest.param(streams.run_stream_unit_daily_totals, streams.STREAM_UNIT_DAILY_TOTALS_SQL, False,
@@ -45,6 +46,17 @@ def test_query_matches_sql(spark, cons, dataset, run, sql, ordered):
     assert_same(run(spark, base), con, sql, ordered=ordered)
 
 
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_overpayment_matches_sql(spark, cons, dataset):
+    """The sums are floating-point numbers whose last digits depend on the order of the rows."""
+    base, con = cons[dataset]
+    got = {tuple(r)[:2]: tuple(r)[2:] for r in payments.run_overpayment_by_unit(spark, base).collect()}
+    want = {r[:2]: r[2:] for r in con.execute(payments.OVERPAYMENT_BY_UNIT_SQL).fetchall()}
+    assert got.keys() == want.keys() and len(want) > 0
+    for key, numbers in want.items():
+        assert got[key] == pytest.approx(numbers, rel=1e-12, abs=1e-9)
+
+
 def test_classifier_usage_is_most_used_first(spark, sf001):
     counts = [r.qtde_empenhos for r in commitments.run_classifier_usage(spark, sf001).collect()]
     assert counts == sorted(counts, reverse=True) and len(counts) > 0
