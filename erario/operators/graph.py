@@ -35,6 +35,14 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.union(least).distinct()
 
 
+def _is_stars(edges: DataFrame) -> bool:
+    """Whether every node with a smaller neighbour has only that one, and is nobody's smaller neighbour itself."""
+    ends = edges.select(F.col("hi").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+        edges.select("lo", F.lit(0), F.lit(1)))
+    per_node = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return per_node.where(F.col("up") + F.col("down") > 1).agg(F.count("*")).first()[0] == 0
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, component)`` with the smallest node of each component as its label.
 
@@ -43,13 +51,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     e = materialise(edges.where(F.col("src") != F.col("dst"))
                     .select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo")).distinct(), "edges")
-    before = None
-    while True:
+    while not _is_stars(e):
         e = materialise(_small_star(_large_star(e)), "edges")
-        now = e.agg(F.count("*"), F.bit_xor(F.xxhash64("hi", "lo")), F.bit_xor(F.xxhash64("lo", "hi"))).first()
-        if now == before:
-            break
-        before = now
     # Every node now points straight at its component's smallest node.
     return (nodes.select("node").distinct().join(e.withColumnRenamed("hi", "node"), "node", "left")
             .select("node", F.coalesce("lo", "node").alias("component")))
