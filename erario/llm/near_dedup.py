@@ -92,11 +92,11 @@ def least_matches(threshold: float, miss: float, prior: tuple[float, float] = (1
     return tuple(bounds)
 
 
-def links(sets: list[np.ndarray], blocks: np.ndarray, percent: int, miss: float) -> list[tuple[int, int]]:
-    """Links that connect ``sets`` with 100 * intersection >= percent * union, by position.
+def link_components(sets: list[np.ndarray], blocks: np.ndarray, percent: int, miss: float) -> np.ndarray:
+    """A number for each of ``sets``, the same for sets that links of 100 * intersection >= percent * union connect.
 
-    ``blocks`` is 0 or 1 per set: sets of one block are compared with those of the other, or, if there is only one block,
-    with each other.  Returned links form a forest with the same connected sets as all links.
+    ``blocks`` tells two blocks apart: sets of one block are compared with those of the other, or, if there is only one
+    block, with each other.
     """
     count, sizes = len(sets), np.array([len(s) for s in sets])
     signatures = np.array([signature(s) for s in sets])
@@ -109,7 +109,6 @@ def links(sets: list[np.ndarray], blocks: np.ndarray, percent: int, miss: float)
     two_blocks = len(np.unique(blocks)) == 2
     # The set most like all others first: it usually links a group of copies at once.
     centre = (signatures == _most_frequent(signatures)).sum(1)
-    found = []
     todo = np.ones(count, bool)
     for i in np.argsort(-centre, kind="stable"):
         todo[i] = False
@@ -128,10 +127,9 @@ def links(sets: list[np.ndarray], blocks: np.ndarray, percent: int, miss: float)
             if component[i] != component[j]:
                 both = int(marked[codes_of[j]].sum())
                 if 100 * both >= percent * (sizes[i] + sizes[j] - both):
-                    found.append((int(i), int(j)))
                     component[component == component[j]] = component[i]
         marked[codes_of[i]] = False
-    return found
+    return component
 
 
 def _most_frequent(signatures: np.ndarray) -> np.ndarray:
@@ -197,9 +195,13 @@ def near_duplicates(docs: DataFrame, percent: int = 85, miss: float = 1e-4) -> D
             # A repeated id may bring other texts along; the digest tells which one is meant.
             if node not in seen and xxhash.xxh3_128_digest((s := shingles(text)).tobytes()) == node:
                 seen[node] = s, block
-        nodes = list(seen)
-        found = links([s for s, _ in seen.values()], np.array([b for _, b in seen.values()]), percent, miss) if nodes else []
-        return pd.DataFrame([(nodes[i], nodes[j]) for i, j in found], columns=["src", "dst"])
+        sets, places = [s for s, _ in seen.values()], np.array([b for _, b in seen.values()])
+        found = link_components(sets, places, percent, miss) if seen else []
+        least: dict[int, bytes] = {}
+        for node, c in zip(seen, found, strict=True):
+            least[c] = min(node, least.get(c, node))
+        return pd.DataFrame([(node, least[c]) for node, c in zip(seen, found, strict=True) if node != least[c]],
+                            columns=["src", "dst"])
 
     verified = materialise(with_text.groupBy("group", "a", "b").applyInPandas(verify, "src binary, dst binary"), "links")
     joined = verified.select(F.col("src").alias("node")).union(verified.select("dst")).distinct()

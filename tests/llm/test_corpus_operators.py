@@ -74,8 +74,8 @@ def test_near_duplicates_match_brute_force(spark):
 def test_groups_in_several_blocks_keep_their_links():
     hashes = np.random.default_rng(1).integers(0, 2**63, 1005, dtype=np.uint64)
     sets = [np.sort(hashes[k:1000 + k]) for k in range(6)]
-    assert len(near_dedup.links(sets, np.zeros(6, int), 85, 1e-4)) == 5
-    assert len(near_dedup.links(sets, np.array([0, 0, 0, 1, 1, 1]), 85, 1e-4)) == 5
+    assert len(set(near_dedup.link_components(sets, np.zeros(6, int), 85, 1e-4))) == 1
+    assert len(set(near_dedup.link_components(sets, np.array([0, 0, 0, 1, 1, 1]), 85, 1e-4))) == 1
 
 
 def test_mix_comes_near_its_targets_and_repeats(spark):
