@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from erario.session import materialise
 from erario.sources.tables import read_table
 
 MONEY_SUM = "decimal(28,2)"
@@ -231,13 +232,27 @@ SELECT id_categoria, CAST(posicao AS INTEGER) AS posicao, id_produto, receita, u
 """
 
 
-def seller_monthly_rank(nota_fiscal: DataFrame) -> DataFrame:
-    """Dense rank of seller ids within each sale month by invoiced value (NULL totals last)."""
+def seller_monthly_rank(nota_fiscal: DataFrame, ranges: int = 50) -> DataFrame:
+    """Dense rank of seller ids within each sale month by invoiced value (NULL totals last).
+
+    A month is ranked in value ranges of about equal size, each continuing after the distinct values of those above,
+    so that no task has to sort all sellers of a month.
+    """
     per_seller = (nota_fiscal.where(F.col("data_venda").isNotNull())
                   .groupBy(F.trunc("data_venda", "month").alias("mes"), "id_vendedor")
                   .agg(F.count(F.lit(1)).alias("qtde_notas"), F.sum("valor").cast(MONEY_SUM).alias("valor_total")))
-    w = Window.partitionBy("mes").orderBy(F.desc_nulls_last("valor_total"))
-    return per_seller.withColumn("posicao", F.dense_rank().over(w).cast("int"))
+    limits = per_seller.groupBy("mes").agg(
+        F.percentile_approx("valor_total", [k / ranges for k in range(1, ranges)]).alias("limites"))
+    limits_above = F.size(F.filter("limites", lambda limit: limit > F.col("valor_total")))
+    # Written once: the limits are approximate and must be the same for the ranks and for the counts below.
+    ranged = materialise(per_seller.join(limits, "mes").withColumn(
+        "faixa", F.when(F.col("valor_total").isNull(), ranges).otherwise(limits_above)).drop("limites"), "seller-months")
+    higher = Window.partitionBy("mes").orderBy("faixa").rowsBetween(Window.unboundedPreceding, -1)
+    before = (ranged.groupBy("mes", "faixa").agg(F.count_distinct("valor_total").alias("valores"))
+              .select("mes", "faixa", F.coalesce(F.sum("valores").over(higher), F.lit(0)).alias("antes")))
+    within = Window.partitionBy("mes", "faixa").orderBy(F.desc_nulls_last("valor_total"))
+    return (ranged.withColumn("posicao", F.dense_rank().over(within)).join(before, ["mes", "faixa"])
+            .select("mes", "id_vendedor", "qtde_notas", "valor_total", (F.col("posicao") + F.col("antes")).cast("int").alias("posicao")))
 
 
 SELLER_MONTHLY_RANK_SQL = """

@@ -1,6 +1,9 @@
+from datetime import date
 from decimal import Decimal
 
 import fixtures
+from pyspark.sql import functions as F
+
 from erario.plans import sales
 
 
@@ -67,3 +70,14 @@ def test_top_products_ties_break_on_smaller_id(spark):
     items = spark.createDataFrame([(1, i, i, 1, Decimal("10.00")) for i in range(1, 6)], RAW_SCHEMAS["item_nota_fiscal"])
     got = [(r.posicao, r.id_produto) for r in sales.top_products_per_category(items, prod).orderBy("posicao").collect()]
     assert got == [(1, 1), (2, 2), (3, 3)]
+
+
+def test_monthly_rank_continues_across_value_ranges(spark):
+    rows = [(d, seller, value) for d in (date(2024, 1, 5), date(2024, 2, 5))
+            for seller, value in [(1, 10), (2, 30), (3, 30), (4, None), (5, 20), (6, 0), (7, -5), (8, None), (9, 10)]]
+    invoices = spark.createDataFrame(rows, "data_venda date, id_vendedor bigint, valor int").withColumn(
+        "valor", F.col("valor").cast("decimal(18,2)"))
+    for ranges in (2, 4, 50):
+        got = {(r.mes.month, r.id_vendedor): r.posicao for r in sales.seller_monthly_rank(invoices, ranges).collect()}
+        assert got == {(m, s): p for m in (1, 2)
+                       for s, p in {1: 3, 2: 1, 3: 1, 4: 6, 5: 2, 6: 4, 7: 5, 8: 6, 9: 3}.items()}
