@@ -72,6 +72,11 @@ def commitment_products(empenhos: DataFrame) -> DataFrame:
     )
 
 
+def commitment_products_preview(empenhos: DataFrame, n: int = 100) -> DataFrame:
+    """The first ``n`` product rows by id and position."""
+    return commitment_products(empenhos).orderBy("id", "posicao").limit(n)
+
+
 COMMITMENT_PRODUCTS_SQL = """
 WITH e AS (SELECT DISTINCT ON (id) id, codigo, nomecredor, produto FROM empenhos),
 x AS (SELECT *, unnest(range(CAST(json_array_length(produto) AS BIGINT))) AS posicao FROM e),
@@ -85,6 +90,10 @@ SELECT id, codigo, nomecredor, CAST(posicao AS INTEGER) AS posicao,
 FROM p
 """
 
+COMMITMENT_PRODUCTS_PREVIEW_SQL = f"""
+SELECT * FROM ({COMMITMENT_PRODUCTS_SQL}) ORDER BY id, posicao LIMIT 100
+"""
+
 
 # --------------------------------------------------------------------- classifiers
 
@@ -106,6 +115,11 @@ def item_classifiers(empenhos: DataFrame) -> DataFrame:
     )
 
 
+def item_classifiers_preview(empenhos: DataFrame, n: int = 100) -> DataFrame:
+    """The first ``n`` item classifiers by id and both positions."""
+    return item_classifiers(empenhos).orderBy("id", "posicao_item", "posicao_classificador").limit(n)
+
+
 ITEM_CLASSIFIERS_SQL = """
 WITH e AS (SELECT DISTINCT ON (id) id, codigo, nomecredor, itens FROM empenhos),
 x AS (SELECT *, unnest(range(CAST(json_array_length(itens) AS BIGINT))) AS posicao_item FROM e),
@@ -121,6 +135,10 @@ SELECT id, codigo, nomecredor, CAST(posicao_item AS INTEGER) AS posicao_item,
 FROM c
 """
 
+ITEM_CLASSIFIERS_PREVIEW_SQL = f"""
+SELECT * FROM ({ITEM_CLASSIFIERS_SQL}) ORDER BY id, posicao_item, posicao_classificador LIMIT 100
+"""
+
 
 def commitment_classifiers(empenhos: DataFrame) -> DataFrame:
     """One row per top-level classifier of each commitment."""
@@ -243,6 +261,14 @@ def run_commitment_items_preview(spark: SparkSession, base_dir: str) -> DataFram
     return commitment_items_preview(read_table(spark, base_dir, "empenhos"))
 
 
+def run_commitment_products_preview(spark: SparkSession, base_dir: str) -> DataFrame:
+    return commitment_products_preview(read_table(spark, base_dir, "empenhos"))
+
+
+def run_item_classifiers_preview(spark: SparkSession, base_dir: str) -> DataFrame:
+    return item_classifiers_preview(read_table(spark, base_dir, "empenhos"))
+
+
 def run_commitment_products(spark: SparkSession, base_dir: str) -> DataFrame:
     return commitment_products(read_table(spark, base_dir, "empenhos"))
 

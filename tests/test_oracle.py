@@ -10,7 +10,7 @@ from erario.plans import baskets, commitments, payments, sales, spending
 from erario.streaming import streams
 from oracle_compare import assert_same, duck
 
-ORDERED = {"product_catalog", "commitment_items_preview"}
+ORDERED = {"product_catalog", "commitment_items_preview", "commitment_products_preview", "item_classifiers_preview"}
 
 
 def _pairs(module):
