@@ -43,6 +43,16 @@ def test_failing_host_is_rejected_as_a_whole(spark):
     assert {r.doc_id for r in out.where("kept").select("carried.doc_id").collect()} == set(range(200, 400))
 
 
+def test_symbols_and_repeated_lines_fail_documents_and_hosts(spark):
+    good = " ".join(WORDS[:60])
+    # Made-up junk: long enough and without repeated passages, but full of symbols or of repeated short lines.
+    symbols, lines = good.replace(" ", " # ", 10), good + "\nmore" * 5
+    texts = [good, symbols, lines, good + "\nmore\nmore"] + [good] * 96 + [symbols] * 95 + [good] * 5
+    out = quality_rules.judge_documents(docs(spark, texts, ["fine"] * 100 + ["junk"] * 100), ["doc_id"])
+    assert out.where("base_failed").count() == 0
+    assert {r.doc_id for r in out.where("kept").select("carried.doc_id").collect()} == {0, *range(3, 100)}
+
+
 def test_boilerplate_lines_go(spark):
     texts = [f"menu\nown text {i}" for i in range(20)] + [None, "", "copied page"] + ["copied page"] * 30
     out = {r[0]: (r[1], r[2]) for r in line_dedup.drop_boilerplate(docs(spark, texts)).select("row.doc_id", "text", "n_dropped")
