@@ -27,7 +27,7 @@ from erario.operators.graph import connected_components
 from erario.session import materialise
 
 SHINGLE_WORDS = 5
-#: Bands of hash values; a pair at similarity 0.85 shares none of them four times in a million.
+#: Bands of hash values; a pair at similarity 0.8 shares none of them 5 times in 10,000, one at 0.85 4 times in a million.
 BANDS, BAND_ROWS = 32, 7
 #: Hash values compared at a time before the posterior is looked at.
 BATCH = 32
@@ -157,7 +157,7 @@ def _hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "node", "bands"]).astype({"doc_id": "Int64"})
 
 
-def near_duplicates(docs: DataFrame, percent: int = 85, miss: float = 1e-4) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = 80, miss: float = 1e-4) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``docs`` (``doc_id`` integer, ``text``).
 
     Documents with 100 * intersection >= percent * union of their shingle sets are linked; ``component_id`` is the smallest
@@ -217,7 +217,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, miss: float = 1e-4) -> D
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
-def drop_near_duplicates(docs: DataFrame, percent: int = 85, miss: float = 1e-4) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, percent: int = 80, miss: float = 1e-4) -> DataFrame:
     """The rows of ``docs`` that ``near_duplicates`` keeps, one for each id and text, with all their columns.
 
     Different texts under one id are judged one by one only if no other document is like them; ids should be unique.
@@ -231,5 +231,5 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 85, miss: float = 1e-4)
 
 
 def run_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Near-duplicate component of every document."""
-    return near_duplicates(corpus_table(spark, base_dir, "documents"))
+    """Near-duplicate component of every document, at a similarity of 0.85 or more."""
+    return near_duplicates(corpus_table(spark, base_dir, "documents"), percent=85)

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from erario.llm import (bpe, chat, line_dedup, mixing, near_dedup, quality_classifier, quality_rules, top_k, url_filter,
                         warc)
 
@@ -60,7 +61,8 @@ def test_boilerplate_lines_go(spark):
     assert out[3] == ("own text 3", 1) and out[20] == (None, 0) and out[21] == ("", 0) and out[40] == ("copied page", 0)
 
 
-def test_near_duplicates_match_brute_force(spark):
+@pytest.mark.parametrize("percent", [80, 85])
+def test_near_duplicates_match_brute_force(spark, percent):
     numbers = np.random.default_rng(5)
     base = [list(numbers.choice(WORDS, 120)) for _ in range(4)]
     texts = [None, "", "one two", "One  two", "one two three"]
@@ -74,13 +76,21 @@ def test_near_duplicates_match_brute_force(spark):
     component = list(range(len(texts)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
-            if a and b and 100 * len(a & b) >= 85 * len(a | b):
+            if a and b and 100 * len(a & b) >= percent * len(a | b):
                 low, high = sorted((component[i], component[j]))
                 component = [low if c == high else c for c in component]
-    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_dedup.near_duplicates(docs(spark, texts)).collect()}
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_dedup.near_duplicates(docs(spark, texts), percent).collect()}
     assert got == {i: (len(s), component[i], component[i] == i) for i, s in enumerate(sets)}
 
 
+def test_pipeline_drops_copies_at_similarity_0_8(spark):
+    changed = [*WORDS[:27], "changed", *WORDS[28:54]]
+    a, b = (set(map(int, near_dedup.shingles(" ".join(w)))) for w in (WORDS[:54], changed))
+    assert 0.80 <= len(a & b) / len(a | b) < 0.85
+    kept = corpus_pipeline.near_dedup(spark, docs(spark, [" ".join(WORDS[:54]), " ".join(changed), "other"]), "")
+    assert {r.doc_id for r in kept.collect()} == {0, 2}
+
+
 def test_groups_in_several_blocks_keep_their_links():
     hashes = np.random.default_rng(1).integers(0, 2**63, 1005, dtype=np.uint64)
     sets = [np.sort(hashes[k:1000 + k]) for k in range(6)]
