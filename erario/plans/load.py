@@ -296,9 +296,10 @@ def create_mart_tables(spark: SparkSession, target: str) -> DataFrame:
 
 # ------------------------------------------------------------------ runners
 
-def _built(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+def _built(spark: SparkSession, base_dir: str, require_valid_json: bool = True) -> dict[str, DataFrame]:
+    """The mart's tables.  Invalid JSON ends the build, as facts, sums and counts would lack its commitments; audits go on."""
     return build_mart(spark, read_table(spark, base_dir, "empenhos"), read_table(spark, base_dir, "unidade_gestora"),
-                      new_run_dir(spark, "mart-build"))
+                      new_run_dir(spark, "mart-build"), require_valid_json=require_valid_json)
 
 
 def run_load_mart(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -319,15 +320,16 @@ def run_monthly_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_mart_domain_audit(spark: SparkSession, base_dir: str) -> DataFrame:
-    return mart_domain_audit(_built(spark, base_dir))
+    return mart_domain_audit(_built(spark, base_dir, require_valid_json=False))
 
 
 def run_fact_foreign_key_audit(spark: SparkSession, base_dir: str) -> DataFrame:
-    return fact_foreign_key_audit(_built(spark, base_dir))
+    return fact_foreign_key_audit(_built(spark, base_dir, require_valid_json=False))
 
 
 def run_fact_source_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
-    return fact_source_reconciliation(read_table(spark, base_dir, "empenhos"), _built(spark, base_dir)[FACT])
+    return fact_source_reconciliation(read_table(spark, base_dir, "empenhos"),
+                                      _built(spark, base_dir, require_valid_json=False)[FACT])
 
 
 def run_fact_partitioned_by_year(spark: SparkSession, base_dir: str) -> DataFrame:

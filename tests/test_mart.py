@@ -212,3 +212,15 @@ def test_audits_report_a_mart_that_cannot_be_published(spark, odd_dir, scratch):
     with pytest.raises(load.MartLoadError):
         load.load_mart(spark, read_table(spark, odd_dir, "empenhos"), read_table(spark, odd_dir, "unidade_gestora"), scratch)
     assert load.published_run(spark, scratch) is None
+
+
+def test_facts_sums_and_counts_stop_on_invalid_json(spark, sf0001, scratch):
+    e = read_table(spark, sf0001, "empenhos")
+    # A made-up commitment whose JSON is broken on purpose.
+    broken = e.where("codigoug is not null").limit(1).withColumns({"id": F.lit(-1).cast("long"), "classificadores": F.lit("[{")})
+    e.unionByName(broken).write.parquet(f"{scratch}/empenhos.parquet")
+    read_table(spark, sf0001, "unidade_gestora").write.parquet(f"{scratch}/unidade_gestora.parquet")
+    for run in (load.run_fact_commitment, load.run_monthly_summary, load.run_load_row_counts, load.run_fact_partitioned_by_year):
+        with pytest.raises(load.MartLoadError, match="invalid JSON"):
+            run(spark, scratch)
+    assert load.run_fact_source_reconciliation(spark, scratch).where("linhas_fonte > linhas_fato").count() == 1
