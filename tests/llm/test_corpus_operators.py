@@ -61,6 +61,15 @@ def test_boilerplate_lines_go(spark):
     assert out[3] == ("own text 3", 1) and out[20] == (None, 0) and out[21] == ("", 0) and out[40] == ("copied page", 0)
 
 
+def test_boilerplate_of_large_and_small_sites(spark):
+    texts = [f"own text {i}" + "\nfooter" * (i < 12) + "\nrare" * (i < 9) for i in range(500)]
+    small = [f"small {i}" + "\nmenu" * (i < 3) + "\ntwice" * (i < 2) for i in range(4)]
+    out = line_dedup.drop_boilerplate(docs(spark, texts + small + ["a\nb", "a\nc"], ["large"] * 500 + ["small"] * 4 + ["two"] * 2))
+    got = {r[0]: r[1] for r in out.select("row.doc_id", "text").collect()}
+    assert got[0] == "own text 0\nrare" and got[11] == "own text 11"
+    assert [got[i] for i in range(500, 506)] == ["small 0\ntwice", "small 1\ntwice", "small 2", "small 3", "a\nb", "a\nc"]
+
+
 @pytest.mark.parametrize("percent", [80, 85])
 def test_near_duplicates_match_brute_force(spark, percent):
     numbers = np.random.default_rng(5)
