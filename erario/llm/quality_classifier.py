@@ -1,10 +1,10 @@
 """Quality classifier by co-training a view of the text and a view of the page's metadata.
 
-Each view has a logistic regression of its own.  In every round each classifier labels the pool of unlabelled documents
-and hands those it is sure of to the other one.  In the end both are calibrated on labelled documents kept aside, and their
+Each view has a logistic regression of its own.  In every round each classifier scores all unlabelled documents
+and hands labels it is sure of to the other one.  In the end both are calibrated on labelled documents kept aside, and their
 evidence is added up, as views that are independent given the label allow.
 
-Fitting uses bounded samples of labelled and unlabelled documents; every document is scored.
+The vocabulary comes from all documents.  A fit runs on a bounded sample of labelled documents and of those labels.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 from pyspark.ml import Transformer
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, FeatureHasher, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,10 +24,11 @@ from erario.session import materialise
 
 
 class Settings(NamedTuple):
-    """``labelled`` and ``unlabelled`` bound the documents used for fitting; ``sure`` is the probability to pass on a label."""
+    """``labelled`` bounds the labelled documents used for fitting.  ``sure`` is the probability from which a view passes on
+    a label; of all those labels, about ``passed_on`` enter the other view's next fit, drawn anew in every round."""
 
     labelled: int = 12_000
-    unlabelled: int = 6_000
+    passed_on: int = 12_000
     rounds: int = 2
     sure: float = 0.97
     vocabulary: int = 20_000
@@ -73,6 +74,21 @@ def _sure(margin: str, s: Settings) -> Column:
     return F.when(p >= s.sure, 1.0).when(p <= 1 - s.sure, 0.0)
 
 
+def _passed_on(by_text: Transformer, by_meta: Transformer, vectors: DataFrame, known: DataFrame, turn: int,
+               s: Settings) -> DataFrame:
+    """Unlabelled documents with the labels ``for_text`` and ``for_meta`` that the other view is sure of."""
+    views = ("for_text", "for_meta")
+    sure = materialise(_margins(by_text, by_meta, vectors).select(
+        "doc_id", _sure("meta_odds", s).alias("for_text"), _sure("text_odds", s).alias("for_meta"))
+        .where("for_text is not null or for_meta is not null").join(known, "doc_id", "left_anti"), "sure")
+    found = sure.agg(*[F.count(v).alias(v) for v in views]).first()
+    place = F.pmod(F.xxhash64(F.lit(turn), "doc_id"), F.lit(2**40)) / 2**40
+    drawn = materialise(
+        sure.select("doc_id", *[F.when(place * found[v] < s.passed_on, F.col(v)).alias(v) for v in views])
+        .where("for_text is not null or for_meta is not null").dropDuplicates(["doc_id"]), "drawn")
+    return materialise(vectors.join(drawn, "doc_id").select("text_view", "meta_view", *views), "passed-on")
+
+
 def score_quality(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """``doc_id, score, kept`` per row of ``docs`` (``doc_id, text, lang, source, n_chars``).
 
@@ -81,38 +97,37 @@ def score_quality(docs: DataFrame, labels: DataFrame, settings: Settings = Setti
     as empty.  Without both good and bad labels nothing can be learned: every score is NULL and every document is kept.
     """
     s = settings
-    known = labels.where("good is not null and doc_id is not null").groupBy("doc_id").agg(F.min("good").alias("good"))
+    known = materialise(labels.where("good is not null and doc_id is not null").groupBy("doc_id")
+                        .agg(F.min("good").alias("good")), "known")
     rows = docs.select("doc_id", "text", "lang", "source", "n_chars")
-    chosen = materialise(
-        known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(s.labelled)
-        .unionByName(rows.select("doc_id").where("doc_id is not null").join(known, "doc_id", "left_anti")
-                     .orderBy(F.xxhash64("doc_id"), "doc_id").limit(s.unlabelled).withColumn("good", F.lit(None).cast("boolean"))), "sample-ids")
-    sample = materialise(_views(rows.join(chosen, "doc_id")).withColumn("label", F.col("good").cast("double")).drop("text"), "sample")
-    if sample.where("good is not null").select("good").distinct().count() < 2:
+    chosen = materialise(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(s.labelled), "sample-ids")
+    if rows.select("doc_id").join(chosen, "doc_id").select("good").distinct().count() < 2:
         return docs.select("doc_id", F.lit(None).cast("double").alias("score"), F.lit(True).alias("kept"))
-    words = CountVectorizer(inputCol="tokens", outputCol="text_view", minDF=s.min_docs, vocabSize=s.vocabulary, binary=True).fit(
-        sample)
+    views = _views(rows)
+    counts = views.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("n"))
+    frequent = counts.where(F.col("n") >= s.min_docs).orderBy(F.desc("n"), "token").limit(s.vocabulary).collect()
+    words = CountVectorizerModel.from_vocabulary([r.token for r in frequent] or [""], "tokens", "text_view").setBinary(True)
     meta = FeatureHasher(inputCols=["m_source", "m_lang", "m_size"], outputCol="meta_view", numFeatures=4096)
+    vectors = materialise(meta.transform(words.transform(views)).select("doc_id", "text_view", "meta_view"), "vectors")
     # A fifth of the labelled documents is kept aside for calibration.
-    vectors = materialise(meta.transform(words.transform(sample)).select(
-        "doc_id", "label", "text_view", "meta_view",
-        (F.col("label").isNotNull() & (F.pmod(F.xxhash64(F.lit("aside"), "doc_id"), F.lit(5)) == 0)).alias("aside")), "vectors")
-    train = vectors.where("not aside")
-    both = train.withColumns({"for_text": F.col("label"), "for_meta": F.col("label")})
-    for last in [False] * s.rounds + [True]:
+    sample = materialise(vectors.join(chosen, "doc_id").select(
+        "text_view", "meta_view", F.col("good").cast("double").alias("label"),
+        (F.pmod(F.xxhash64(F.lit("aside"), "doc_id"), F.lit(5)) == 0).alias("aside")), "sample")
+    train = sample.where("not aside").select("text_view", "meta_view", F.col("label").alias("for_text"),
+                                             F.col("label").alias("for_meta"))
+    both = train
+    for turn in range(s.rounds + 1):
         by_text, by_meta = _fit(both, "text_view", "for_text", s), _fit(both, "meta_view", "for_meta", s)
-        if not last:
-            both = _margins(by_text, by_meta, train).select(
-                "text_view", "meta_view", F.coalesce("label", _sure("meta_odds", s)).alias("for_text"),
-                F.coalesce("label", _sure("text_odds", s)).alias("for_meta"))
-    aside = materialise(_margins(by_text, by_meta, vectors.where("aside")).select("label", "text_odds", "meta_odds"), "aside")
+        if turn < s.rounds:
+            both = train.unionByName(_passed_on(by_text, by_meta, vectors, known, turn, s))
+    aside = materialise(_margins(by_text, by_meta, sample.where("aside")).select("label", "text_odds", "meta_odds"), "aside")
     good, n = aside.agg(F.sum("label"), F.count("*")).first()
     prior = math.log(((good or 0) + 1) / (n - (good or 0) + 1))
     odds = F.lit(-prior)
     for view in ("text_odds", "meta_odds"):
         slope, shift = _calibration(aside, view) if good and good < n else (1.0, 0.0)
         odds = odds + slope * F.col(view) + shift
-    scored = _margins(by_text, by_meta, meta.transform(words.transform(_views(rows))))
+    scored = _margins(by_text, by_meta, vectors)
     return scored.select("doc_id", (1 / (1 + F.exp(-odds))).alias("score")).withColumn("kept", F.col("score") >= 0.5)
 
 

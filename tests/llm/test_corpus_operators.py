@@ -196,6 +196,17 @@ def test_classifier_on_held_out_documents(spark):
     assert all(r.kept and r.score is None for r in unlabelled)
 
 
+def test_words_of_few_unlabelled_documents_get_a_weight(spark):
+    ids = [r.id for r in spark.range(7000).orderBy(F.xxhash64("id"), "id").collect()]
+    rare = set(ids[-300:])
+    texts = [" ".join([*WORDS[i % 50:i % 50 + 8], *(["rareword"] if i in rare else [])]) for i in range(7000)]
+    sources = ["bad" if i in rare or i % 2 else "good" for i in range(7000)]
+    rows = docs(spark, [*texts, "rareword", "unseen"], [*sources, "new", "new"])
+    labels = spark.createDataFrame([(i, sources[i] == "good") for i in ids[:600]], "doc_id long, good boolean")
+    score = {r.doc_id: r.score for r in quality_classifier.score_quality(rows, labels).where("doc_id >= 7000").collect()}
+    assert score[7000] < score[7001] - 0.01
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     assert near_dedup.drop_near_duplicates(none).count() == 0
