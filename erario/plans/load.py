@@ -1,42 +1,45 @@
 """The mart load job: build, audit, publish atomically, report row counts.
 
-Layout under a target folder::
-
-    <target>/runs/<run_id>/<table>/     one folder per mart table and run
-    <target>/runs/<run_id>/_stage/      typed commitments and quarantine of that run
-    <target>/_published/                manifest: one row per completed run
-
-A run writes every table into its own folder; nothing is visible until the
-run appends its row to the manifest, which is the last step.  Readers take
-the newest run in the manifest, so a failed or interrupted run is never
-seen and the previous complete mart stays readable.  Restarting an
-interrupted load simply runs it again from the last published state.
-Assume one writer per target.
+A load writes new folders under ``<target>/runs/<run>/`` and publishes a list of all folders that make up the mart
+(:mod:`erario.operators.snapshots`) as its last step.  It only does what the source's changes ask for:
+
+* fiscal years whose source rows are the same as at the last load are neither parsed nor staged again;
+* only new facts are written, by fiscal year, and the folders of earlier loads are taken over;
+* the monthly summary adds the new facts to the sums kept from the last load;
+* domain and foreign-key audits read the new facts, and unique keys are audited over all.
+
+Dimensions are written anew, as names may change.  A failed or interrupted load is never seen, and the previous mart stays
+readable.  Restarting an interrupted load simply runs it again from the last published state.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
+from collections import Counter
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.operators.audits import audit_domain, audit_foreign_keys, foreign_key_audit_one_pass, table_audit
+from erario.operators.audits import audit_domain, audit_foreign_keys, table_audit
+from erario.operators.snapshots import Part, new_run, publish, published_parts, published_run, read_parts, year_parts
 from erario.plans import mart
 from erario.plans.spending import commitment_id_audit
-from erario.plans.staging import read_staged, stage_to
+from erario.plans.staging import STAGED, invalid_ids, stage_changed_years, staged_schema
 from erario.session import new_run_dir
 from erario.sources.mart_schema import (CHECKS, FACT_FOREIGN_KEYS, MART_SCHEMAS, MART_TABLES, NATURAL_KEYS,
-                                        SURROGATE_KEYS)
+                                        PAYMENT_FOREIGN_KEYS, PAYMENT_SCHEMA, SUMS_SCHEMA, SURROGATE_KEYS)
 from erario.sources.tables import read_table
 
 DIMENSIONS = ["dim_tempo", "dim_unidade_gestora", "dim_credor", "dim_natureza_despesa", "dim_fonte_recurso",
               "dim_programa_trabalho", "dim_produto"]
 FACT = "fato_empenho"
 SUMMARY = "mv_empenho_ug_mes"
+PAYMENTS = "fato_pagamento"
+#: The summary's sums by key, from which the next load goes on.
+SUMS = "somas_mensais"
+#: A year spread over this many folders is written together by the next load.
+MAX_FOLDERS = 16
 
 StepHook = Callable[[str], None]
 
@@ -45,37 +48,32 @@ class MartLoadError(RuntimeError):
     """A load stopped before publishing: a source check or an audit failed."""
 
 
-def _manifest(target: str) -> str:
-    return f"{target.rstrip('/')}/_published"
-
-
 def table_dir(run_dir: str, table: str) -> str:
     return f"{run_dir}/{table}"
 
 
 def read_mart_table(spark: SparkSession, run_dir: str, table: str) -> DataFrame:
-    """A mart table of a run, read with its declared schema (the partition column keeps its type)."""
+    """What one run has written of a mart table, with its declared schema (the partition column keeps its type)."""
     return spark.read.schema(MART_SCHEMAS[table]).parquet(table_dir(run_dir, table))
 
 
-def published_run(spark: SparkSession, target: str) -> str | None:
-    """Folder of the newest completed run, or ``None`` when nothing was ever published."""
-    try:
-        m = spark.read.parquet(_manifest(target))
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
-    row = m.orderBy(F.desc("published_at"), F.desc("run_id")).select("path").first()
-    return row["path"] if row else None
+def _tables(spark: SparkSession, parts: Sequence[Part]) -> dict[str, DataFrame]:
+    return {t: read_parts(spark, _of(parts, t), MART_SCHEMAS[t]) for t in MART_TABLES if _of(parts, t) or t == FACT}
+
+
+def _of(parts: Sequence[Part], table: str) -> list[Part]:
+    return [p for p in parts if p.table == table]
 
 
 def read_published(spark: SparkSession, target: str) -> dict[str, DataFrame] | None:
-    """All nine tables of the newest completed run, or ``None``."""
-    run = published_run(spark, target)
-    if run is None:
-        return None
-    return {t: read_mart_table(spark, run, t) for t in MART_TABLES}
+    """All nine tables of the newest completed load, or ``None``."""
+    parts = published_parts(spark, target)
+    return _tables(spark, parts) if parts else None
+
+
+def read_payments(spark: SparkSession, target: str) -> DataFrame:
+    """The published payment fact; empty if no load has had payment orders."""
+    return read_parts(spark, _of(published_parts(spark, target), PAYMENTS), PAYMENT_SCHEMA)
 
 
 def load_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
@@ -88,18 +86,27 @@ def load_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return out.orderBy("tabela")
 
 
-def audit_mart(tables: dict[str, DataFrame]) -> DataFrame:
+def audit_mart(tables: Mapping[str, DataFrame], added: DataFrame | None = None) -> DataFrame:
     """``(auditoria, alvo, violacoes)``: key uniqueness, domain rules and fact foreign keys of a built mart.
 
-    One aggregate per table and one pass over the fact for all foreign keys,
-    so the whole audit is a single job.
+    ``added`` are the facts that no earlier audit has seen; all of them by default.
     """
-    parts = [table_audit(tables[t], t, MART_SCHEMAS[t], CHECKS.get(t), NATURAL_KEYS[t], SURROGATE_KEYS.get(t))
-             for t in MART_TABLES]
-    fk = foreign_key_audit_one_pass(tables[FACT], {t: tables[t] for t in DIMENSIONS}, FACT_FOREIGN_KEYS)
-    parts.append(fk.select(F.lit("foreign_key").alias("auditoria"), F.col("chave").alias("alvo"), "violacoes"))
-    out = parts[0]
-    for p in parts[1:]:
+    added = tables[FACT] if added is None else added
+    parts = [table_audit(tables[t], t, MART_SCHEMAS[t], CHECKS.get(t), NATURAL_KEYS[t], SURROGATE_KEYS.get(t),
+                         added if t == FACT else None) for t in MART_TABLES]
+    return _with_foreign_keys(parts, added, tables, FACT_FOREIGN_KEYS)
+
+
+def audit_payments(payments: DataFrame, tables: Mapping[str, DataFrame], added: DataFrame) -> DataFrame:
+    """The same for the payment fact."""
+    part = table_audit(payments, PAYMENTS, PAYMENT_SCHEMA, None, ["codigo_ordem"], "sk_pagamento", added)
+    return _with_foreign_keys([part], added, tables, PAYMENT_FOREIGN_KEYS)
+
+
+def _with_foreign_keys(parts: list[DataFrame], fact: DataFrame, tables: Mapping[str, DataFrame], keys: Mapping) -> DataFrame:
+    found = audit_foreign_keys(fact, tables, keys)
+    out = found.select(F.lit("foreign_key").alias("auditoria"), F.col("chave").alias("alvo"), "violacoes")
+    for p in parts:
         out = out.unionByName(p)
     return out
 
@@ -117,106 +124,129 @@ def check_source_ids(empenhos: DataFrame) -> None:
 
 
 def write_fact(fact: DataFrame, path: str) -> None:
-    """Write the fact laid out for year, unit and date filters.
+    """Write facts laid out for year, unit and date filters.
 
     A range shuffle on (year, unit, issue date) spreads each year over many
     tasks, so no task writes a whole year; sorting inside the tasks gives
     each file narrow min/max statistics on unit and date; one folder per
     fiscal year lets a year filter prune every other year's files.
     """
-    (fact.repartitionByRange("ano_exercicio", "sk_ug", "sk_tempo_emissao")
-         .sortWithinPartitions("ano_exercicio", "sk_ug", "sk_tempo_emissao")
-         .write.mode("overwrite").partitionBy("ano_exercicio").parquet(path))
+    date = "sk_tempo" if "sk_tempo" in fact.columns else "sk_tempo_emissao"
+    (fact.repartitionByRange("ano_exercicio", "sk_ug", date).sortWithinPartitions("ano_exercicio", "sk_ug", date)
+     .write.partitionBy("ano_exercicio").parquet(path))
+
+
+def _add_facts(spark: SparkSession, table: str, new: DataFrame, old: Sequence[Part], run: str) -> tuple[list[Part], DataFrame]:
+    """Write ``new`` facts beside the ``old`` folders; returns all parts of the table and the new facts read back."""
+    folder = table_dir(run, table)
+    write_fact(new, folder)
+    parts = year_parts(spark, table, folder, "ano_exercicio")
+    added = read_parts(spark, parts, new.schema)
+    spread = {y for y, n in Counter(p.year for p in old).items() if n >= MAX_FOLDERS}
+    if spread:
+        joined = [p for p in [*old, *parts] if p.year in spread]
+        write_fact(read_parts(spark, joined, new.schema), f"{folder}-joined")
+        parts = [p for p in parts if p.year not in spread] + year_parts(spark, table, f"{folder}-joined", "ano_exercicio")
+    return [p for p in old if p.year not in spread] + parts, added
 
 
 def build_mart(spark: SparkSession, empenhos: DataFrame, unidade_gestora: DataFrame, run: str,
-               current: dict[str, DataFrame] | None = None, mode: str = "skip_existing",
-               on_step: StepHook | None = None, calendar_includes_posting: bool = False,
-               parallel_dimensions: int = 4, require_valid_json: bool = False) -> dict[str, DataFrame]:
-    """Write the nine mart tables into the folder ``run`` and return them, neither audited nor published.
-
-    Commitments are validated and typed once; the dimensions and the fact start
-    from the tables of ``current``.  Commitments with invalid JSON are set apart
-    in ``<run>/_stage/quarantine``; with ``require_valid_json`` they end the build.
+               current: Sequence[Part] = (), mode: str = "skip_existing", on_step: StepHook | None = None,
+               calendar_includes_posting: bool = False, parallel_dimensions: int = 4, require_valid_json: bool = False,
+               more_dates: DataFrame | None = None) -> tuple[list[Part], DataFrame]:
+    """Write what is new in the nine mart tables into the folder ``run``, neither audited nor published.
+
+    Returns the parts of all tables and the new facts.  ``current`` is the snapshot to start from.  Commitments with invalid
+    JSON are set apart in ``<run>/quarantine``; with ``require_valid_json`` they end the build.
     """
     def step(name: str) -> None:
         if on_step:
             on_step(name)
 
     step("stage")
-    stage_to(spark, empenhos, f"{run}/_stage")
-    staged = read_staged(spark, f"{run}/_stage")
+    stage = stage_changed_years(spark, empenhos, table_dir(run, STAGED), f"{run}/quarantine", _of(current, STAGED))
+    staged = read_parts(spark, stage, staged_schema(spark))
     if require_valid_json:
-        bad = spark.read.parquet(f"{run}/_stage/quarantine").select("id").limit(5).collect()
+        bad = invalid_ids(spark, f"{run}/quarantine")
         if bad:
-            raise MartLoadError(f"commitments with invalid JSON, e.g. {[r.id for r in bad]}")
-
-    def prev(t: str) -> DataFrame | None:
-        return None if current is None else current[t]
+            raise MartLoadError(f"commitments with invalid JSON, e.g. {bad}")
 
+    before = _tables(spark, current) if current else {}
     builders = {
-        "dim_tempo": lambda: mart.dim_calendar(staged, prev("dim_tempo"), include_posting=calendar_includes_posting),
-        "dim_unidade_gestora": lambda: mart.dim_managing_unit(unidade_gestora, staged, prev("dim_unidade_gestora")),
-        "dim_credor": lambda: mart.dim_creditor(staged, prev("dim_credor")),
-        "dim_natureza_despesa": lambda: mart.dim_expense_nature(staged, prev("dim_natureza_despesa")),
-        "dim_fonte_recurso": lambda: mart.dim_funding_source(staged, prev("dim_fonte_recurso")),
-        "dim_programa_trabalho": lambda: mart.dim_work_program(staged, prev("dim_programa_trabalho")),
-        "dim_produto": lambda: mart.dim_product(staged, prev("dim_produto")),
+        "dim_tempo": lambda p: mart.dim_calendar(staged, p, include_posting=calendar_includes_posting, more_dates=more_dates),
+        "dim_unidade_gestora": lambda p: mart.dim_managing_unit(unidade_gestora, staged, p),
+        "dim_credor": lambda p: mart.dim_creditor(staged, p),
+        "dim_natureza_despesa": lambda p: mart.dim_expense_nature(staged, p),
+        "dim_fonte_recurso": lambda p: mart.dim_funding_source(staged, p),
+        "dim_programa_trabalho": lambda p: mart.dim_work_program(staged, p),
+        "dim_produto": lambda p: mart.dim_product(staged, p),
     }
+
     def build(t: str) -> None:
         step(t)
-        builders[t]().write.mode("overwrite").parquet(table_dir(run, t))
+        mart.insert_select(builders[t](before.get(t)), t, table_dir(run, t))
 
     # The dimensions are independent of each other: their jobs run side by side.
     with ThreadPoolExecutor(max_workers=max(1, parallel_dimensions)) as pool:
         for done in [pool.submit(build, t) for t in DIMENSIONS]:
             done.result()
-    tables: dict[str, DataFrame] = {t: read_mart_table(spark, run, t) for t in DIMENSIONS}
+    parts = [Part(t, None, table_dir(run, t)) for t in DIMENSIONS]
+    tables = _tables(spark, parts)
 
     step(FACT)
-    write_fact(mart.fact_commitment(staged, tables, prev(FACT), mode), table_dir(run, FACT))
-    tables[FACT] = read_mart_table(spark, run, FACT)
+    new = mart.fact_commitment(staged, tables, before.get(FACT), mode)
+    facts, added = _add_facts(spark, FACT, new, _of(current, FACT), run)
 
     step(SUMMARY)
-    mart.monthly_summary(tables[FACT], tables["dim_tempo"], tables["dim_unidade_gestora"],
-                         tables["dim_natureza_despesa"]).write.mode("overwrite").parquet(table_dir(run, SUMMARY))
-    tables[SUMMARY] = read_mart_table(spark, run, SUMMARY)
-
-    return tables
+    sums = mart.monthly_sums(added, read_parts(spark, old, SUMS_SCHEMA) if (old := _of(current, SUMS)) else None)
+    sums.write.parquet(table_dir(run, SUMS))
+    sums = spark.read.schema(sums.schema).parquet(table_dir(run, SUMS))
+    summary = mart.monthly_summary(sums, tables["dim_tempo"], tables["dim_unidade_gestora"], tables["dim_natureza_despesa"])
+    mart.insert_select(summary, SUMMARY, table_dir(run, SUMMARY))
+    return [*parts, *stage, *facts, Part(SUMS, None, table_dir(run, SUMS)), Part(SUMMARY, None, table_dir(run, SUMMARY))], added
 
 
 def load_mart(spark: SparkSession, empenhos: DataFrame, unidade_gestora: DataFrame, target: str,
               mode: str = "skip_existing", on_step: StepHook | None = None,
-              calendar_includes_posting: bool = False, parallel_dimensions: int = 4) -> DataFrame:
+              calendar_includes_posting: bool = False, parallel_dimensions: int = 4,
+              ordens: DataFrame | None = None) -> DataFrame:
     """Load the commitment mart from raw tables into ``target`` and publish it atomically.
 
     Steps: check that repeated ids are exact copies; build all tables from the
-    last published state; audit keys, domains and foreign keys; append the run
-    to the manifest.  Any failure, a commitment with invalid JSON included,
-    raises :class:`MartLoadError` (or the underlying error) and publishes nothing.
+    last published state; audit keys, domains and foreign keys; publish.  Any
+    failure, a commitment with invalid JSON included, raises
+    :class:`MartLoadError` (or the underlying error) and publishes nothing.
     ``on_step`` is called with each step's name before it runs.
     ``calendar_includes_posting`` widens the calendar to the posting dates'
     years (by default it spans the issue years only, and a posting date
     outside them fails the foreign-key audit).  ``parallel_dimensions`` is how
-    many dimension jobs run at once.
-    Returns the row counts of the published tables.
+    many dimension jobs run at once.  With ``ordens``, payment orders, the
+    payment fact is loaded, audited and published together with the rest, and
+    the calendar covers their years too; a load without them leaves it as it is.
+    Returns the row counts of the nine published tables.
     """
     def step(name: str) -> None:
         if on_step:
             on_step(name)
 
-    target = target.rstrip("/")
-    stamp = dt.datetime.now(dt.timezone.utc)
-    run_id = f"{stamp:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-    run = f"{target}/runs/{run_id}"
-
+    run = new_run(target)
+    current = published_parts(spark, target)
     step("check_ids")
     check_source_ids(empenhos)
-    tables = build_mart(spark, empenhos, unidade_gestora, run, read_published(spark, target), mode, on_step,
-                        calendar_includes_posting, parallel_dimensions, require_valid_json=True)
+    parts, added = build_mart(spark, empenhos, unidade_gestora, run, current, mode, on_step, calendar_includes_posting,
+                              parallel_dimensions, require_valid_json=True,
+                              more_dates=None if ordens is None else ordens.select("dataemissao"))
+    tables = _tables(spark, parts)
+    payments = _of(current, PAYMENTS)
+    audits = audit_mart(tables, added)
+    if ordens is not None:
+        step(PAYMENTS)
+        paid = read_parts(spark, payments, PAYMENT_SCHEMA) if payments else None
+        new = mart.payment_fact(ordens, tables[FACT], tables["dim_unidade_gestora"], paid)
+        payments, added = _add_facts(spark, PAYMENTS, new, payments, run)
+        audits = audits.unionByName(audit_payments(read_parts(spark, payments, PAYMENT_SCHEMA), tables, added))
 
     step("audit")
-    audits = audit_mart(tables)
     if mode == "append":
         audits = audits.where(~((F.col("auditoria") == "natural_key") & (F.col("alvo") == FACT)))
     failures = _failures(audits)
@@ -224,10 +254,27 @@ def load_mart(spark: SparkSession, empenhos: DataFrame, unidade_gestora: DataFra
         raise MartLoadError("mart audit failed, nothing published: " + "; ".join(failures))
 
     step("publish")
-    (spark.createDataFrame([(run_id, run, stamp.replace(tzinfo=None))],
-                           "run_id string, path string, published_at timestamp")
-     .coalesce(1).write.mode("append").parquet(_manifest(target)))
-    return load_row_counts(read_published(spark, target))
+    publish(spark, target, run, [*parts, *payments])
+    return load_row_counts(tables)
+
+
+def load_payment_mart(spark: SparkSession, ordens: DataFrame, empenhos: DataFrame, unidade_gestora: DataFrame, target: str,
+                      on_step: StepHook | None = None) -> DataFrame:
+    """Load the mart with its payment fact into ``target``; returns that fact with natural keys, as published.
+
+    One row per payment order with a known unit.  Orders loaded before are not added again.  The calendar covers all years
+    of issue, posting and payment.
+    """
+    load_mart(spark, empenhos, unidade_gestora, target, on_step=on_step, calendar_includes_posting=True, ordens=ordens)
+    tables = read_published(spark, target)
+    out = read_payments(spark, target)
+    for dim, sk, key, name in (("dim_unidade_gestora", "sk_ug", "codigo_ug", "codigo_ug"), ("dim_credor", "sk_credor", "documento", "documento"),
+                               ("dim_natureza_despesa", "sk_natureza", "codigo_natureza", "natureza"),
+                               ("dim_fonte_recurso", "sk_fonte", "codigo_fonte", "fonte"),
+                               ("dim_programa_trabalho", "sk_programa", "codigo_programa", "programa")):
+        out = out.join(tables[dim].select(sk, F.col(key).alias(name)), sk, "left")
+    return out.select("codigo_ordem", "sk_tempo", "codigo_ug", "id_origem", "documento", "natureza", "fonte", "programa",
+                      "tipo_ordem", "valor_pago", "ano_exercicio")
 
 
 # ------------------------------------------------------------------ queries
@@ -298,8 +345,9 @@ def create_mart_tables(spark: SparkSession, target: str) -> DataFrame:
 
 def _built(spark: SparkSession, base_dir: str, require_valid_json: bool = True) -> dict[str, DataFrame]:
     """The mart's tables.  Invalid JSON ends the build, as facts, sums and counts would lack its commitments; audits go on."""
-    return build_mart(spark, read_table(spark, base_dir, "empenhos"), read_table(spark, base_dir, "unidade_gestora"),
-                      new_run_dir(spark, "mart-build"), require_valid_json=require_valid_json)
+    parts, _ = build_mart(spark, read_table(spark, base_dir, "empenhos"), read_table(spark, base_dir, "unidade_gestora"),
+                          new_run_dir(spark, "mart-build"), require_valid_json=require_valid_json)
+    return _tables(spark, parts)
 
 
 def run_load_mart(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -307,6 +355,11 @@ def run_load_mart(spark: SparkSession, base_dir: str) -> DataFrame:
                      new_run_dir(spark, "mart"))
 
 
+def run_load_payment_mart(spark: SparkSession, base_dir: str) -> DataFrame:
+    return load_payment_mart(spark, read_table(spark, base_dir, "ordem_bancaria_orcamentaria"), read_table(spark, base_dir, "empenhos"),
+                             read_table(spark, base_dir, "unidade_gestora"), new_run_dir(spark, "mart-payments"))
+
+
 def run_load_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return load_row_counts(_built(spark, base_dir))
 

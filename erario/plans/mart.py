@@ -29,7 +29,7 @@ from erario.functions.expressions import (CATEGORY_LABELS, GROUP_LABELS, SOURCE_
 from erario.operators.keyed import assign_surrogate_keys, first_per_key, insert_missing, max_key, upsert
 from erario.operators.unnest import unnest
 from erario.plans.spending import _CATEGORY_CASE, _CLS_SQL, _GROUP_CASE, _SOURCE_CASE, latest_first
-from erario.sources.mart_schema import MART_SCHEMAS, columns
+from erario.sources.mart_schema import MART_SCHEMAS, PAYMENT_SCHEMA
 
 
 def conform(df: DataFrame, table: str) -> DataFrame:
@@ -57,18 +57,22 @@ def insert_select(df: DataFrame, table: str, path: str) -> None:
 
 # ------------------------------------------------------------------ calendar
 
-def issue_bounds(staged: DataFrame, include_posting: bool = False) -> DataFrame:
+def issue_bounds(staged: DataFrame, include_posting: bool = False, more: DataFrame | None = None) -> DataFrame:
     """One row: first and last day of the issue years (an uncorrelated aggregate, no collect).
 
     With ``include_posting`` the span also covers the posting dates' years, so
     a partial load whose commitments were posted in a later year still finds
-    every posting day in the calendar.
+    every posting day in the calendar.  ``more`` has further days, in its only column, whose years are covered as well.
     """
     lo, hi = F.min("data_emissao"), F.max("data_emissao")
     if include_posting:
         lo = F.least(lo, F.min("data_contabilizacao"))
         hi = F.greatest(hi, F.max("data_contabilizacao"))
-    return (staged.agg(lo.alias("_lo"), hi.alias("_hi"))
+    bounds = staged.agg(lo.alias("_lo"), hi.alias("_hi"))
+    if more is not None:
+        day = F.col(more.columns[0])
+        bounds = bounds.union(more.agg(F.min(day), F.max(day))).agg(F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi"))
+    return (bounds
             .select(F.trunc("_lo", "year").alias("inicio"),
                     F.date_sub(F.add_months(F.trunc("_hi", "year"), 12), 1).alias("fim")))
 
@@ -78,10 +82,10 @@ def calendar_days(inicio: Column, fim: Column) -> Column:
 
 
 def dim_calendar(staged: DataFrame, current: DataFrame | None = None, locale: str = "pt",
-                 include_posting: bool = False) -> DataFrame:
+                 include_posting: bool = False, more_dates: DataFrame | None = None) -> DataFrame:
     """Every day from 1 January of the first issue year to 31 December of the last."""
     d = F.col("data_completa")
-    days = issue_bounds(staged, include_posting).select(calendar_days(F.col("inicio"), F.col("fim")).alias("data_completa"))
+    days = issue_bounds(staged, include_posting, more_dates).select(calendar_days(F.col("inicio"), F.col("fim")).alias("data_completa"))
     batch = days.select(
         date_key(d).alias("sk_tempo"), d, F.dayofmonth(d).alias("dia"), F.month(d).alias("mes_num"),
         month_name(d, locale).alias("mes_nome"), F.quarter(d).alias("trimestre"), half_year(d).alias("semestre"),
@@ -214,7 +218,7 @@ def lookup(fact: DataFrame, dim: DataFrame, fact_key: Column, dim_key: str, sk:
 
 def fact_commitment(staged: DataFrame, dims: Mapping[str, DataFrame], current: DataFrame | None = None,
                     mode: str = "skip_existing") -> DataFrame:
-    """One fact per commitment id whose unit is in the unit dimension.
+    """The facts to add to ``current``: one per commitment id whose unit is in the unit dimension.
 
     ``mode="skip_existing"`` adds no fact for an id already in ``current``;
     ``mode="append"`` adds every row again (duplicating reloaded ids).
@@ -239,30 +243,56 @@ def fact_commitment(staged: DataFrame, dims: Mapping[str, DataFrame], current: D
         rows = rows.join(current.select("id_origem"), "id_origem", "left_anti")
     base = max_key(current, "sk_empenho")
     new = assign_surrogate_keys(rows, ["id_origem"], "sk_empenho", base, sk_type="bigint")
-    new = conform(new, "fato_empenho")
-    return new if current is None else conform(current, "fato_empenho").unionByName(new)
+    return conform(new, "fato_empenho")
+
+
+def payment_fact(ordens: DataFrame, facts: DataFrame, dim_ug: DataFrame, current: DataFrame | None = None) -> DataFrame:
+    """The payment orders to add to ``current``: one fact per order whose unit is in the unit dimension.
+
+    An order takes creditor and classifiers from the commitment fact of the same number and unit, of several from the one
+    with the smallest source id; without a commitment they stay NULL.  Orders already in ``current`` are not added again.
+    """
+    o = ordens.dropDuplicates(["codigo"])
+    if current is not None:
+        o = o.join(current.select(F.col("codigo_ordem").alias("codigo")), "codigo", "left_anti")
+    o = lookup(o, dim_ug, F.col("codigoug"), "codigo_ug", "sk_ug", "inner")
+    taken = ["sk_credor", "sk_natureza", "sk_fonte", "sk_programa"]
+    paid = facts.groupBy(F.col("codigo_empenho").alias("codigone"), "sk_ug").agg(
+        F.min(F.struct("id_origem", *taken)).alias("c"))
+    rows = o.join(paid, ["codigone", "sk_ug"], "left").select(
+        F.col("codigo").alias("codigo_ordem"), date_key("dataemissao").alias("sk_tempo"), "sk_ug", "c.id_origem",
+        *[f"c.{k}" for k in taken], F.col("tipo").alias("tipo_ordem"), F.col("valor").alias("valor_pago"), F.col("ano").alias("ano_exercicio"))
+    new = assign_surrogate_keys(rows, ["codigo_ordem"], "sk_pagamento", max_key(current, "sk_pagamento"), sk_type="bigint")
+    return new.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in PAYMENT_SCHEMA.fields])
 
 
 # ------------------------------------------------------------------- summary
 
-def monthly_summary(fact: DataFrame, dim_tempo: DataFrame, dim_ug: DataFrame, dim_natureza: DataFrame) -> DataFrame:
-    """Posted facts per issue month, unit and expense nature: count, sum, mean, min and max."""
-    f = fact.where(F.col("status_documento") == "CONTABILIZADO")
-    t = dim_tempo.select(F.col("sk_tempo").alias("sk_tempo_emissao"), "ano", "mes_num", "mes_nome", "trimestre")
+def monthly_sums(fact: DataFrame, current: DataFrame | None = None) -> DataFrame:
+    """Posted facts per issue month, unit and nature key, added to the sums in ``current``: no fact is read twice."""
+    keys = [F.floor(F.col("sk_tempo_emissao") / 100).cast("int").alias("mes"), "sk_ug", "sk_natureza"]
+    f = fact.where((F.col("status_documento") == "CONTABILIZADO") & F.col("sk_tempo_emissao").isNotNull()
+                   & F.col("sk_ug").isNotNull() & F.col("sk_natureza").isNotNull())
+    v = F.col("valor_empenhado")
+    new = f.groupBy(*keys).agg(F.count(F.lit(1)).alias("qtd"), F.count(v).alias("com_valor"), F.sum(v).alias("total"),
+                               F.min(v).alias("menor"), F.max(v).alias("maior"))
+    if current is not None:
+        new = current.unionByName(new).groupBy("mes", "sk_ug", "sk_natureza").agg(
+            F.sum("qtd").alias("qtd"), F.sum("com_valor").alias("com_valor"), F.sum("total").alias("total"),
+            F.min("menor").alias("menor"), F.max("maior").alias("maior"))
+    return new.withColumn("total", F.col("total").cast("decimal(28,2)"))
+
+
+def monthly_summary(sums: DataFrame, dim_tempo: DataFrame, dim_ug: DataFrame, dim_natureza: DataFrame) -> DataFrame:
+    """The sums of ``monthly_sums`` with the present names of months, units and expense natures, and means."""
+    t = dim_tempo.select((F.col("ano") * 100 + F.col("mes_num")).alias("mes"), "ano", "mes_num", "mes_nome", "trimestre").distinct()
     u = dim_ug.select("sk_ug", "codigo_ug", "nome_ug")
     n = dim_natureza.select("sk_natureza", "codigo_natureza")
-    j = f.join(t, "sk_tempo_emissao").join(u, "sk_ug").join(n, "sk_natureza")
-    out = (j.groupBy("ano", "mes_num", "mes_nome", "trimestre", "codigo_ug", "nome_ug", "codigo_natureza")
-           .agg(F.count(F.lit(1)).alias("qtd_empenhos"),
-                F.sum("valor_empenhado").alias("total_empenhado"),
-                F.avg("valor_empenhado").alias("media_valor"),
-                F.min("valor_empenhado").alias("menor_valor"),
-                F.max("valor_empenhado").alias("maior_valor")))
-    return conform(out, "mv_empenho_ug_mes")
-
-
-def mart_columns(table: str) -> list[str]:
-    return columns(table)
+    j = sums.join(t, "mes").join(u, "sk_ug").join(n, "sk_natureza")
+    return conform(j.select(
+        "ano", "mes_num", "mes_nome", "trimestre", "codigo_ug", "nome_ug", "codigo_natureza", F.col("qtd").alias("qtd_empenhos"),
+        F.col("total").alias("total_empenhado"), F.try_divide("total", F.col("com_valor").cast("decimal(12,0)")).alias("media_valor"),
+        F.col("menor").alias("menor_valor"), F.col("maior").alias("maior_valor")), "mv_empenho_ug_mes")
 
 
 # ------------------------------------------------------------------ runners

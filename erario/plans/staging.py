@@ -6,22 +6,28 @@ parsed into structs with exact decimals) that the mart load and later jobs
 read instead of re-parsing JSON.  Rows whose JSON is not an array of objects
 are written to a quarantine table with the reason and are not staged.
 
-The staged table is partitioned by fiscal year (``ano``), so merging a batch
-rewrites only the years the batch touches.
+The staged table has a folder for each fiscal year (``ano``), and a manifest says
+which folders make it up (:mod:`erario.operators.snapshots`), so merging a batch
+writes only the years that the batch touches.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from erario.functions import commitment_json as cj
 from erario.functions.expressions import date_from_text, null_sentinel, posting_date
+from erario.operators.snapshots import Part, new_run, publish, published_parts, read_parts, year_parts
 from erario.plans.commitments import distinct_commitments
 from erario.session import materialise, new_run_dir
-from erario.sources.tables import read_table
+from erario.sources.tables import RAW_SCHEMAS, read_table
 
+#: Name of the staged table in a snapshot.
+STAGED = "staged"
 JSON_COLUMNS = ("classificadores", "itens", "produto")
 
 STAGED_COLUMNS = ["id", "codigo", "ano", "codigoug", "nomeug", "codigocredor", "nomecredor", "data_emissao",
@@ -123,36 +129,60 @@ def split_valid(empenhos: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, bad
 
 
-def write_staged(valid: DataFrame, bad: DataFrame, target: str) -> None:
-    """Write staged rows (partitioned by ``ano``) and the quarantine under ``target``."""
-    valid.write.mode("overwrite").partitionBy("ano").parquet(f"{target}/staged")
-    bad.write.mode("overwrite").parquet(f"{target}/quarantine")
+def stage_to(spark: SparkSession, empenhos: DataFrame, folder: str, quarantine: str) -> list[Part]:
+    """Validate, type and write commitments under ``folder``, by year; returns the parts.
 
+    Invalid rows are counted while the valid ones are written, so the raw table is parsed once.  Only if there are any is it
+    read again, to write them to ``quarantine``.
+    """
+    seen = Observation()
+    checked = with_json_problems(distinct_commitments(empenhos))
+    counted = checked.observe(seen, F.count_if(F.size("_problems") > 0).alias("invalid"))
+    typed_checked(counted.where(F.size("_problems") == 0)).write.partitionBy("ano").parquet(folder)
+    _, bad = split_valid(empenhos)
+    if not seen.get["invalid"]:
+        bad = spark.createDataFrame([], bad.schema)
+    bad.write.mode("overwrite").parquet(quarantine)
+    return year_parts(spark, STAGED, folder, "ano")
 
-def stage_to(spark: SparkSession, empenhos: DataFrame, target: str) -> None:
-    """Validate, type and write commitments under ``target`` in one pass over the raw rows.
 
-    The checked rows are persisted between the staged and quarantine writes,
-    so the raw table is deduplicated and parsed once.
-    """
-    checked = with_json_problems(distinct_commitments(empenhos)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        typed_checked(checked.where(F.size("_problems") == 0)) \
-            .write.mode("overwrite").partitionBy("ano").parquet(f"{target}/staged")
-        (checked.where(F.size("_problems") > 0).withColumnRenamed("_problems", "problemas")
-         .drop(*[_raw(c) for c in JSON_COLUMNS])
-         .write.mode("overwrite").parquet(f"{target}/quarantine"))
-    finally:
-        checked.unpersist()
+def year_marks(empenhos: DataFrame) -> dict[int, str]:
+    """For every fiscal year a mark that changes with its rows, whatever their order."""
+    marks = empenhos.groupBy("ano").agg(F.concat_ws(":", F.count("*"), F.sum(
+        F.xxhash64(*empenhos.columns).cast("decimal(20,0)"))).alias("mark"))
+    return {r.ano: r.mark for r in marks.collect()}
+
+
+def stage_changed_years(spark: SparkSession, empenhos: DataFrame, folder: str, quarantine: str, staged: Sequence[Part]) -> list[Part]:
+    """Stage the years whose rows are not those that the parts in ``staged`` were made from; the others are taken over."""
+    marks = year_marks(empenhos)
+    kept = [p for p in staged if p.mark is not None and marks.get(p.year) == p.mark]
+    changed = [y for y in marks if y not in {p.year for p in kept}]
+    if not changed:
+        rows = empenhos.limit(0)
+    else:
+        rows = empenhos.where(F.col("ano").isin([y for y in changed if y is not None]) | (F.col("ano").isNull() if None in changed else F.lit(False)))
+    return kept + [p._replace(mark=marks[p.year]) for p in stage_to(spark, rows, folder, quarantine)]
+
+
+def invalid_ids(spark: SparkSession, quarantine: str, n: int = 5) -> list[int]:
+    """Up to ``n`` ids of a quarantine."""
+    return [r.id for r in spark.read.schema("id long").parquet(quarantine).limit(n).collect()]
 
 
 def read_staged(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(f"{target}/staged").select(*STAGED_COLUMNS)
+    """The staged table that was last published under ``target``."""
+    return read_parts(spark, published_parts(spark, target), staged_schema(spark))
+
+
+def staged_schema(spark: SparkSession) -> StructType:
+    return typed_commitments(spark.createDataFrame([], RAW_SCHEMAS["empenhos"])).schema
 
 
 def stage_parsed_commitments(spark: SparkSession, empenhos: DataFrame, target: str) -> DataFrame:
     """Validate, type and write commitments under ``target``; return the staged table read back."""
-    stage_to(spark, empenhos, target)
+    run = new_run(target)
+    publish(spark, target, run, stage_to(spark, empenhos, f"{run}/{STAGED}", f"{target}/quarantine"))
     return read_staged(spark, target)
 
 
@@ -161,37 +191,29 @@ def stage_parsed_commitments(spark: SparkSession, empenhos: DataFrame, target: s
 def merge_commitment_batch(spark: SparkSession, target: str, batch: DataFrame) -> int:
     """Upsert raw commitment rows into the staged table under ``target`` by id.
 
-    Batch ids replace their staged rows, new ids are added, other staged ids
-    stay.  Only the year partitions holding a batch id (before or after) are
-    rewritten: they are rebuilt into a scratch folder and then swapped in
-    with a dynamic partition overwrite.  That leaves a year that has lost all
-    its rows as it was, so such a year is emptied first.  Invalid rows are
-    quarantined once.  A batch whose rows are all staged already changes
-    nothing and writes nothing, so an interrupted merge can be run again.
+    Batch ids replace their staged rows, new ids are added, other staged ids stay.  Only the years that hold a batch id,
+    before or after, are written anew, into folders of their own; the table then changes to them in one step, so a merge
+    that is stopped at any point loses nothing and can be run again.  Invalid rows are quarantined once.  A batch whose
+    rows are all staged already changes nothing and writes nothing.
     Returns the number of batch rows that changed the table.
     """
+    parts, schema = published_parts(spark, target), staged_schema(spark)
     valid, bad = split_valid(batch)
-    staged = read_staged(spark, target)
-    valid = valid.select(*STAGED_COLUMNS)
+    valid = materialise(valid.select(*STAGED_COLUMNS), "batch")
+    staged = read_parts(spark, parts, schema)
     # One row per id on both sides, so a distinct EXCEPT finds exactly the new or changed rows.
-    changed = valid.subtract(staged.join(valid.select("id"), "id", "left_semi"))
+    changed = materialise(valid.subtract(staged.join(valid.select("id"), "id", "left_semi")), "changed")
     n_changed = changed.count()
     _quarantine(spark, bad, target)
     if n_changed == 0:
         return 0
-    years = (staged.select("id", "ano").join(changed.select("id"), "id", "left_semi").select("ano")
-             .unionByName(changed.select("ano")).distinct())
-    # At most one row per fiscal-year folder of the staged table: a small, bounded broadcast.
-    affected = staged.join(F.broadcast(years), "ano", "left_semi")
-    rebuilt = affected.join(changed.select("id"), "id", "left_anti").unionByName(changed)
-    scratch = f"{target}/_merge-{new_run_dir(spark, 'batch').rsplit('/', 1)[-1]}"
-    rebuilt.write.mode("overwrite").partitionBy("ano").parquet(scratch)
-    rebuilt = spark.read.parquet(scratch).select(*STAGED_COLUMNS)
-    for year in years.join(rebuilt.select("ano").distinct(), "ano", "left_anti").collect():
-        spark.createDataFrame([], rebuilt.drop("ano").schema).write.mode("overwrite").parquet(f"{target}/staged/ano={year.ano}")
-    (rebuilt.write
-     .option("partitionOverwriteMode", "dynamic").mode("overwrite").partitionBy("ano")
-     .parquet(f"{target}/staged"))
+    before = staged.select("id", "ano").join(changed.select("id"), "id", "left_semi").select("ano")
+    years = {r.ano for r in before.union(changed.select("ano")).distinct().collect()}
+    touched = read_parts(spark, [p for p in parts if p.year in years], schema)
+    run = new_run(target)
+    (touched.join(changed.select("id"), "id", "left_anti").select(*STAGED_COLUMNS).unionByName(changed)
+     .write.partitionBy("ano").parquet(f"{run}/{STAGED}"))
+    publish(spark, target, run, [p for p in parts if p.year not in years] + year_parts(spark, STAGED, f"{run}/{STAGED}", "ano"))
     return n_changed
 
 

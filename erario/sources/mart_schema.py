@@ -121,6 +121,34 @@ MART_SCHEMAS: dict[str, StructType] = {
     ]),
 }
 
+# The payment fact, which only loads with payment orders write.
+PAYMENT_SCHEMA = StructType([
+    _f("sk_pagamento", LongType(), False, "Surrogate key"),
+    _f("codigo_ordem", StringType(), False, "Payment-order number (natural key); a reload skips orders already loaded", 20),
+    _f("sk_tempo", IntegerType(), False, "Issue date key (dim_tempo)"),
+    _f("sk_ug", IntegerType(), False, "Managing unit (dim_unidade_gestora)"),
+    _f("id_origem", LongType(), True, "Source row id of the commitment paid (fato_empenho)"),
+    _f("sk_credor", IntegerType(), True, "Creditor of that commitment (dim_credor)"),
+    _f("sk_natureza", IntegerType(), True, "Its expense nature (dim_natureza_despesa)"),
+    _f("sk_fonte", IntegerType(), True, "Its funding source (dim_fonte_recurso)"),
+    _f("sk_programa", IntegerType(), True, "Its work programme (dim_programa_trabalho)"),
+    _f("tipo_ordem", StringType(), False, "PAGAMENTO, ESTORNO or RETENCAO", 20),
+    _f("valor_pago", MONEY, True, "Value of the order, with its stored sign"),
+    _f("ano_exercicio", ShortType(), False, "Fiscal year (partition column)"),
+])
+
+# Sums from which the monthly summary is made, by month (year * 100 + month), unit and expense nature.
+SUMS_SCHEMA = StructType([
+    _f("mes", IntegerType(), True, "Issue month"),
+    _f("sk_ug", IntegerType(), True, "Managing unit"),
+    _f("sk_natureza", IntegerType(), True, "Expense nature"),
+    _f("qtd", LongType(), True, "Posted commitments"),
+    _f("com_valor", LongType(), True, "Those with a value"),
+    _f("total", DecimalType(28, 2), True, "Sum of committed value"),
+    _f("menor", MONEY, True, "Smallest committed value"),
+    _f("maior", MONEY, True, "Largest committed value"),
+])
+
 # Mart table -> name used in the row-count report (the same names).
 MART_TABLES = sorted(MART_SCHEMAS)
 
@@ -166,6 +194,12 @@ FACT_FOREIGN_KEYS = {
     "sk_produto": ("dim_produto", "sk_produto"),
 }
 
-
-def columns(table: str) -> list[str]:
-    return [f.name for f in MART_SCHEMAS[table].fields]
+PAYMENT_FOREIGN_KEYS = {
+    "sk_tempo": ("dim_tempo", "sk_tempo"),
+    "sk_ug": ("dim_unidade_gestora", "sk_ug"),
+    "sk_credor": ("dim_credor", "sk_credor"),
+    "sk_natureza": ("dim_natureza_despesa", "sk_natureza"),
+    "sk_fonte": ("dim_fonte_recurso", "sk_fonte"),
+    "sk_programa": ("dim_programa_trabalho", "sk_programa"),
+    "id_origem": ("fato_empenho", "id_origem"),
+}
