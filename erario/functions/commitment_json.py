@@ -98,22 +98,24 @@ def _item_spec(classifier_fields: Sequence[str]) -> dict[str, tuple[str, DataTyp
     }
 
 
-def strict_array(text: Column, parsed: Column) -> Column:
-    """``parsed``, or a query error when non-NULL text is not a JSON array.
+def _parse(c: Column | str, spec: dict, fields: Sequence[str], strict: bool = True) -> Column:
+    """The typed array in a text.  One that is not a JSON array ends the query, or reads as NULL if not ``strict``.
 
-    ``from_json`` returns NULL for malformed text and silently wraps a lone
-    object into an array; strict reading fails on both instead.
+    The parser stops after the first complete value.  Wrapped in an array of
+    its own, a text with anything behind that value is malformed or has two elements.
     """
-    bad = text.isNotNull() & (parsed.isNull() | ~F.regexp_like(text, F.lit(r"^\s*\[")))
-    return F.when(bad, F.raise_error(F.concat(F.lit("not a JSON array: "), F.substring(text, 1, 80)))) \
-        .otherwise(parsed)
+    text = col_of(c)
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(ArrayType(_raw_struct(spec, fields))), STRICT_JSON)
 
+    def only_value(parsed: Column) -> Column:
+        value = F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
+        if not strict:
+            return value
+        message = F.concat(F.lit("not a JSON array: "), F.substring(text, 1, 80))
+        return F.when(text.isNull() | value.isNotNull(), value).otherwise(F.raise_error(message))
 
-def _parse(c: Column | str, spec: dict, fields: Sequence[str], strict: bool = False) -> Column:
-    text = col_of(c)
-    raw = F.from_json(text, ArrayType(_raw_struct(spec, fields)), STRICT_JSON)
-    if strict:
-        raw = strict_array(text, raw)
+    # As the element of an array the parse has a name, and is not repeated for every use.
+    raw = F.get(F.transform(F.array(wrapped), only_value), F.lit(0))
     return F.transform(raw, lambda e: _typed_struct(spec, fields, e))
 
 
@@ -141,22 +143,22 @@ def type_raw(raw: Column, column: str) -> Column:
 
 
 def classifiers(c: Column | str = "classificadores", fields: Sequence[str] | None = None,
-                strict: bool = False) -> Column:
+                strict: bool = True) -> Column:
     """``array<struct<cod_tipo int, nome_tipo, nome, valores array<string>>>`` (or a subset).
 
-    With ``strict`` a text that is not a JSON array fails the query instead of reading as NULL.
+    A text that is not a JSON array ends the query with an error; without ``strict`` it reads as NULL.
     """
     return _parse(c, CLASSIFIER_FIELDS, _classifier_fields(fields), strict)
 
 
 def items(c: Column | str = "itens", fields: Sequence[str] | None = None,
-          classifier_fields: Sequence[str] | None = None, strict: bool = False) -> Column:
+          classifier_fields: Sequence[str] | None = None, strict: bool = True) -> Column:
     """``array<struct<valor decimal(38,10), resumo, classificadores array<classifier>>>``."""
     spec = _item_spec(_classifier_fields(classifier_fields))
     return _parse(c, spec, list(spec) if fields is None else list(fields), strict)
 
 
-def products(c: Column | str = "produto", fields: Sequence[str] | None = None, strict: bool = False) -> Column:
+def products(c: Column | str = "produto", fields: Sequence[str] | None = None, strict: bool = True) -> Column:
     """``array<struct<id bigint, nome, descricao, unidade, quantidade, preco_unitario, preco_total>>``."""
     return _parse(c, PRODUCT_FIELDS, list(PRODUCT_FIELDS) if fields is None else list(fields), strict)
 

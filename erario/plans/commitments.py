@@ -8,7 +8,7 @@ generator, once per row (see :mod:`erario.operators.unnest`).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +23,23 @@ def distinct_commitments(empenhos: DataFrame) -> DataFrame:
     return empenhos.dropDuplicates(["id"])
 
 
+def first_rows(empenhos: DataFrame, column: str, query: Callable[[DataFrame], DataFrame], order: Sequence[str], n: int) -> DataFrame:
+    """The first ``n`` rows of ``query`` in the order given, which starts with ``id``.
+
+    The smallest ids whose ``column`` is not empty are looked up first, which shuffles and parses nothing; only their rows
+    go through the query.  More ids are taken if these give too few rows.
+    """
+    filled = empenhos.where(F.col("id").isNotNull() & ~F.regexp_like(column, F.lit(r"^\s*\[\s*\]\s*$")))
+    taken = n
+    while True:
+        ids = filled.select("id").orderBy("id").limit(taken).collect()
+        last = ids[-1].id if ids else None
+        rows = query(empenhos.where(F.col("id") <= F.lit(last).cast("long")))
+        if len(ids) < taken or rows.limit(n).count() == n:
+            return rows.orderBy(*order).limit(n)
+        taken *= 4
+
+
 # --------------------------------------------------------------------------- items
 
 def commitment_items(empenhos: DataFrame) -> DataFrame:
@@ -39,7 +56,7 @@ def commitment_items(empenhos: DataFrame) -> DataFrame:
 
 def commitment_items_preview(empenhos: DataFrame, n: int = 100) -> DataFrame:
     """The first ``n`` item rows by id and position: a repeatable quick look."""
-    return commitment_items(empenhos).orderBy("id", "posicao").limit(n)
+    return first_rows(empenhos, "itens", commitment_items, ["id", "posicao"], n)
 
 
 COMMITMENT_ITEMS_SQL = """
@@ -74,7 +91,7 @@ def commitment_products(empenhos: DataFrame) -> DataFrame:
 
 def commitment_products_preview(empenhos: DataFrame, n: int = 100) -> DataFrame:
     """The first ``n`` product rows by id and position."""
-    return commitment_products(empenhos).orderBy("id", "posicao").limit(n)
+    return first_rows(empenhos, "produto", commitment_products, ["id", "posicao"], n)
 
 
 COMMITMENT_PRODUCTS_SQL = """
@@ -117,7 +134,7 @@ def item_classifiers(empenhos: DataFrame) -> DataFrame:
 
 def item_classifiers_preview(empenhos: DataFrame, n: int = 100) -> DataFrame:
     """The first ``n`` item classifiers by id and both positions."""
-    return item_classifiers(empenhos).orderBy("id", "posicao_item", "posicao_classificador").limit(n)
+    return first_rows(empenhos, "itens", item_classifiers, ["id", "posicao_item", "posicao_classificador"], n)
 
 
 ITEM_CLASSIFIERS_SQL = """
@@ -223,15 +240,19 @@ def prefixed(df: DataFrame, prefix: str) -> DataFrame:
 def commitment_payments(empenhos: DataFrame, ordens: DataFrame, unidades: DataFrame) -> DataFrame:
     """Commitments with their payment orders and the same year's unit registry row.
 
+    The joins run on the commitments' keys alone; the rows with their JSON
+    text are shuffled once, by id, to drop copies, and meet the result there.
     Both joins are composite equi-joins, so NULL keys never match; every
     column is kept under an ``e_``, ``obo_`` or ``ug_`` prefix so the result
     has unique names and can be written as Parquet.
     """
-    e = prefixed(distinct_commitments(empenhos), "e_")
     o = prefixed(ordens, "obo_")
     u = prefixed(unidades, "ug_")
-    return (e.join(o, (e.e_codigo == o.obo_codigone) & (e.e_codigoug == o.obo_codigoug), "inner")
-             .join(u, (e.e_codigoug == u.ug_codigo) & (e.e_ano == u.ug_ano), "inner"))
+    keys = distinct_commitments(empenhos.select("id", "codigo", "codigoug", "ano"))
+    found = (keys.join(o, (keys.codigo == o.obo_codigone) & (keys.codigoug == o.obo_codigoug))
+             .join(u, (keys.codigoug == u.ug_codigo) & (keys.ano == u.ug_ano)).select("id", *o.columns, *u.columns))
+    e = prefixed(distinct_commitments(empenhos), "e_")
+    return e.join(found, e.e_id == found.id).drop("id")
 
 
 COMMITMENT_PAYMENTS_SQL = """

@@ -21,7 +21,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.operators.audits import audit_domain, audit_foreign_keys, table_audit
+from erario.operators.audits import audit_domain, audit_foreign_keys, fact_audit, table_audit
 from erario.operators.snapshots import Part, new_run, publish, published_parts, published_run, read_parts, year_parts
 from erario.plans import mart
 from erario.plans.spending import commitment_id_audit
@@ -92,14 +92,15 @@ def audit_mart(tables: Mapping[str, DataFrame], added: DataFrame | None = None)
     ``added`` are the facts that no earlier audit has seen; all of them by default.
     """
     added = tables[FACT] if added is None else added
-    parts = [table_audit(tables[t], t, MART_SCHEMAS[t], CHECKS.get(t), NATURAL_KEYS[t], SURROGATE_KEYS.get(t),
-                         added if t == FACT else None) for t in MART_TABLES]
+    parts = [table_audit(tables[t], t, MART_SCHEMAS[t], CHECKS.get(t), NATURAL_KEYS[t], SURROGATE_KEYS.get(t))
+             for t in MART_TABLES if t != FACT]
+    parts.append(fact_audit(tables[FACT], added, FACT, MART_SCHEMAS[FACT], NATURAL_KEYS[FACT], SURROGATE_KEYS[FACT]))
     return _with_foreign_keys(parts, added, tables, FACT_FOREIGN_KEYS)
 
 
 def audit_payments(payments: DataFrame, tables: Mapping[str, DataFrame], added: DataFrame) -> DataFrame:
     """The same for the payment fact."""
-    part = table_audit(payments, PAYMENTS, PAYMENT_SCHEMA, None, ["codigo_ordem"], "sk_pagamento", added)
+    part = fact_audit(payments, added, PAYMENTS, PAYMENT_SCHEMA, ["codigo_ordem"], "sk_pagamento")
     return _with_foreign_keys([part], added, tables, PAYMENT_FOREIGN_KEYS)
 
 
@@ -166,7 +167,7 @@ def build_mart(spark: SparkSession, empenhos: DataFrame, unidade_gestora: DataFr
     step("stage")
     stage = stage_changed_years(spark, empenhos, table_dir(run, STAGED), f"{run}/quarantine", _of(current, STAGED))
     staged = read_parts(spark, stage, staged_schema(spark))
-    if require_valid_json:
+    if require_valid_json and any(p.path.startswith(run) for p in stage):
         bad = invalid_ids(spark, f"{run}/quarantine")
         if bad:
             raise MartLoadError(f"commitments with invalid JSON, e.g. {bad}")

@@ -442,3 +442,15 @@ SELECT CAST(year(d) AS SMALLINT) AS ano, CAST(month(d) AS SMALLINT) AS mes_num,
 FROM p JOIN u USING (codigo_ug)
 GROUP BY 1, 2, 3, 4, 5, 6, 7
 """
+
+# The payment fact with its keys as natural values.
+PAYMENT_FACT_SQL = _CLS_SQL + """,
+o AS (SELECT DISTINCT * FROM ordem_bancaria_orcamentaria WHERE codigoug IS NOT NULL),
+units AS (SELECT codigo FROM unidade_gestora UNION SELECT codigoug FROM empenhos),
+c AS (SELECT codigo, codigoug, min(id) AS id FROM empenhos GROUP BY ALL)
+SELECT o.codigo AS codigo_ordem, CAST(strftime(o.dataemissao, '%Y%m%d') AS INTEGER) AS sk_tempo, o.codigoug AS codigo_ug,
+       c.id AS id_origem, nullif(d.codigocredor, 'NULL') AS documento, piv.natureza, piv.fonte, piv.programa,
+       o.tipo AS tipo_ordem, o.valor AS valor_pago, CAST(o.ano AS SMALLINT) AS ano_exercicio
+FROM o JOIN units u ON o.codigoug = u.codigo LEFT JOIN c ON o.codigone = c.codigo AND o.codigoug = c.codigoug
+       LEFT JOIN (SELECT DISTINCT ON (id) id, codigocredor FROM empenhos) d ON d.id = c.id LEFT JOIN piv ON piv.id = c.id
+"""

@@ -14,6 +14,7 @@ writes only the years that the batch touches.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -139,9 +140,10 @@ def stage_to(spark: SparkSession, empenhos: DataFrame, folder: str, quarantine:
     checked = with_json_problems(distinct_commitments(empenhos))
     counted = checked.observe(seen, F.count_if(F.size("_problems") > 0).alias("invalid"))
     typed_checked(counted.where(F.size("_problems") == 0)).write.partitionBy("ano").parquet(folder)
-    _, bad = split_valid(empenhos)
-    if not seen.get["invalid"]:
-        bad = spark.createDataFrame([], bad.schema)
+    if seen.get["invalid"]:
+        bad = split_valid(empenhos)[1]
+    else:
+        bad = spark.createDataFrame([], empenhos.schema).withColumn("problemas", F.lit(None).cast(PROBLEMS))
     bad.write.mode("overwrite").parquet(quarantine)
     return year_parts(spark, STAGED, folder, "ano")
 
@@ -158,13 +160,16 @@ def stage_changed_years(spark: SparkSession, empenhos: DataFrame, folder: str, q
     marks = year_marks(empenhos)
     kept = [p for p in staged if p.mark is not None and marks.get(p.year) == p.mark]
     changed = [y for y in marks if y not in {p.year for p in kept}]
-    if not changed:
-        rows = empenhos.limit(0)
-    else:
-        rows = empenhos.where(F.col("ano").isin([y for y in changed if y is not None]) | (F.col("ano").isNull() if None in changed else F.lit(False)))
+    if not changed and staged:
+        return kept
+    rows = empenhos.where(F.col("ano").isin([y for y in changed if y is not None]) | (F.col("ano").isNull() if None in changed else F.lit(False)))
     return kept + [p._replace(mark=marks[p.year]) for p in stage_to(spark, rows, folder, quarantine)]
 
 
+#: Why a row is in the quarantine.
+PROBLEMS = "array<struct<coluna:string,problema:string>>"
+
+
 def invalid_ids(spark: SparkSession, quarantine: str, n: int = 5) -> list[int]:
     """Up to ``n`` ids of a quarantine."""
     return [r.id for r in spark.read.schema("id long").parquet(quarantine).limit(n).collect()]
@@ -175,6 +180,7 @@ def read_staged(spark: SparkSession, target: str) -> DataFrame:
     return read_parts(spark, published_parts(spark, target), staged_schema(spark))
 
 
+@cache
 def staged_schema(spark: SparkSession) -> StructType:
     return typed_commitments(spark.createDataFrame([], RAW_SCHEMAS["empenhos"])).schema
 

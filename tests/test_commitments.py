@@ -1,3 +1,4 @@
+import re
 from decimal import Decimal
 
 import fixtures
@@ -138,3 +139,39 @@ def test_distinct_commitments_keeps_one_row_per_id(spark):
     clean = spark.createDataFrame([(1, "a"), (2, "b")], "id long, v string")
     assert sorted(tuple(r) for r in commitments.distinct_commitments(clean).collect()) \
         == [(1, "a"), (2, "b")]
+
+
+@pytest.mark.parametrize("query,column", [
+    (commitments.commitment_items, "itens"), (commitments.item_classifiers, "itens"), (commitments.commitment_products, "produto"),
+    (commitments.commitment_classifiers, "classificadores"), (commitments.classifier_usage, "classificadores"),
+    (commitments.classifier_segments, "classificadores")])
+def test_text_that_is_no_json_array_ends_the_query(emp, query, column):
+    # Deliberately broken JSON texts.
+    for text in ("[{", "", "null", '{"valor": 1}', "[] x", "[],[]"):
+        damaged = emp.where("id = 1").limit(1).withColumns({"id": F.lit(99).cast("long"), column: F.lit(text)})
+        with pytest.raises(Exception, match="not a JSON array"):
+            query(emp.unionByName(damaged)).collect()
+    empty = emp.where("id = 1").limit(1).withColumns({"id": F.lit(99).cast("long"), column: F.lit(" [ ] ")})
+    assert query(emp.unionByName(empty)).count() == query(emp).count()
+
+
+@pytest.mark.parametrize("n", [1, 2, 3, 100])
+def test_previews_are_the_first_rows(emp, n):
+    for preview, query, order in (
+            (commitments.commitment_items_preview, commitments.commitment_items, ["id", "posicao"]),
+            (commitments.commitment_products_preview, commitments.commitment_products, ["id", "posicao"]),
+            (commitments.item_classifiers_preview, commitments.item_classifiers, ["id", "posicao_item", "posicao_classificador"])):
+        assert preview(emp, n).collect() == query(emp).orderBy(*order).limit(n).collect()
+    assert commitments.commitment_items_preview(emp.limit(0), n).count() == 0
+
+
+def test_preview_reads_only_the_first_ids(spark, sf001):
+    plan = commitments.run_commitment_items_preview(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "LessThanOrEqual(id," in plan
+
+
+def test_payments_shuffle_the_json_text_once(spark, sf001):
+    df = commitments.run_commitment_payments(spark, sf001)
+    plan = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    # Orders, units and keys have 15 columns together; only whole commitments have more.
+    assert sum(int(n) > 15 for n in re.findall(r"\) Exchange\nInput \[(\d+)\]", plan)) == 1

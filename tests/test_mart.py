@@ -224,3 +224,54 @@ def test_facts_sums_and_counts_stop_on_invalid_json(spark, sf0001, scratch):
         with pytest.raises(load.MartLoadError, match="invalid JSON"):
             run(spark, scratch)
     assert load.run_fact_source_reconciliation(spark, scratch).where("linhas_fonte > linhas_fato").count() == 1
+
+
+def test_reload_writes_only_the_new_year(spark, sf0001, scratch):
+    e, ug = read_table(spark, sf0001, "empenhos"), read_table(spark, sf0001, "unidade_gestora")
+    load.load_mart(spark, e.where("ano <= 2023"), ug, scratch, calendar_includes_posting=True)
+    before = load.published_parts(spark, scratch)
+    load.load_mart(spark, e, ug, scratch, calendar_includes_posting=True)
+    after = load.published_parts(spark, scratch)
+    for table in ("fato_empenho", "staged"):
+        old, new = ({p for p in parts if p.table == table} for parts in (before, after))
+        assert old < new and {p.year for p in new - old} == {2024}
+    t = load.read_published(spark, scratch)
+    assert_same(t["mv_empenho_ug_mes"], duck(sf0001), mart.MONTHLY_SUMMARY_SQL)
+    assert_same(_natural_fact(t), duck(sf0001), mart.FACT_COMMITMENT_NATURAL_SQL)
+
+
+def test_years_in_many_folders_are_joined(spark, scratch, monkeypatch):
+    monkeypatch.setattr(load, "MAX_FOLDERS", 2)
+    e, ug = fixtures.commitments_df(spark), fixtures.registry_df(spark)
+    for _ in range(4):
+        rows = load.load_mart(spark, e, ug, scratch, mode="append").collect()[7].linhas
+    assert rows == 20 and max(sum(p.year == y for p in load.published_parts(spark, scratch) if p.table == "fato_empenho")
+                              for y in (2023, 2024)) <= 2
+
+
+def test_audit_reports_repeated_and_unknown_keys(spark, loaded):
+    target, _ = loaded
+    t = load.read_published(spark, target)
+    t["dim_unidade_gestora"] = t["dim_unidade_gestora"].unionByName(t["dim_unidade_gestora"].limit(1))
+    few = t["fato_empenho"].limit(3)
+    t["fato_empenho"] = t["fato_empenho"].unionByName(few.withColumn("sk_credor", F.lit(-5)))
+    found = {(r.auditoria, r.alvo): r.violacoes for r in load.audit_mart(t).collect() if r.violacoes}
+    assert found == {("natural_key", "dim_unidade_gestora"): 1, ("surrogate_key", "dim_unidade_gestora"): 1,
+                     ("natural_key", "fato_empenho"): 3, ("surrogate_key", "fato_empenho"): 3, ("foreign_key", "sk_credor"): 3}
+
+
+def test_payment_fact_matches_sql_and_reruns_add_nothing(spark, sf0001, scratch):
+    o, e, ug = (read_table(spark, sf0001, t) for t in ("ordem_bancaria_orcamentaria", "empenhos", "unidade_gestora"))
+    first = load.load_payment_mart(spark, o.where("ano <= 2022"), e, ug, scratch).count()
+    assert_same(load.load_payment_mart(spark, o, e, ug, scratch), duck(sf0001), mart.PAYMENT_FACT_SQL)
+    rows = load.read_payments(spark, scratch).count()
+    assert 0 < first < rows == load.load_payment_mart(spark, o, e, ug, scratch).count()
+    load.load_mart(spark, e, ug, scratch, calendar_includes_posting=True)
+    assert load.read_payments(spark, scratch).count() == rows
+
+
+def test_failed_payment_load_publishes_nothing(spark, sf0001, scratch):
+    o, e, ug = (read_table(spark, sf0001, t) for t in ("ordem_bancaria_orcamentaria", "empenhos", "unidade_gestora"))
+    with pytest.raises(load.MartLoadError, match="domain fato_pagamento"):
+        load.load_payment_mart(spark, o.withColumn("tipo", F.lit(None).cast("string")), e, ug, scratch)
+    assert load.read_published(spark, scratch) is None
