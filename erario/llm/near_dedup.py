@@ -1,29 +1,31 @@
 """Near-duplicate documents: banded MinHash, sequential Bayesian pruning, exact verification.
 
 1. Every document's set of word shingles is hashed; documents with equal sets form one class, whatever its size.
-2. Classes whose signatures agree in a band are candidates.  Each band bucket adds a star of edges, never all pairs,
-   and the connected groups of that graph are the only places where similar classes can meet.
-3. A group's texts are compared in tasks that hold a bounded number of shingles: a larger group is cut into blocks, and
-   every pair of blocks is a task.  Signatures are compared batch by batch; a pair is dropped once the posterior
-   probability that it reaches the threshold falls below ``miss``.  Survivors are verified on their full sets.  Pairs that
-   are already connected are skipped, and only links that connect something new are returned.
-4. Documents get the smallest id of what the verified links connect.
+2. Classes whose signatures agree in a band are candidates.  A band's bucket links them in stars, never in all pairs, and
+   the connected groups are the only places where similar classes can meet.
+3. Short signatures, a byte for each hash value, are compared batch by batch; a pair is dropped once the posterior
+   probability that it reaches the threshold falls below ``miss``.  What survives falls into much smaller groups.
+4. Only then do texts move.  Survivors are verified on their full sets.  Pairs that are already connected are skipped, and
+   only links that connect something new are returned.
+5. Documents get the smallest id of what the verified links connect.
+
+Tasks hold a bounded number of signatures or shingles: a larger group is cut into blocks, and every pair of blocks is a task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 from math import lgamma
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from erario.llm.shared import corpus_table
-from erario.operators.graph import connected_components
+from erario.llm.shingle_sets import bucket_groups, by_block, in_blocks, linked_groups, name_components, set_digest, shingles, stars
 from erario.session import materialise
 
 SHINGLE_WORDS = 5
@@ -33,38 +35,13 @@ BANDS, BAND_ROWS = 32, 7
 BATCH = 32
 #: Shingles hashed by all functions in one step; their values fit a processor's cache.
 SIGNED_AT_ONCE = 1024
-#: Shingles that one task of the verification holds of either block.
-BLOCK_SHINGLES = 400_000
+#: Signatures, and shingles, that one task holds of either block.
+BLOCK_ROWS, BLOCK_SHINGLES = 20_000, 400_000
 
 _numbers = np.random.default_rng(20240229)
-_word_factors = _numbers.integers(0, 2**63, SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _row_factors = _numbers.integers(0, 2**63, BANDS * BAND_ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def _mix(h: np.ndarray) -> np.ndarray:
-    """Spread the bits of 64-bit sums, so that every bit depends on all words."""
-    h ^= h >> np.uint64(32)
-    h *= np.uint64(0xD6E8FEB86659FD93)
-    h ^= h >> np.uint64(32)
-    return h
-
-
-def shingles(text: str | None) -> np.ndarray:
-    """Sorted 64-bit hashes of a text's distinct shingles: A-Z lower-cased, words split at ASCII white space.
-
-    A text with fewer words than a shingle is one shingle; a NULL text or one without words has none.
-    """
-    words = (text or "").encode().lower().split()
-    if not words:
-        return np.empty(0, np.uint64)
-    h = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    n = max(len(h) - SHINGLE_WORDS + 1, 1)
-    total = np.full(n, min(len(h), SHINGLE_WORDS), np.uint64)
-    for k in range(min(len(h), SHINGLE_WORDS)):
-        total += h[k:k + n] * _word_factors[k]
-    return np.unique(_mix(total))
-
-
 def signature(hashes: np.ndarray) -> np.ndarray:
     """The smallest value of a non-empty set under each of the hash functions."""
     out = np.full(len(_row_factors), np.iinfo(np.uint64).max)
@@ -92,24 +69,19 @@ def least_matches(threshold: float, miss: float, prior: tuple[float, float] = (1
     return tuple(bounds)
 
 
-def link_components(sets: list[np.ndarray], blocks: np.ndarray, percent: int, miss: float) -> np.ndarray:
-    """A number for each of ``sets``, the same for sets that links of 100 * intersection >= percent * union connect.
+def link_survivors(signatures: np.ndarray, sizes: np.ndarray, blocks: np.ndarray, percent: int, miss: float,
+                   similar: Callable[[int, np.ndarray], Iterator[int]]) -> np.ndarray:
+    """A number for each row of ``signatures``, the same for rows that links connect.
 
-    ``blocks`` tells two blocks apart: sets of one block are compared with those of the other, or, if there is only one
-    block, with each other.
+    ``similar`` gets a row and those that survive the comparison with it, and gives back the ones to link.  ``blocks`` tells
+    two blocks apart: rows of one block are compared with those of the other, or, if there is only one, with each other.
     """
-    count, sizes = len(sets), np.array([len(s) for s in sets])
-    signatures = np.array([signature(s) for s in sets])
-    bounds = least_matches(percent / 100, miss)
-    component = np.arange(count)
-    _, codes = np.unique(np.concatenate(sets), return_inverse=True)
-    ends = np.cumsum(sizes)
-    codes_of = [codes[e - n:e] for e, n in zip(ends, sizes, strict=True)]
-    marked = np.zeros(codes.max() + 1, bool)
+    # Bytes of different hash values are equal once in 256 times.
+    bounds = least_matches(percent / 100 + (1 - percent / 100) / 256, miss)
+    component, todo = np.arange(len(signatures)), np.ones(len(signatures), bool)
     two_blocks = len(np.unique(blocks)) == 2
     # The set most like all others first: it usually links a group of copies at once.
     centre = (signatures == _most_frequent(signatures)).sum(1)
-    todo = np.ones(count, bool)
     for i in np.argsort(-centre, kind="stable"):
         todo[i] = False
         others = np.flatnonzero(todo & (component != component[i]) & (not two_blocks or blocks != blocks[i]))
@@ -122,16 +94,36 @@ def link_components(sets: list[np.ndarray], blocks: np.ndarray, percent: int, mi
             part = slice(k * BATCH, (k + 1) * BATCH)
             equal += (signatures[others, part] == signatures[i, part]).sum(1)
             others, equal = others[equal >= least], equal[equal >= least]
-        marked[codes_of[i]] = True
-        for j in others[np.argsort(-equal, kind="stable")]:
-            if component[i] != component[j]:
-                both = int(marked[codes_of[j]].sum())
-                if 100 * both >= percent * (sizes[i] + sizes[j] - both):
+        if len(others):
+            for j in similar(i, others[np.argsort(-equal, kind="stable")]):
+                if component[i] != component[j]:
                     component[component == component[j]] = component[i]
-        marked[codes_of[i]] = False
     return component
 
 
+def link_components(sets: list[np.ndarray], blocks: np.ndarray, percent: int, miss: float) -> np.ndarray:
+    """A number for each of ``sets``, the same for sets that links of 100 * intersection >= percent * union connect."""
+    sizes = np.array([len(s) for s in sets])
+    _, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    codes_of = np.split(codes, np.cumsum(sizes)[:-1])
+    marked = np.zeros(codes.max() + 1, bool)
+
+    def similar(i: int, others: np.ndarray) -> Iterator[int]:
+        marked[codes_of[i]] = True
+        for j in others:
+            both = int(marked[codes_of[j]].sum())
+            if 100 * both >= percent * (sizes[i] + sizes[j] - both):
+                yield j
+        marked[codes_of[i]] = False
+
+    return link_survivors(np.array([short(signature(s)) for s in sets]), sizes, blocks, percent, miss, similar)
+
+
+def short(signature: np.ndarray) -> np.ndarray:
+    """A byte of each hash value."""
+    return (signature >> np.uint64(8)).astype(np.uint8)
+
+
 def _most_frequent(signatures: np.ndarray) -> np.ndarray:
     """The value that most sets share at each place of the signature."""
     ordered = np.sort(signatures, axis=0)
@@ -143,18 +135,18 @@ def _most_frequent(signatures: np.ndarray) -> np.ndarray:
 
 
 def _hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """``doc_id, n_shingles, node`` (digest of the set; NULL for an empty one) and ``bands``, a key per band."""
+    """``doc_id, n_shingles, node`` (digest of the set; NULL for an empty one), ``keys``, one per band, and ``signature``."""
     for docs in batches:
         rows = []
         for doc_id, text in zip(docs["doc_id"], docs["text"], strict=True):
-            s = shingles(text)
-            bands = node = None
+            s = shingles(text, SHINGLE_WORDS)
+            node = keys = marks = None
             if len(s):
-                parts = signature(s).reshape(BANDS, BAND_ROWS)
-                bands = [xxhash.xxh3_64_intdigest(p.tobytes(), seed=b) - 2**63 for b, p in enumerate(parts)]
-                node = xxhash.xxh3_128_digest(s.tobytes())
-            rows.append((doc_id, len(s), node, bands))
-        yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "node", "bands"]).astype({"doc_id": "Int64"})
+                full = signature(s)
+                keys = [xxhash.xxh3_64_intdigest(p.tobytes(), seed=b) - 2**63 for b, p in enumerate(full.reshape(BANDS, BAND_ROWS))]
+                node, marks = set_digest(s), short(full).tobytes()
+            rows.append((doc_id, len(s), node, keys, marks))
+        yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "node", "keys", "signature"]).astype({"doc_id": "Int64"})
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, miss: float = 1e-4) -> DataFrame:
@@ -165,56 +157,41 @@ def near_duplicates(docs: DataFrame, percent: int = 80, miss: float = 1e-4) -> D
     Repeated rows are equal documents.  A NULL id never names a component unless no linked document has an id; then
     ``component_id`` is NULL and the rows are kept.
     """
-    spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    hashed = materialise(texts.mapInPandas(_hashed, "doc_id long, n_shingles long, node binary, bands array<long>"),
-                         "shingled")
+    hashed = materialise(texts.mapInPandas(
+        _hashed, "doc_id long, n_shingles long, node binary, keys array<long>, signature binary"), "shingled")
+    # In the search for candidates a set is a number.  Two sets with one number would only meet without need.
+    groups = bucket_groups(hashed.select(F.xxhash64("node").alias("node"), "keys")).withColumnRenamed("node", "place")
     classes = materialise(hashed.where("node is not null").groupBy("node").agg(
-        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "n_shingles", "bands")).alias("first"))
+        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "n_shingles", "signature")).alias("first"))
         .select("node", "first.*"), "classes")
-    members = classes.select("node", F.explode("bands").alias("key"))
-    hubs = members.groupBy("key").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    stars = members.join(materialise(hubs.select("key", "hub"), "buckets"), "key").where("node <> hub")
-    edges = materialise(stars.select(F.col("node").alias("src"), F.col("hub").alias("dst")).distinct(), "candidates")
-    touched = edges.select(F.col("src").alias("node")).union(edges.select("dst")).distinct()
-    groups = materialise(connected_components(touched, edges).withColumnRenamed("component", "group"), "groups")
-    sized = groups.join(classes.select("node", "doc_id", "n_shingles"), "node")
-    blocks = sized.groupBy("group").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("n_blocks"))
-    placed = (sized.join(blocks, "group").withColumn("block", F.pmod(F.xxhash64("node"), "n_blocks").cast("int"))
-              .select("node", "group", "doc_id", "block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("other"))
-              .select("node", "group", "doc_id", "block", F.least("block", "other").alias("a"),
-                      F.greatest("block", "other").alias("b")))
-    placed = materialise(placed, "blocks")
+    signed = classes.select(F.xxhash64("node").alias("place"), "node", "n_shingles", "signature", F.lit(1).alias("one"))
+    signed = in_blocks(groups.join(signed, "place").drop("place"), "one", BLOCK_ROWS)
+
+    def prune(part: pd.DataFrame) -> pd.DataFrame:
+        part = part.drop_duplicates("node")
+        marks = np.stack([np.frombuffer(x, np.uint8) for x in part["signature"]])
+        found = link_survivors(marks, part["n_shingles"].to_numpy(), part["block"].to_numpy(), percent, miss, lambda i, others: others)
+        return stars(list(part["node"]), found)
+
+    survivors = materialise(by_block(signed).applyInPandas(prune, "src binary, dst binary").distinct(), "survivors")
+    wanted = in_blocks(linked_groups(survivors).join(classes.select("node", "doc_id", "n_shingles"), "node"), "n_shingles", BLOCK_SHINGLES)
     # The candidates grow with the corpus, so they are not broadcast: texts move to them in the same way at every size.
-    wanted = placed.withColumnRenamed("doc_id", "_id").hint("merge")
+    wanted = materialise(wanted.drop("n_shingles").withColumnRenamed("doc_id", "_id"), "wanted").hint("merge")
     with_text = texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("_id"))).select("node", "group", "block", "a", "b", "text")
 
     def verify(part: pd.DataFrame) -> pd.DataFrame:
         seen: dict[bytes, tuple[np.ndarray, int]] = {}
         for node, block, text in zip(part["node"], part["block"], part["text"], strict=True):
             # A repeated id may bring other texts along; the digest tells which one is meant.
-            if node not in seen and xxhash.xxh3_128_digest((s := shingles(text)).tobytes()) == node:
+            if node not in seen and set_digest(s := shingles(text, SHINGLE_WORDS)) == node:
                 seen[node] = s, block
-        sets, places = [s for s, _ in seen.values()], np.array([b for _, b in seen.values()])
-        found = link_components(sets, places, percent, miss) if seen else []
-        least: dict[int, bytes] = {}
-        for node, c in zip(seen, found, strict=True):
-            least[c] = min(node, least.get(c, node))
-        return pd.DataFrame([(node, least[c]) for node, c in zip(seen, found, strict=True) if node != least[c]],
-                            columns=["src", "dst"])
-
-    verified = materialise(with_text.groupBy("group", "a", "b").applyInPandas(verify, "src binary, dst binary"), "links")
-    joined = verified.select(F.col("src").alias("node")).union(verified.select("dst")).distinct()
-    connected = materialise(connected_components(joined, verified), "components")
-    ids = connected.join(classes.select("node", "doc_id"), "node")
-    smallest = ids.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    labels = materialise(ids.join(smallest, "component").select("node", "component_id"), "labels")
-    own = classes.select("node", F.col("doc_id").alias("class_id")).join(labels, "node", "left").select(
-        "node", F.coalesce("component_id", "class_id").alias("component_id"))
-    return (hashed.select("doc_id", "n_shingles", "node").join(own, "node", "left")
-            .select("doc_id", "n_shingles",
-                    F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
-            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+        if not seen:
+            return stars([], np.empty(0))
+        return stars(list(seen), link_components([s for s, _ in seen.values()], np.array([b for _, b in seen.values()]), percent, miss))
+
+    links = materialise(by_block(with_text).applyInPandas(verify, "src binary, dst binary"), "links")
+    return name_components(hashed, classes, links).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 80, miss: float = 1e-4) -> DataFrame:
@@ -223,11 +200,13 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 80, miss: float = 1e-4)
     Different texts under one id are judged one by one only if no other document is like them; ids should be unique.
     """
     labels = near_duplicates(docs, percent, miss).where("kept")
-    ids = materialise(labels.select(F.col("doc_id").alias("_kept_id")).distinct(), "kept-ids")
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col("doc_id").alias("_id"),
-                       F.md5("text").alias("_digest"))
-    kept = rows.join(ids, F.col("_id").eqNullSafe(F.col("_kept_id")), "left_semi")
-    return kept.dropDuplicates(["_id", "_digest"]).select("row.*")
+    ids = materialise(labels.select(F.struct("doc_id").alias("_kept")).distinct(), "kept-ids").hint("merge")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+                       F.struct(F.col("doc_id").cast("long").alias("doc_id")).alias("_id"), F.md5("text").alias("_digest"))
+    # The join has already brought a document's rows together, so telling repeated ones apart moves no text again.
+    nth = F.row_number().over(Window.partitionBy("_id", "_digest").orderBy("_digest"))
+    kept = rows.join(ids, F.col("_id") == F.col("_kept"), "left_semi").withColumn("_nth", nth)
+    return kept.where("_nth = 1").select("row.*")
 
 
 def run_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from erario.operators.graph import connected_components
@@ -43,13 +48,30 @@ def set_digest(hashes: np.ndarray) -> bytes:
 
 
 def bucket_groups(members: DataFrame) -> DataFrame:
-    """``node, group`` of the nodes that buckets connect, from ``members`` (``key, node``, each once).
+    """``node, group`` of the nodes that common keys connect, from ``members`` (``node long, keys array<long>``).
 
-    A bucket adds a star of edges around its smallest node, never all pairs.
+    A key adds stars of edges, never all pairs.  The nodes of one batch that share a key are linked where they are read, and
+    only one of them goes on to meet those of other batches, so a frequent key has no more rows than there are batches.
     """
-    hubs = members.groupBy("key").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    stars = members.join(materialise(hubs.select("key", "hub"), "buckets"), "key").where("node <> hub")
-    return linked_groups(materialise(stars.select(F.col("node").alias("src"), F.col("hub").alias("dst")).distinct(), "candidates"))
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("keys")
+            key = lists.flatten().to_numpy(zero_copy_only=False)
+            node = np.repeat(batch.column("node").to_numpy(zero_copy_only=False), pc.list_value_length(lists).to_numpy(zero_copy_only=False))
+            order = np.lexsort((node, key))
+            key, node = key[order], node[order]
+            first = np.r_[True, key[1:] != key[:-1]][:len(key)]
+            hub = node[first][np.cumsum(first) - 1]
+            kept = first | (node != hub)
+            key, node, hub, first = key[kept], node[kept], hub[kept], first[kept]
+            # An edge found here needs no key any more; its node's number keeps it away from the frequent ones.
+            yield pa.RecordBatch.from_arrays([pa.array(np.where(first, key, node)), pa.array(node), pa.array(hub, mask=first)],
+                                             ["key", "node", "hub"])
+
+    rows = members.where("keys is not null").select("node", "keys").mapInArrow(link, "key long, node long, hub long")
+    met = F.min(F.when(F.col("hub").isNull(), F.col("node"))).over(Window.partitionBy("key"))
+    edges = rows.select(F.col("node").alias("src"), F.coalesce("hub", met).alias("dst")).where("src <> dst")
+    return linked_groups(materialise(edges.distinct(), "candidates"))
 
 
 def linked_groups(edges: DataFrame) -> DataFrame:
@@ -69,6 +91,19 @@ def in_blocks(members: DataFrame, weight: str, limit: int) -> DataFrame:
             .withColumns({"a": F.least("block", "other"), "b": F.greatest("block", "other")}).drop("n_blocks", "other"))
 
 
+def by_block(rows: DataFrame) -> GroupedData:
+    """``rows`` grouped by ``group, a, b``, over all shuffle partitions: comparing takes long for few bytes."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "group", "a", "b").groupBy("group", "a", "b")
+
+
+def stars(nodes: list[bytes], component: np.ndarray) -> pd.DataFrame:
+    """Links from every node to the smallest one of its component."""
+    least: dict[int, bytes] = {}
+    for node, c in zip(nodes, component, strict=True):
+        least[c] = min(node, least.get(c, node))
+    return pd.DataFrame([(node, least[c]) for node, c in zip(nodes, component, strict=True) if node != least[c]], columns=["src", "dst"])
+
+
 def name_components(rows: DataFrame, classes: DataFrame, links: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for ``rows`` (``doc_id, n_shingles, node``): the smallest id that ``links`` lead to.
 

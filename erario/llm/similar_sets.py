@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.llm.shared import corpus_table
-from erario.llm.shingle_sets import bucket_groups, in_blocks, linked_groups, mix, name_components, set_digest, shingles
+from erario.llm.shingle_sets import bucket_groups, by_block, in_blocks, linked_groups, mix, name_components, set_digest, shingles, stars
 from erario.session import materialise
 
 SHINGLE_WORDS = 3
@@ -132,14 +132,6 @@ def tree_join(points: np.ndarray, sizes: np.ndarray, blocks: np.ndarray, percent
     return np.array([root(i) for i in range(n)], int)
 
 
-def _stars(nodes: list[bytes], component: np.ndarray) -> pd.DataFrame:
-    """Links from every node to the smallest one of its component."""
-    least: dict[int, bytes] = {}
-    for node, c in zip(nodes, component, strict=True):
-        least[c] = min(node, least.get(c, node))
-    return pd.DataFrame([(node, least[c]) for node, c in zip(nodes, component, strict=True) if node != least[c]], columns=["src", "dst"])
-
-
 def link_sets(sets: list[np.ndarray], blocks: np.ndarray, percent: int) -> np.ndarray:
     """A number for each of ``sets``, the same for those that links of 100 * intersection >= percent * union connect."""
     sizes = np.array([len(s) for s in sets])
@@ -182,26 +174,28 @@ def similar_sets(docs: DataFrame, percent: int = 90) -> DataFrame:
     hashed = materialise(texts.mapInPandas(
         describe, "doc_id long, n_shingles long, node binary, band long, keys array<long>, point binary, next_keys array<long>, next_point binary"),
         "word-sets")
+    # In the search for candidates a node is a set in a band.  Two nodes with one number would only meet without need.
+    node = F.xxhash64("node", "band")
+    next_band = hashed.where("next_keys is not null").withColumns({"band": F.col("band") + 1, "keys": F.col("next_keys")})
+    groups = bucket_groups(hashed.select(node.alias("node"), "keys").union(next_band.select(node.alias("node"), "keys")))
     classes = materialise(hashed.where("node is not null").groupBy("node").agg(F.min(F.struct(
-        F.col("doc_id").isNull().alias("no_id"), "doc_id", "n_shingles", "band", "keys", "point", "next_keys", "next_point")).alias("first"))
+        F.col("doc_id").isNull().alias("no_id"), "doc_id", "n_shingles", "band", "point", "next_point")).alias("first"))
         .select("node", "first.*"), "classes")
-    # From here to the candidates a node is a set in a band: its digest and the band's number.
-    in_band = F.concat("node", F.unhex(F.lpad(F.hex("band"), 4, "0")))
-    placed = classes.select("node", "n_shingles", "band", "keys", "point").union(classes.where("next_keys is not null").select(
-        "node", "n_shingles", F.col("band") + 1, "next_keys", "next_point")).withColumn("node", in_band)
-    groups = bucket_groups(placed.select("node", F.explode(F.array_distinct("keys")).alias("key")))
-    points = in_blocks(groups.join(placed.select("node", "n_shingles", "point", (F.octet_length("point") + 100).alias("weight")), "node"),
-                       "weight", BLOCK_BYTES)
+    points = classes.select("node", "n_shingles", "band", "point").union(classes.where("next_point is not null").select(
+        "node", "n_shingles", F.col("band") + 1, "next_point"))
+    points = points.select(node.alias("place"), "node", "n_shingles", "point", (F.octet_length("point") + 100).alias("weight"))
+    points = in_blocks(groups.withColumnRenamed("node", "place").join(points, "place").drop("place"), "weight", BLOCK_BYTES)
 
     def prune(part: pd.DataFrame) -> pd.DataFrame:
         part = part.drop_duplicates("node")
         rows = np.stack([np.frombuffer(p, np.uint16) for p in part["point"]]).astype(np.int64)
         found = tree_join(rows, part["n_shingles"].to_numpy(), part["block"].to_numpy(), percent, lambda i, j: True)
-        return _stars([n[:-2] for n in part["node"]], found)
+        return stars(list(part["node"]), found)
 
-    candidates = materialise(points.groupBy("group", "a", "b").applyInPandas(prune, "src binary, dst binary").distinct(), "near-points")
+    candidates = materialise(by_block(points).applyInPandas(prune, "src binary, dst binary").distinct(), "near-points")
     wanted = in_blocks(linked_groups(candidates).join(classes.select("node", "doc_id", "n_shingles"), "node"), "n_shingles", BLOCK_SHINGLES)
-    wanted = materialise(wanted.drop("n_shingles").withColumnRenamed("doc_id", "_id"), "wanted")
+    # The candidates grow with the corpus, so they are not broadcast: texts move to them in the same way at every size.
+    wanted = materialise(wanted.drop("n_shingles").withColumnRenamed("doc_id", "_id"), "wanted").hint("merge")
     with_text = texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("_id"))).select("node", "group", "block", "a", "b", "text")
 
     def verify(part: pd.DataFrame) -> pd.DataFrame:
@@ -211,10 +205,10 @@ def similar_sets(docs: DataFrame, percent: int = 90) -> DataFrame:
             if node not in seen and set_digest(s := shingles(text, SHINGLE_WORDS)) == node:
                 seen[node] = s, block
         if not seen:
-            return _stars([], np.empty(0))
-        return _stars(list(seen), link_sets([s for s, _ in seen.values()], np.array([b for _, b in seen.values()]), percent))
+            return stars([], np.empty(0))
+        return stars(list(seen), link_sets([s for s, _ in seen.values()], np.array([b for _, b in seen.values()]), percent))
 
-    links = materialise(with_text.groupBy("group", "a", "b").applyInPandas(verify, "src binary, dst binary"), "links")
+    links = materialise(by_block(with_text).applyInPandas(verify, "src binary, dst binary"), "links")
     return name_components(hashed, classes, links)
 
 

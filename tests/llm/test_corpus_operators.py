@@ -81,7 +81,7 @@ def test_near_duplicates_match_brute_force(spark, percent):
             for place in numbers.integers(0, 120, numbers.integers(0, 4)):
                 copy[place] = "changed" + str(numbers.integers(1000))
             texts.append(" ".join(copy))
-    sets = [set(map(int, near_dedup.shingles(t))) for t in texts]
+    sets = [set(map(int, near_dedup.shingles(t, 5))) for t in texts]
     component = list(range(len(texts)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
@@ -94,7 +94,7 @@ def test_near_duplicates_match_brute_force(spark, percent):
 
 def test_pipeline_drops_copies_at_similarity_0_8(spark):
     changed = [*WORDS[:27], "changed", *WORDS[28:54]]
-    a, b = (set(map(int, near_dedup.shingles(" ".join(w)))) for w in (WORDS[:54], changed))
+    a, b = (set(map(int, near_dedup.shingles(" ".join(w), 5))) for w in (WORDS[:54], changed))
     assert 0.80 <= len(a & b) / len(a | b) < 0.85
     kept = corpus_pipeline.near_dedup(spark, docs(spark, [" ".join(WORDS[:54]), " ".join(changed), "other"]), "")
     assert {r.doc_id for r in kept.collect()} == {0, 2}
