@@ -92,17 +92,18 @@ def mix(docs: DataFrame, text: str = "text", source: str = "source", doc_id: str
     """
     carry = docs.columns if carry is None else carry
     key = F.xxhash64(F.lit(seed), F.col(doc_id), F.col(text))
-    rows = docs.select(
+    mixed = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in carry]).alias("carried"), F.col(source).alias("source"),
         count_words(F.col(text)).alias("size"),
         ((F.shiftrightunsigned(key, 11) + 0.5) / F.lit(float(2**53))).alias("u"))
-    rows = materialise(rows, "mix-sizes")
+    # Sizes and random numbers are written without the texts, which are read once more at the end.
+    rows = materialise(mixed.select("source", "size", "u"), "mix-sizes")
     sources = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     plan = materialise(source_targets(sources, weights, max_ratio).select(
         F.col("source").alias("_source"), "source_size", "target",
         F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0).alias("ratio")), "mix-targets")
     plan = plan.withColumn("whole", F.floor("ratio")).withColumn("rest", F.col("ratio") - F.col("whole"))
-    r = rows.select("source", "size", "u").join(plan, F.col("source").eqNullSafe(F.col("_source"))).where("size > 0")
+    r = rows.join(plan, F.col("source").eqNullSafe(F.col("_source"))).where("size > 0")
     is_large = F.col("size") > large * F.col("source_size")
     first = r.where(is_large).select("source", "size", _rank_value(F.col("rest")).alias("value"), "rest", "source_size")
     wanted = first.groupBy("source").agg((F.sum("size") * F.first("rest")).alias("wanted"),
@@ -117,7 +118,7 @@ def mix(docs: DataFrame, text: str = "text", source: str = "source", doc_id: str
         .withColumn("missing", F.greatest(F.col("rest") * F.col("source_size") - F.coalesce("sum", F.lit(0.0)), F.lit(0.0)))
         .withColumn("chance", F.when(F.col("small_size") > 0, F.least(F.col("missing") / F.col("small_size"), F.lit(1.0)))),
         "mix-plan")
-    second = (rows.select("source", "size", "u").join(plan, F.col("source").eqNullSafe(F.col("_source")))
+    second = (rows.join(plan, F.col("source").eqNullSafe(F.col("_source")))
               .where(~is_large & (F.col("size") > 0)).select("source", "size", _rank_value(F.col("chance")).alias("value")))
     small_cuts = materialise(_cutoffs(second, plan.where("small_size > 0").select(F.col("_source").alias("source"),
                                                                                   F.col("missing").alias("wanted"),
@@ -126,7 +127,7 @@ def mix(docs: DataFrame, text: str = "text", source: str = "source", doc_id: str
     plan = materialise(plan.join(small_cuts, F.col("_source").eqNullSafe(F.col("_c")), "left").drop("_c", "sum"), "mix-cuts")
     extra = F.when(is_large, _rank_value(F.col("rest")) < F.col("large_cut")).otherwise(
         _rank_value(F.col("chance")) < F.col("small_cut"))
-    return (rows.join(plan, F.col("source").eqNullSafe(F.col("_source")))
+    return (mixed.join(plan, F.col("source").eqNullSafe(F.col("_source")))
             .select("carried", "size", "source_size", "target",
                     (F.col("whole") + F.coalesce(extra & (F.col("size") > 0), F.lit(False)).cast("long")).alias("copies")))
 
