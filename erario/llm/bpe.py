@@ -41,7 +41,7 @@ def byte_characters() -> list[str]:
 class WordBpe:
     """Encoder and decoder for one vocabulary file (``content`` is its JSON text)."""
 
-    def __init__(self, content: str, cached_words: int = 1_000_000):
+    def __init__(self, content: str, cached_bytes: int = 64_000_000):
         spec = json.loads(content)
         model = spec["model"]
         ids: dict[str, int] = model["vocab"]
@@ -57,7 +57,7 @@ class WordBpe:
         self.word = regex.compile(split["pattern"]["Regex"].replace(r"[^\s", "[^" + SPACE[1:-1]))
         self.control = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.cache: dict[str, tuple[int, ...]] = {}
-        self.cached_words = cached_words
+        self.cached_bytes = self.room = cached_bytes
 
     def merge(self, symbols: list[int]) -> list[int]:
         """Apply the merges to a word's symbols, lowest rank first and leftmost among equals."""
@@ -83,12 +83,16 @@ class WordBpe:
         return [s for s in symbols if s >= 0]
 
     def encode_word(self, word: str) -> tuple[int, ...]:
-        if len(self.cache) >= self.cached_words:
-            self.cache.clear()
         data = word.encode()
         symbols = [self.byte_ids[b] for b in data]
         symbols[-1] = self.last_byte_ids[data[-1]]
-        self.cache[word] = found = tuple(self.merge(symbols))
+        found = tuple(self.merge(symbols))
+        # A word takes about 250 bytes besides its characters and ids.
+        self.room -= 250 + 4 * len(word) + 8 * len(found)
+        if self.room < 0:
+            self.cache.clear()
+            self.room = self.cached_bytes
+        self.cache[word] = found
         return found
 
     def encode_plain(self, text: str) -> list[int]:
@@ -128,15 +132,18 @@ def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text", with_ids:
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         bpe = WordBpe(content.value)
         gc.disable()  # the cache holds no cycles, and scanning its many words takes longer than encoding
-        for texts in batches:
-            rows = []
-            for t in texts:
-                ids = bpe.encode(t or "")
-                packed = np.array(ids, "<i4")
-                row = (len(ids), hashlib.sha256(packed.tobytes()).hexdigest(),
-                       hashlib.sha256(bpe.decode(ids).encode()).hexdigest())
-                rows.append((*row, packed) if with_ids else row)
-            yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256", *["ids"] * with_ids])
+        try:
+            for texts in batches:
+                rows = []
+                for t in texts:
+                    ids = bpe.encode(t or "")
+                    packed = np.array(ids, "<i4")
+                    row = (len(ids), hashlib.sha256(packed.tobytes()).hexdigest(),
+                           hashlib.sha256(bpe.decode(ids).encode()).hexdigest())
+                    rows.append((*row, packed) if with_ids else row)
+                yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256", *["ids"] * with_ids])
+        finally:
+            gc.enable()
 
     kind = "n_tokens long, ids_sha256 string, decoded_sha256 string" + ", ids array<int>" * with_ids
     return docs.withColumn("bpe", F.pandas_udf(encode, kind)(F.col(text)))
