@@ -20,7 +20,7 @@ from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -129,24 +129,31 @@ def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text", with_ids:
     with open(vocabulary, encoding="utf-8") as f:
         content = docs.sparkSession.sparkContext.broadcast(f.read())
 
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = WordBpe(content.value)
         gc.disable()  # the cache holds no cycles, and scanning its many words takes longer than encoding
         try:
             for texts in batches:
-                rows = []
+                # One text at a time becomes Python objects; ids are kept as packed numbers.
+                sizes, digests, decoded, every = [], [], [], bytearray()
                 for t in texts:
-                    ids = bpe.encode(t or "")
-                    packed = np.array(ids, "<i4")
-                    row = (len(ids), hashlib.sha256(packed.tobytes()).hexdigest(),
-                           hashlib.sha256(bpe.decode(ids).encode()).hexdigest())
-                    rows.append((*row, packed) if with_ids else row)
-                yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256", *["ids"] * with_ids])
+                    ids = bpe.encode(t.as_py() or "")
+                    packed = np.array(ids, "<i4").tobytes()
+                    sizes.append(len(ids))
+                    digests.append(hashlib.sha256(packed).hexdigest())
+                    decoded.append(hashlib.sha256(bpe.decode(ids).encode()).hexdigest())
+                    if with_ids:
+                        every += packed
+                columns = [pa.array(sizes, pa.int64()), pa.array(digests, pa.string()), pa.array(decoded, pa.string())]
+                if with_ids:
+                    offsets = pa.array(np.r_[0, np.cumsum(sizes)], pa.int32())
+                    columns.append(pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(every, "<i4"), pa.int32())))
+                yield pa.StructArray.from_arrays(columns, ["n_tokens", "ids_sha256", "decoded_sha256", *["ids"] * with_ids])
         finally:
             gc.enable()
 
     kind = "n_tokens long, ids_sha256 string, decoded_sha256 string" + ", ids array<int>" * with_ids
-    return docs.withColumn("bpe", F.pandas_udf(encode, kind)(F.col(text)))
+    return docs.withColumn("bpe", F.arrow_udf(encode, kind)(F.col(text)))
 
 
 def run_bpe_round_trip(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
