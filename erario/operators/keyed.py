@@ -105,19 +105,3 @@ def upsert(current: DataFrame | None, batch: DataFrame, key: Sequence[str], over
     if sk_col:
         added = assign_surrogate_keys(added, key, sk_col, max_key(current, sk_col), sk_type=sk_type)
     return both.select(*updated).unionByName(kept.select(*cols)).unionByName(added.select(*cols))
-
-
-def priority_merge(sources: Sequence[DataFrame], key: str) -> DataFrame:
-    """Each key's whole row from the first source (in list order) that has it.
-
-    Sources are unioned by name with a priority tag; a source row is kept
-    unless an earlier source has the key.  Each source must hold one row per key.
-    """
-    out = None
-    for df in sources:
-        if out is None:
-            out = df
-        else:
-            extra = df.join(out.select(key), key, "left_anti")
-            out = out.unionByName(extra, allowMissingColumns=True)
-    return out
