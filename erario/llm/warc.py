@@ -32,6 +32,8 @@ from erario.session import materialise, new_run_dir
 DATE = "2000-01-01T00:00:00Z"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 INDEX_SCHEMA = "path string, offset long, length long"
+#: Payloads that a reading task gathers before it hands them on.
+BATCH_BYTES = 16 << 20
 
 
 def shared_file(uri: str) -> tuple[fs.FileSystem, str]:
@@ -124,28 +126,40 @@ def normalise(archives: DataFrame, folder: str) -> DataFrame:
                 out.write("".join(json.dumps({"offset": o, "length": n}) + "\n" for _, o, n in rows).encode())
             yield pd.DataFrame(rows, columns=["path", "offset", "length"])
 
-    return materialise(archives.repartition("path").mapInPandas(rewrite, INDEX_SCHEMA), "archive-index")
+    # Paths are short, so without a number Spark would merge all archives into one task.
+    tasks = max(1, archives.count())
+    return materialise(archives.repartitionByRange(tasks, "path").mapInPandas(rewrite, INDEX_SCHEMA), "archive-index")
 
 
 def read_archives(index: DataFrame, part_bytes: int = 32 << 20) -> DataFrame:
     """Read the records that ``index`` names, each from its own offset, in parts of about ``part_bytes``.
 
     Returns ``page_id, url, payload_bytes, payload_digest, record_type, refers_to, payload``; a revisit has the size and
-    digest of the full payload and no ``payload``.
+    digest of the full payload and no ``payload``.  A response whose payload does not have the size and digest of its
+    headers is an error.  A task holds ``BATCH_BYTES`` of payloads, or one that is longer.
     """
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for path, members in batch.groupby("path"):
                 system, at = shared_file(path)
-                rows = []
+                rows, held = [], 0
                 with system.open_input_file(at) as f:
                     for offset, length in zip(members["offset"], members["length"], strict=True):
                         f.seek(offset)
                         rows.append(_parsed(zlib.decompress(f.read(length), wbits=31)))
-                yield pd.DataFrame(rows, columns=["page_id", "url", "payload_bytes", "payload_digest", "record_type",
-                                                  "refers_to", "payload"]).astype({"page_id": "Int64", "refers_to": "Int64"})
-
-    parts = index.repartition("path", F.floor(F.col("offset") / part_bytes))
+                        held += len(rows[-1][-1] or b"")
+                        if held >= BATCH_BYTES:
+                            yield frame(rows)
+                            rows, held = [], 0
+                yield frame(rows)
+
+    def frame(rows: list[tuple]) -> pd.DataFrame:
+        return pd.DataFrame(rows, columns=["page_id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to",
+                                           "payload"]).astype({"page_id": "Int64", "refers_to": "Int64"})
+
+    part = F.floor(F.col("offset") / part_bytes)
+    tasks = max(1, index.select("path", part).distinct().count())
+    parts = index.repartition(tasks, "path", part).sortWithinPartitions("path", "offset")
     return parts.mapInPandas(read, "page_id long, url string, payload_bytes long, payload_digest string, "
                                    "record_type string, refers_to long, payload binary")
 
@@ -158,8 +172,10 @@ def _parsed(record: bytes) -> tuple:
     ids = [re.search(r"\d*>$", headers.get(k, ">"))[0][:-1] for k in ("warc-record-id", "warc-refers-to")]
     page_id, refers_to = (int(x) if x else None for x in ids)
     kind = headers["warc-type"]
-    return (page_id, headers["warc-target-uri"], size, headers["warc-payload-digest"].removeprefix("sha1:"), kind,
-            refers_to, payload if kind == "response" else None)
+    digest = headers["warc-payload-digest"].removeprefix("sha1:")
+    if kind == "response" and (len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode()) != (size, digest):
+        raise ValueError(f"the payload of {headers['warc-record-id']} does not match its headers")
+    return page_id, headers["warc-target-uri"], size, digest, kind, refers_to, payload if kind == "response" else None
 
 
 def archive_pages(pages: DataFrame, folder: str, min_bytes: int = 0) -> DataFrame:

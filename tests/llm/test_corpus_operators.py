@@ -173,6 +173,23 @@ def test_warc_round_trip(spark, scratch):
                           "revisit" if i in first else "response", first.get(i))
 
 
+def test_warc_work_is_spread_over_archives_and_parts(spark, scratch):
+    pages = spark.range(60).select(F.col("id").alias("page_id"), F.lit("u").alias("url"), F.repeat(F.lit("x"), F.col("id").cast("int")).alias("html"),
+                                   F.lit(None).cast("long").alias("refers_to")).repartition(12)
+    index = warc.normalise(warc.write_archives(pages, f"{scratch}/a"), f"{scratch}/b")
+    assert index.select("path").distinct().count() == 12 and len(index.inputFiles()) >= 10
+    read = warc.read_archives(index, part_bytes=500)
+    assert read.rdd.getNumPartitions() >= 24
+    assert {r.page_id: bytes(r.payload) for r in read.collect()} == {i: b"x" * i for i in range(60)}
+
+
+def test_damaged_payload_is_an_error():
+    record = warc.record_bytes(1, "u", b"payload", None)
+    assert warc._parsed(record)[2] == 7
+    with pytest.raises(ValueError, match="does not match"):
+        warc._parsed(record.replace(b"payload\r\n", b"damaged\r\n"))
+
+
 def test_top_k_matches_brute_force(spark):
     numbers = np.random.default_rng(2)
     vectors = numbers.normal(size=(300, 10))
@@ -207,7 +224,7 @@ def test_words_of_few_unlabelled_documents_get_a_weight(spark):
     assert score[7000] < score[7001] - 0.01
 
 
-def test_empty_tables(spark):
+def test_empty_tables(spark, scratch):
     none = spark.createDataFrame([], DOCS)
     assert near_dedup.drop_near_duplicates(none).count() == 0
     assert mixing.mix(none).count() == 0
@@ -215,5 +232,6 @@ def test_empty_tables(spark):
     assert quality_rules.judge_documents(none, none.columns).count() == 0
     turns = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
     assert chat.conversation_digests(chat.chat_windows(turns)).count() == 0
+    assert warc.archive_pages(spark.createDataFrame([], "page_id long, url string, html string"), scratch).count() == 0
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert top_k.top_k(vectors, F.col("vec_id") % 50 == 0).count() == 0
