@@ -4,7 +4,8 @@ Each view has a logistic regression of its own.  In every round each classifier
 and hands labels it is sure of to the other one.  In the end both are calibrated on labelled documents kept aside, and their
 evidence is added up, as views that are independent given the label allow.
 
-The vocabulary comes from all documents.  A fit runs on a bounded sample of labelled documents and of those labels.
+Every word of every document counts: words are hashed to features, so no list of them is kept or sent around.  A fit runs
+on a bounded sample of labelled documents and of those labels.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from typing import NamedTuple
 
 from pyspark.ml import Transformer
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, FeatureHasher, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,16 +26,17 @@ from erario.session import materialise
 
 class Settings(NamedTuple):
     """``labelled`` bounds the labelled documents used for fitting.  ``sure`` is the probability from which a view passes on
-    a label; of all those labels, about ``passed_on`` enter the other view's next fit, drawn anew in every round."""
+    a label; of all those labels, about ``passed_on`` enter the other view's next fit, drawn anew in every round.
+    ``features`` is how many numbers words are hashed to; words that share one share a weight."""
 
     labelled: int = 12_000
     passed_on: int = 12_000
     rounds: int = 2
     sure: float = 0.97
-    vocabulary: int = 20_000
-    min_docs: float = 4.0
+    features: int = 2**18
     iterations: int = 25
-    regularisation: float = 0.01
+    text_regularisation: float = 0.001
+    meta_regularisation: float = 0.01
 
 
 def _views(docs: DataFrame) -> DataFrame:
@@ -65,8 +67,11 @@ def _calibration(aside: DataFrame, view: str) -> tuple[float, float]:
 
 
 def _fit(rows: DataFrame, features: str, label: str, s: Settings) -> Transformer:
-    return LogisticRegression(featuresCol=features, labelCol=label, maxIter=s.iterations, regParam=s.regularisation,
-                              aggregationDepth=2).fit(rows.where(F.col(label).isNotNull()))
+    # Scaling words by their deviation would give those of single documents the largest weights.
+    is_text = features == "text_view"
+    return LogisticRegression(featuresCol=features, labelCol=label, maxIter=s.iterations, aggregationDepth=2,
+                              regParam=s.text_regularisation if is_text else s.meta_regularisation,
+                              standardization=not is_text).fit(rows.where(F.col(label).isNotNull()))
 
 
 def _sure(margin: str, s: Settings) -> Column:
@@ -104,9 +109,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, settings: Settings = Setti
     if rows.select("doc_id").join(chosen, "doc_id").select("good").distinct().count() < 2:
         return docs.select("doc_id", F.lit(None).cast("double").alias("score"), F.lit(True).alias("kept"))
     views = _views(rows)
-    counts = views.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("n"))
-    frequent = counts.where(F.col("n") >= s.min_docs).orderBy(F.desc("n"), "token").limit(s.vocabulary).collect()
-    words = CountVectorizerModel.from_vocabulary([r.token for r in frequent] or [""], "tokens", "text_view").setBinary(True)
+    words = HashingTF(inputCol="tokens", outputCol="text_view", numFeatures=s.features, binary=True)
     meta = FeatureHasher(inputCols=["m_source", "m_lang", "m_size"], outputCol="meta_view", numFeatures=4096)
     vectors = materialise(meta.transform(words.transform(views)).select("doc_id", "text_view", "meta_view"), "vectors")
     # A fifth of the labelled documents is kept aside for calibration.
