@@ -118,6 +118,22 @@ def test_mix_comes_near_its_targets_and_repeats(spark):
         assert abs(r.s - r.t) <= 0.01 * r.t and r.c <= 3
 
 
+def test_mix_draws_larger_documents_more_often(spark):
+    sizes = [10] * 2000 + [40] * 2000
+    out = mixing.mix(docs(spark, [" ".join(["w"] * n) for n in sizes], ["a", "b"] * 2000)).where("carried.source = 'b'")
+    small, large = (out.where(F.col("size") == n).agg(F.avg("copies")).first()[0] for n in (10, 40))
+    assert small > 0 and large == pytest.approx(4 * small, rel=0.25)
+
+
+def test_mix_with_one_huge_document(spark):
+    texts = [" ".join(["w"] * n) for n in [5000, *[20] * 400, *[20] * 400]]
+    rows = docs(spark, texts, ["b", *["b"] * 400, *["a"] * 400])
+    for seed in range(3):
+        for r in mixing.mix(rows, seed=seed).groupBy("carried.source").agg(
+                F.first("target").alias("t"), F.sum(F.col("copies") * F.col("size")).alias("s")).collect():
+            assert abs(r.s - r.t) <= 10
+
+
 def test_targets_stop_at_their_limit(spark):
     sources = spark.createDataFrame([("a", 10), ("b", 500), (None, 490)], "source string, source_size long")
     out = {r.source: r.target for r in mixing.source_targets(sources).collect()}
