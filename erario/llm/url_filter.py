@@ -7,7 +7,9 @@ vocabulary is.  Each URL is judged on its own, so nothing is shuffled.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Iterator, Sequence
+from pathlib import Path
 from typing import NamedTuple
 
 import ahocorasick
@@ -32,12 +34,33 @@ RULES = (
     UrlRule("block", "example.com", "/de/"),
     UrlRule("allow", "org", "/fr/"),
 )
-#: One of these blocks a URL.
-STRICT_TERMS = ("adult", "casino", "escort", "gambling", "hentai", "malware", "phishing", "porn", "sex", "spam",
-                "viagra", "warez", "xxx")
-#: Several different ones of these block a URL.
-SOFT_TERMS = ("ads", "bet", "bets", "bonus", "cheap", "click", "crack", "dating", "deal", "free", "hack", "jackpot",
-              "loan", "pills", "poker", "prize", "slots", "torrent", "track", "win")
+#: The vocabulary used unless another is given.
+TERMS_FILE = Path(__file__).with_name("url_terms.csv")
+
+
+class Terms(NamedTuple):
+    """One of the ``strict`` terms blocks a URL, and so do several different ``soft`` ones."""
+
+    strict: Sequence[str]
+    soft: Sequence[str]
+
+
+def default_terms() -> Terms:
+    with TERMS_FILE.open(newline="") as f:
+        rows = list(csv.DictReader(f))
+    return Terms([r["term"] for r in rows if r["strict"] == "true"], [r["term"] for r in rows if r["strict"] != "true"])
+
+
+def terms_from(table: DataFrame, most: int = 1_000_000) -> Terms:
+    """The vocabulary in a table ``term, strict`` (boolean; NULL is soft).
+
+    Every task holds the vocabulary, so more than ``most`` different terms are an error.  NULL and empty terms are ignored.
+    """
+    rows = (table.where("term <> ''").groupBy(F.lower("term").alias("term"))
+            .agg(F.coalesce(F.bool_or("strict"), F.lit(False)).alias("strict")).limit(most + 1).collect())
+    if len(rows) > most:
+        raise ValueError(f"the vocabulary has more than {most} terms")
+    return Terms([r.term for r in rows if r.strict], [r.term for r in rows if not r.strict])
 
 
 def host_of(url: Column) -> Column:
@@ -68,15 +91,16 @@ def hits(automaton: ahocorasick.Automaton, url: str) -> tuple[int, int]:
 
 
 def judge_urls(pages: DataFrame, url: str = "url", rules: Sequence[UrlRule] = RULES,
-               strict: Sequence[str] = STRICT_TERMS, soft: Sequence[str] = SOFT_TERMS, min_soft: int = 2) -> DataFrame:
+               vocabulary: Terms | None = None, min_soft: int = 2) -> DataFrame:
     """Add ``host, path, rule, strict_hits, soft_hits, verdict`` to ``pages``, replacing columns of those names.
 
-    The longest fitting rule decides; without one, the vocabulary does.  A NULL URL, or one without ``://``, has an
+    The longest fitting rule decides; without one, the vocabulary does (``default_terms`` if none is given).  A NULL URL, or one without ``://``, has an
     empty host and path, and a NULL or empty one is allowed.  Rows are kept as they are, repeated ones too.
     """
     by_host: dict[str, list[UrlRule]] = {}
     for r in rules:
         by_host.setdefault(r.host, []).append(r)
+    strict, soft = vocabulary or default_terms()
     terms = {t.lower(): False for t in soft} | {t.lower(): True for t in strict}
 
     def judge(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
