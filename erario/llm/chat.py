@@ -47,11 +47,11 @@ def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 256,
                  tokens: Callable[[Column], Column] = count_tokens) -> DataFrame:
     """Training windows of ``turns`` (``conv_id, turn, role, text``; other columns are ignored).
 
-    Returns ``conv_id, window`` (increasing, with gaps), ``n_repeated`` (turns at the front seen in an earlier window),
+    Returns ``conv_id, window`` (increasing), ``n_repeated`` (turns at the front seen in an earlier window),
     ``formatted`` and ``loss``, an array of ``start`` (from 0) and ``length`` in characters of ``formatted``.
 
     A window holds at most ``budget`` tokens, of which up to ``history`` repeat earlier turns.  A turn that exceeds
-    what the system turn and the history leave gets a window of its own and is kept whole.  The first turn is the
+    half of what the system turn and the history leave gets a window of its own; it is kept whole, however long.  The first turn is the
     system turn if its role is ``system``.  NULL texts and roles count as empty, a NULL ``conv_id`` is a conversation,
     turns with equal numbers are ordered by role and text, and repeated rows stay repeated turns.
     """
@@ -68,11 +68,15 @@ def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 256,
         "start": F.sum(F.when(~F.col("is_system"), F.col("cost")).otherwise(0)).over(so_far) - F.col("cost"),
     })
     room = F.greatest(F.lit(budget - history) - F.col("system_cost"), F.lit(1))
-    cell, last_cell = F.floor(F.col("start") / room), F.floor((F.col("start") + F.col("cost") - 1) / room)
-    # A turn that crosses a cell's border stands alone between the windows of both cells.
-    t = t.withColumn("window", F.when(~F.col("is_system"), 2 * cell + (last_cell > cell).cast("long")))
-    t = t.withColumn("opens", F.col("window").isNotNull()
-                     & ~F.col("window").eqNullSafe(F.lag("window").over(by_turn)))
+    # A window takes the turns that start within its stretch of tokens, which leaves room for the longest of them to end.
+    # Turns of over half the room would make all stretches short, so each stands alone.
+    t = t.withColumn("large", ~F.col("is_system") & (2 * F.col("cost") > room))
+    longest = F.max(F.when(~F.col("is_system") & ~F.col("large"), F.col("cost"))).over(Window.partitionBy("conv_id"))
+    stretch = F.floor(F.col("start") / F.greatest(room - F.coalesce(longest, F.lit(0)), F.lit(1)))
+    t = t.withColumn("place", F.when(~F.col("is_system"), F.struct(
+        F.count_if("large").over(so_far).alias("after"), F.when(~F.col("large"), stretch).alias("stretch"))))
+    t = t.withColumn("opens", F.col("place").isNotNull() & ~F.col("place").eqNullSafe(F.lag("place").over(by_turn)))
+    t = t.withColumn("window", F.when(~F.col("is_system"), F.count_if("opens").over(so_far)))
     following = Window.partitionBy("conv_id").orderBy("start").rangeBetween(1, history)
     t = t.withColumn("later", F.collect_list(F.when(F.col("opens"), F.col("window"))).over(following))
     alone = F.count("*").over(Window.partitionBy("conv_id")) == 1

@@ -168,6 +168,35 @@ def test_chat_windows_round_trip(spark, budget, history):
     assert all(r.formatted.startswith("<s>system\nbe brief</s>") for r in windows.where("conv_id = 1").collect())
 
 
+def test_equal_turns_fill_their_windows(spark):
+    turns = spark.range(400).selectExpr("1L as conv_id", "id as turn", "if(id % 2 = 0, 'user', 'assistant') as role", "repeat('w ', 46) as text")
+    windows = chat.read_windows(chat.chat_windows(turns)).orderBy("window").collect()
+    assert sum(len(w.turns) for w in windows) == 400 and all(len(w.turns) >= 30 for w in windows[:-1])
+
+
+def test_windows_keep_to_their_budget(spark):
+    costs = [int(n) for n in np.random.default_rng(6).integers(1, 90, 300)]
+    turns = spark.createDataFrame([(1, i, "user", "w " * n) for i, n in enumerate(costs)], "conv_id long, turn long, role string, text string")
+    windows = chat.chat_windows(turns, budget=200, history=40).withColumn("pieces", F.size(F.split("formatted", "</s>")) - 1)
+    for w in windows.withColumn("n", F.regexp_count("formatted", F.lit("w "))).collect():
+        assert w.n + chat.TURN_OVERHEAD * w.pieces <= 200
+
+
+def test_url_terms_match_brute_force(spark):
+    numbers = np.random.default_rng(7)
+    made = ["".join(numbers.choice(list("abc"), numbers.integers(2, 7))) for _ in range(3000)]
+    table = spark.createDataFrame([(t, i % 3 == 0) for i, t in enumerate(made)] + [(None, True), ("", True)], "term string, strict boolean")
+    strict = {t for i, t in enumerate(made) if i % 3 == 0}
+    urls = ["http://x.org/" + "".join(numbers.choice(list("aBbc-/.1"), 30)) for _ in range(300)]
+    out = url_filter.judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), rules=(), vocabulary=url_filter.terms_from(table))
+    for r in out.collect():
+        found = set(re.findall(r"[a-z0-9]+", r.url.lower())) & set(made)
+        assert (r.strict_hits, r.soft_hits) == (len(found & strict), len(found - strict))
+        assert r.verdict == ("block" if found & strict or len(found - strict) >= 2 else "allow")
+    with pytest.raises(ValueError, match="more than 5"):
+        url_filter.terms_from(table, 5)
+
+
 def test_url_rules_and_terms(spark):
     urls = ["https://M.Example.NET/en/1?x", "http://a.net/en/", "http://example.com/de/x", "http://b.org/fr/", "http://b.org/casino",
             "http://free-bets.org/x", "http://freebets.org/casinos", "no scheme", None, "", "http://a.net"]
