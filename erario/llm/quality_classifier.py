@@ -33,7 +33,7 @@ class Settings(NamedTuple):
     passed_on: int = 12_000
     rounds: int = 2
     sure: float = 0.97
-    features: int = 2**18
+    features: int = 2**16
     iterations: int = 25
     text_regularisation: float = 0.001
     meta_regularisation: float = 0.01
