@@ -240,11 +240,20 @@ def test_top_k_matches_brute_force(spark):
     vectors = numbers.normal(size=(300, 10))
     vectors[7] = vectors[8] = vectors[0]
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(900, None), (950, [float("nan")] * 10), (951, [None, 1.0])]
-    out = top_k.top_k(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 50 == 0)
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     whole = np.floor(256 * vectors)
     expected = {(q, n + 1, int(j), int(whole[q] @ whole[j])) for q in range(0, 300, 50) for n, j in enumerate(
         [j for j in np.lexsort((np.arange(300), -(whole @ whole[q]))) if j != q][:5])}
-    assert {tuple(r) for r in out.collect()} == expected
+    for block_rows in (4096, 7):
+        out = top_k.top_k(table, F.col("vec_id") % 50 == 0, block_rows=block_rows)
+        assert {tuple(r) for r in out.collect()} == expected
+
+
+def test_top_k_skips_blocks_below_the_cutoff(spark):
+    lists = [(0, 0, b, [float(b), 0.0]) for b in range(50)] + [(0, 1, 7, [3.0])] + [(0, 2, b, [5.0]) for b in range(4)]
+    table = spark.createDataFrame(lists, "q_block long, place int, block long, scores array<double>")
+    visits = {r.block: dict(zip(r.places, r.cutoffs)) for r in top_k.blocks_to_visit(table, 2).collect()}
+    assert visits == {49: {0: 48.0}, 48: {0: 48.0}, 7: {1: float("-inf")}, 0: {2: 5.0}, 1: {2: 5.0}, 2: {2: 5.0}, 3: {2: 5.0}}
 
 
 def test_classifier_on_held_out_documents(spark):
