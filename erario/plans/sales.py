@@ -232,6 +232,46 @@ SELECT id_categoria, CAST(posicao AS INTEGER) AS posicao, id_produto, receita, u
 """
 
 
+def product_abc_classes(item_nota_fiscal: DataFrame, produto: DataFrame) -> DataFrame:
+    """Products by revenue, classed by the share of all revenue that those ranked above them make up.
+
+    Below 80% the class is A, below 95% B, else C.  The ranking is dealt over value ranges that each continue after the
+    counts and sums of those above, so that no task sorts all products.
+    """
+    revenue = (distinct_lines(item_nota_fiscal.where("id_produto is not null")).groupBy("id_produto")
+               .agg(F.coalesce(F.sum("valor_venda_real"), F.lit(0)).cast(MONEY_SUM).alias("receita")))
+    best_first = [F.desc("receita"), F.asc("id_produto")]
+    # Written once: the ranges are drawn from a sample and must be the same for the ranks and for the sums below.
+    ranged = materialise(revenue.repartitionByRange(*best_first).withColumn("faixa", F.spark_partition_id()), "product-revenue")
+    higher = Window.orderBy("faixa").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranged.groupBy("faixa").agg(F.count("*").alias("produtos"), F.sum("receita").alias("soma")).select(
+        "faixa", F.coalesce(F.sum("produtos").over(higher), F.lit(0)).alias("antes"),
+        F.coalesce(F.sum("soma").over(higher), F.lit(0)).alias("soma_antes"), F.sum("soma").over(Window.partitionBy()).alias("total"))
+    within = Window.partitionBy("faixa").orderBy(*best_first).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = (ranged.withColumn("posicao", F.count("*").over(within)).withColumn("soma", F.sum("receita").over(within))
+              .join(ranges, "faixa")
+              .select("id_produto", "receita", (F.col("posicao") + F.col("antes")).alias("posicao"),
+                      (F.col("soma") + F.col("soma_antes")).cast("decimal(34,2)").alias("ate"), F.col("total").cast("decimal(34,2)").alias("total")))
+    above = F.col("ate") - F.col("receita")
+    names = produto.select(F.col("id").alias("id_produto"), "nome").dropDuplicates(["id_produto"])
+    return ranked.join(names, "id_produto", "left").select(
+        "id_produto", "nome", "receita", "posicao",
+        F.when(F.col("total") != 0, F.col("ate").cast("double") / F.col("total").cast("double")).alias("participacao_acumulada"),
+        F.when(above * 5 < F.col("total") * 4, "A").when(above * 20 < F.col("total") * 19, "B").otherwise("C").alias("classe"))
+
+
+PRODUCT_ABC_CLASSES_SQL = """
+WITH l AS (SELECT DISTINCT * FROM item_nota_fiscal WHERE id_produto IS NOT NULL),
+g AS (SELECT id_produto, CAST(coalesce(sum(valor_venda_real), 0) AS DECIMAL(28,2)) AS receita FROM l GROUP BY 1),
+r AS (SELECT *, row_number() OVER w AS posicao, sum(receita) OVER w AS ate, sum(receita) OVER () AS total
+      FROM g WINDOW w AS (ORDER BY receita DESC, id_produto ROWS UNBOUNDED PRECEDING))
+SELECT id_produto, p.nome, receita, posicao,
+       CASE WHEN total <> 0 THEN CAST(ate AS DOUBLE) / CAST(total AS DOUBLE) END AS participacao_acumulada,
+       CASE WHEN (ate - receita) * 100 < total * 80 THEN 'A' WHEN (ate - receita) * 100 < total * 95 THEN 'B' ELSE 'C' END AS classe
+FROM r LEFT JOIN (SELECT DISTINCT ON (id) id, nome FROM produto) p ON p.id = r.id_produto
+"""
+
+
 def seller_monthly_rank(nota_fiscal: DataFrame, ranges: int = 50) -> DataFrame:
     """Dense rank of seller ids within each sale month by invoiced value (NULL totals last).
 
@@ -438,3 +478,7 @@ def run_sales_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_daily_sales_running_total(spark: SparkSession, base_dir: str) -> DataFrame:
     return daily_sales_running_total(read_table(spark, base_dir, "nota_fiscal"))
+
+
+def run_product_abc_classes(spark, base_dir):
+    return product_abc_classes(read_table(spark, base_dir, "item_nota_fiscal"), read_table(spark, base_dir, "produto"))

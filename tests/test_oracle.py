@@ -6,7 +6,7 @@ its own functions, so the two sides share no code.
 
 import pytest
 
-from erario.plans import baskets, commitments, payments, sales, spending
+from erario.plans import baskets, budget, commitments, payments, sales, spending
 from erario.streaming import streams
 from oracle_compare import assert_same, duck
 
@@ -24,7 +24,7 @@ def _pairs(module):
     return out
 
 
-CASES = (_pairs(commitments) + _pairs(sales) + _pairs(spending) + _pairs(baskets)
+CASES = (_pairs(commitments) + _pairs(sales) + _pairs(spending) + _pairs(baskets) + _pairs(budget)
          + [c for c in _pairs(payments) if c.id != "overpayment_by_unit"]
          + [pytest.param(streams.run_stream_sales_by_day, streams.STREAM_SALES_BY_DAY_SQL, False,
                          id="stream_sales_by_day"),

@@ -5,6 +5,7 @@ import fixtures
 from pyspark.sql import functions as F
 
 from erario.plans import sales
+from erario.sources.tables import RAW_SCHEMAS
 
 
 def test_product_catalog_null_category_last(spark):
@@ -81,3 +82,24 @@ def test_monthly_rank_continues_across_value_ranges(spark):
         got = {(r.mes.month, r.id_vendedor): r.posicao for r in sales.seller_monthly_rank(invoices, ranges).collect()}
         assert got == {(m, s): p for m in (1, 2)
                        for s, p in {1: 3, 2: 1, 3: 1, 4: 6, 5: 2, 6: 4, 7: 5, 8: 6, 9: 3}.items()}
+
+
+def test_abc_classes_continue_over_ranges(spark):
+    """Ranks and sums go on from one value range to the next, also among products of equal revenue."""
+    lines = [(n, 1, n, 1, Decimal(100 if n <= 60 else 7)) for n in range(1, 201)]
+    items = spark.createDataFrame(lines + lines[:5], RAW_SCHEMAS["item_nota_fiscal"])
+    products = spark.createDataFrame([(1, "a", None, None, None)], RAW_SCHEMAS["produto"])
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # keeps small ranges apart
+    try:
+        rows = sales.product_abc_classes(items, products).orderBy("posicao").collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    total = 60 * 100 + 140 * 7
+    assert [(r.posicao, r.id_produto) for r in rows] == [(n, n) for n in range(1, 201)]
+    above = 0
+    for r in rows:
+        assert r.classe == ("A" if above * 5 < total * 4 else "B" if above * 20 < total * 19 else "C")
+        above += int(r.receita)
+        assert abs(r.participacao_acumulada - above / total) < 1e-12
+    assert rows[0].nome == "a" and rows[1].nome is None
