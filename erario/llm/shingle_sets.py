@@ -62,11 +62,18 @@ def bucket_groups(members: DataFrame) -> DataFrame:
             key, node = key[order], node[order]
             first = np.r_[True, key[1:] != key[:-1]][:len(key)]
             hub = node[first][np.cumsum(first) - 1]
-            kept = first | (node != hub)
-            key, node, hub, first = key[kept], node[kept], hub[kept], first[kept]
-            # An edge found here needs no key any more; its node's number keeps it away from the frequent ones.
-            yield pa.RecordBatch.from_arrays([pa.array(np.where(first, key, node)), pa.array(node), pa.array(hub, mask=first)],
-                                             ["key", "node", "hub"])
+            # An edge found here needs no key any more; its node's number keeps it away from the frequent ones.  Copies of a
+            # text are one node and share all keys, so each edge is sent once.
+            linked = node != hub
+            src, dst = node[linked], hub[linked]
+            order = np.lexsort((dst, src))
+            src, dst = src[order], dst[order]
+            new = np.r_[True, (src[1:] != src[:-1]) | (dst[1:] != dst[:-1])][:len(src)]
+            src, dst = src[new], dst[new]
+            key, node = key[first], node[first]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.r_[key, src]), pa.array(np.r_[node, src]), pa.array(np.r_[node, dst], mask=np.arange(len(key) + len(src)) < len(key))],
+                ["key", "node", "hub"])
 
     rows = members.where("keys is not null").select("node", "keys").mapInArrow(link, "key long, node long, hub long")
     met = F.min(F.when(F.col("hub").isNull(), F.col("node"))).over(Window.partitionBy("key"))

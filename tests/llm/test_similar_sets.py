@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from erario.llm import similar_sets
+from erario.llm import shingle_sets, similar_sets
 from erario.llm.shingle_sets import shingles
 
 SCHEMA = "doc_id long, text string, node string, `group` int"
@@ -79,3 +79,12 @@ def test_tree_join_finds_what_all_pairs_find():
 
 def test_no_documents(spark):
     assert similar_sets.similar_sets(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_copies_send_each_link_once(spark):
+    """Rows that repeat a node lead to the same groups as one row each."""
+    rows = [(3, [1, 2, 5]), (4, [2, 7]), (9, [7]), (10, [8]), (11, None), (12, [])]
+    for copies in (1, 50):
+        members = spark.createDataFrame(rows * copies, "node long, keys array<long>").repartition(3)
+        groups = {r.node: r.group for r in shingle_sets.bucket_groups(members).collect()}
+        assert groups == {3: 3, 4: 3, 9: 3}
