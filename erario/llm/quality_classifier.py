@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.llm.shared import corpus_table
-from erario.session import materialise
+from erario.session import materialise, materialise_model
 
 
 class Settings(NamedTuple):
@@ -69,9 +69,10 @@ def _calibration(aside: DataFrame, view: str) -> tuple[float, float]:
 def _fit(rows: DataFrame, features: str, label: str, s: Settings) -> Transformer:
     # Scaling words by their deviation would give those of single documents the largest weights.
     is_text = features == "text_view"
-    return LogisticRegression(featuresCol=features, labelCol=label, maxIter=s.iterations, aggregationDepth=2,
-                              regParam=s.text_regularisation if is_text else s.meta_regularisation,
-                              standardization=not is_text).fit(rows.where(F.col(label).isNotNull()))
+    model = LogisticRegression(featuresCol=features, labelCol=label, maxIter=s.iterations, aggregationDepth=2,
+                               regParam=s.text_regularisation if is_text else s.meta_regularisation,
+                               standardization=not is_text).fit(rows.where(F.col(label).isNotNull()))
+    return materialise_model(rows.sparkSession, model, "view-model")
 
 
 def _sure(margin: str, s: Settings) -> Column:

@@ -6,8 +6,10 @@ from decimal import Decimal
 
 import fixtures
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from erario.llm import quality_classifier
 from erario.plans import baskets, insights, models
 from erario.sources.tables import RAW_SCHEMAS, read_table
 
@@ -56,6 +58,16 @@ def test_cancellation_model_beats_chance_on_held_out_year(spark, sf001):
     assert models.evaluate_cancellation(scored) > 0.5
 
 
+def test_two_class_models_score_after_an_observed_write(spark, sf0001):
+    """Loads observe what they write; models fitted later in the same session must still reach the executors."""
+    seen = Observation()
+    spark.range(5).observe(seen, F.count("*").alias("n")).write.format("noop").mode("overwrite").save()
+    assert seen.get["n"] == 5
+    scored = models.cancellation_risk_model(read_table(spark, sf0001, "empenhos"))
+    assert scored.where("prob_cancelamento between 0 and 1").count() == scored.count() > 0
+    assert quality_classifier.run_quality_classifier(spark, sf0001).where("score is not null").count() > 0
+
+
 def test_segments_scores_follow_cut_points(spark, sf001):
     nf = read_table(spark, sf001, "nota_fiscal")
     seg = insights.customer_segments(nf).collect()
