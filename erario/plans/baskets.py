@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from erario.session import materialise
 from erario.sources.tables import read_table
 
+#: Rules of one product that are joined with its buyers at a time.
+RULES_PER_BLOCK = 16
+
 
 def baskets(item_nota_fiscal: DataFrame) -> DataFrame:
     """``(numero_nf, itens)``: the distinct products of each invoice."""
@@ -92,6 +95,26 @@ def run_product_pair_affinity(spark: SparkSession, base_dir: str) -> DataFrame:
     return product_pair_affinity(read_table(spark, base_dir, "item_nota_fiscal"))
 
 
+def rules_per_customer(bought: DataFrame, rules: DataFrame, k: int) -> DataFrame:
+    """``(id_cliente, origem, id_produto, confianca)``: the ``rules`` that can be among a customer's ``k`` best new products.
+
+    Of each product's rules, best first, a customer with ``m`` products needs
+    the first ``k + m - 1`` only: at most ``m - 1`` of the better ones lead to
+    products they have, and ``k`` others fill the list.  Rules are joined in
+    blocks of that order, so a customer never meets a product's whole list.
+    """
+    best_first = Window.partitionBy("origem").orderBy(F.desc("confianca"), F.asc("id_produto"))
+    blocks = materialise(
+        rules.withColumn("ordem", F.row_number().over(best_first) - 1)
+        .groupBy("origem", F.floor(F.col("ordem") / RULES_PER_BLOCK).alias("bloco"))
+        .agg(F.collect_list(F.struct("ordem", "id_produto", "confianca")).alias("regras")), "rule-blocks")
+    needed = (bought.withColumn("n_regras", F.count("*").over(Window.partitionBy("id_cliente")) + (k - 1))
+              .withColumnRenamed("id_produto", "origem")
+              .withColumn("bloco", F.explode(F.sequence(F.lit(0), F.floor((F.col("n_regras") - 1) / RULES_PER_BLOCK)))))
+    return (needed.join(blocks, ["origem", "bloco"]).select("id_cliente", "origem", "n_regras", F.inline("regras"))
+            .where(F.col("ordem") < F.col("n_regras")).drop("n_regras", "ordem"))
+
+
 def product_recommendations(nota_fiscal: DataFrame, item_nota_fiscal: DataFrame, k: int = 5,
                             min_invoices: int = 5) -> DataFrame:
     """Up to ``k`` products per customer they have not bought, from item-to-item association rules.
@@ -99,18 +122,17 @@ def product_recommendations(nota_fiscal: DataFrame, item_nota_fiscal: DataFrame,
     A rule ``a -> b`` comes from a product pair bought together on at least
     ``min_invoices`` invoices, with confidence ``P(b | a)``.  A customer's
     candidate ``b`` scores the best confidence over the products ``a`` they
-    bought.  Everything is an equi-join on product ids, so no customer is
-    ever paired with the whole catalogue.
+    bought.
     """
     pairs = product_pair_affinity(item_nota_fiscal, min_invoices)
-    rules = (pairs.select(F.col("produto_a").alias("origem"), F.col("produto_b").alias("id_produto"),
-                          F.col("confianca_a_b").alias("confianca"))
-             .unionByName(pairs.select(F.col("produto_b").alias("origem"), F.col("produto_a").alias("id_produto"),
-                                       F.col("confianca_b_a").alias("confianca"))))
-    bought = (item_nota_fiscal.select("numero_nf", "id_produto").where(F.col("id_produto").isNotNull())
-              .join(nota_fiscal.select("numero_nf", "id_cliente"), "numero_nf")
-              .select("id_cliente", "id_produto").distinct())
-    candidates = (bought.withColumnRenamed("id_produto", "origem").join(rules, "origem")
+    rules = pairs.select(F.inline(F.array(*[
+        F.struct(F.col(f"produto_{a}").alias("origem"), F.col(f"produto_{b}").alias("id_produto"),
+                 F.col(f"confianca_{a}_{b}").alias("confianca")) for a, b in ("ab", "ba")])))
+    bought = materialise(
+        item_nota_fiscal.select("numero_nf", "id_produto").where(F.col("id_produto").isNotNull())
+        .join(nota_fiscal.select("numero_nf", "id_cliente"), "numero_nf")
+        .select("id_cliente", "id_produto").distinct(), "bought")
+    candidates = (rules_per_customer(bought, rules, k)
                   .join(bought, ["id_cliente", "id_produto"], "left_anti")
                   .groupBy("id_cliente", "id_produto")
                   .agg(F.max_by("origem", F.struct("confianca", -F.col("origem"))).alias("produto_origem"),

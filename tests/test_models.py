@@ -123,3 +123,13 @@ def test_recommendations_are_new_products_ranked_by_confidence(spark, sf001):
                 best[dst] = max(best.get(dst, 0.0), conf)
     want = sorted(best.items(), key=lambda kv: (-kv[1], kv[0]))[:3]
     assert [(r.id_produto, r.confianca) for r in rs] == [(p, pytest.approx(c)) for p, c in want]
+
+
+def test_customers_meet_only_the_best_rules_of_a_product(spark):
+    """Made-up rules: every product leads to all 200 others."""
+    rules = spark.range(200).selectExpr("id as origem").crossJoin(spark.range(200).selectExpr("id as id_produto")).where(
+        "origem <> id_produto").withColumn("confianca", F.pmod(F.col("origem") * 7 + F.col("id_produto") * 13, F.lit(31)) / 31)
+    bought = spark.createDataFrame([(c, p) for c in range(20) for p in range(c, 4 * c + 1, 3)], "id_cliente long, id_produto long")
+    met = baskets.rules_per_customer(bought, rules, 5).groupBy("id_cliente", "origem").count().collect()
+    products = {c: len(range(c, 4 * c + 1, 3)) for c in range(20)}
+    assert len(met) == sum(products.values()) and all(r["count"] == products[r.id_cliente] + 4 for r in met)
