@@ -62,7 +62,8 @@ def group_keys(hashes: np.ndarray, band: int, percent: int) -> np.ndarray:
     keys = np.add.reduceat(mix(hashes + np.uint64(1))[order], starts)[large] + group[order[starts[large]]]
     if large.sum() <= most:
         keys = np.r_[keys, hashes[:len(hashes) + percent * len(hashes) // -100 + 1]]
-    return mix(keys + np.uint64(band)).view(np.int64)
+    # Mixed before the band is added: sums of small numbers would give other groups of other bands the same keys.
+    return mix(mix(keys) + np.uint64(band)).view(np.int64)
 
 
 def coordinates(hashes: np.ndarray, n: int) -> np.ndarray:
@@ -183,14 +184,18 @@ def similar_sets(docs: DataFrame, percent: int = 90) -> DataFrame:
         .select("node", "first.*"), "classes")
     points = classes.select("node", "n_shingles", "band", "point").union(classes.where("next_point is not null").select(
         "node", "n_shingles", F.col("band") + 1, "next_point"))
-    points = points.select(node.alias("place"), "node", "n_shingles", "point", (F.octet_length("point") + 100).alias("weight"))
+    points = points.select(node.alias("place"), "node", "band", "n_shingles", "point", (F.octet_length("point") + 100).alias("weight"))
     points = in_blocks(groups.withColumnRenamed("node", "place").join(points, "place").drop("place"), "weight", BLOCK_BYTES)
 
     def prune(part: pd.DataFrame) -> pd.DataFrame:
-        part = part.drop_duplicates("node")
-        rows = np.stack([np.frombuffer(p, np.uint16) for p in part["point"]]).astype(np.int64)
-        found = tree_join(rows, part["n_shingles"].to_numpy(), part["block"].to_numpy(), percent, lambda i, j: True)
-        return stars(list(part["node"]), found)
+        found = []
+        # Keys are hashes, so sets of two bands may meet by chance.  Their points have other coordinates.
+        for _, same in part.groupby("band"):
+            same = same.drop_duplicates("node")
+            rows = np.stack([np.frombuffer(p, np.uint16) for p in same["point"]]).astype(np.int64)
+            component = tree_join(rows, same["n_shingles"].to_numpy(), same["block"].to_numpy(), percent, lambda i, j: True)
+            found.append(stars(list(same["node"]), component))
+        return pd.concat(found)
 
     candidates = materialise(by_block(points).applyInPandas(prune, "src binary, dst binary").distinct(), "near-points")
     wanted = in_blocks(linked_groups(candidates).join(classes.select("node", "doc_id", "n_shingles"), "node"), "n_shingles", BLOCK_SHINGLES)

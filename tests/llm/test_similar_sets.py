@@ -47,6 +47,25 @@ def test_components_match_brute_force(spark, monkeypatch, percent, limits):
     assert len(out) == len(texts) and {r.doc_id: (r.n_shingles, r.component_id) for r in out} == components(texts, percent)
 
 
+def test_sets_of_all_sizes_may_share_a_bucket(spark, monkeypatch):
+    """Keys of two size bands can be equal by chance; here one key is the same for all sets."""
+    keys = similar_sets.group_keys
+    monkeypatch.setattr(similar_sets, "group_keys", lambda hashes, band, percent: np.r_[keys(hashes, band, percent), 7])
+    texts = made_texts(np.random.default_rng(5))
+    rows = spark.createDataFrame([(i, t, "n", 1) for i, t in enumerate(texts)], SCHEMA)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in similar_sets.similar_sets(rows).collect()} == components(texts, 90)
+
+
+def test_keys_of_two_bands_differ():
+    """Two shingles that are alone in group 9 of one band and in group 8 of the next."""
+    bands = similar_sets.size_bands(90)
+    first, second = (m + 1 + -(-m // 4) for m in (10 * (int(bands[b + 1]) - 1) // 90 for b in (15, 16)))
+    both = next(h for h in range(9, 10**6, first) if h % second == 8)
+    pair = np.array([both, both + first * second], np.uint64)
+    keys = [set(similar_sets.group_keys(pair, b, 90).tolist()) for b in (15, 16)]
+    assert all(keys) and not keys[0] & keys[1]
+
+
 def test_similar_sets_share_a_key():
     numbers = np.random.default_rng(1)
     for _ in range(3000):
