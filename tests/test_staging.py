@@ -53,3 +53,11 @@ def test_merge_empties_a_year_and_quarantines_once(spark, scratch):
     assert [staging.merge_commitment_batch(spark, scratch, batch) for _ in range(3)] == [1, 0, 0]
     assert sorted((r.id, r.ano) for r in staging.read_staged(spark, scratch).collect()) == [(1, 2022), (2, 2022)]
     assert spark.read.parquet(f"{scratch}/quarantine").count() == 1
+
+
+def test_merge_of_valid_rows_parses_the_batch_once(spark, scratch, monkeypatch):
+    """Only invalid rows make the merge go through the batch again."""
+    rows = [fixtures.empenho(i, "010", "1", "A", "2024-01-01", None, "1.00", "[]") for i in (1, 2)]
+    staging.stage_parsed_commitments(spark, fixtures.commitments_df(spark, rows[:1]), scratch)
+    monkeypatch.delattr(staging, "split_valid")
+    assert staging.merge_commitment_batch(spark, scratch, fixtures.commitments_df(spark, rows)) == 1
