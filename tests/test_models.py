@@ -52,6 +52,23 @@ def test_payment_delay_learns_unit_pattern(spark):
     assert mae < 2 and base > 10
 
 
+def _counting_reads(spark, column):
+    """The made-up commitments, and an accumulator of how often a row's ``column`` was read."""
+    reads = spark.sparkContext.accumulator(0)
+
+    def count(text):
+        reads.add(1)
+        return text
+
+    e = _commitments_with_pattern(spark).localCheckpoint()
+    return e.withColumn(column, F.udf(count, "string").asNondeterministic()(column)), reads
+
+
+def test_category_model_parses_each_commitment_once(spark):
+    e, reads = _counting_reads(spark, "produto")
+    assert models.expense_category_from_product_text(e).count() == 240 == reads.value
+
+
 def test_cancellation_model_beats_chance_on_held_out_year(spark, sf001):
     scored = models.cancellation_risk_model(read_table(spark, sf001, "empenhos"))
     assert scored.count() == read_table(spark, sf001, "empenhos").select("id").distinct().count()
