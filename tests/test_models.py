@@ -69,6 +69,11 @@ def test_category_model_parses_each_commitment_once(spark):
     assert models.expense_category_from_product_text(e).count() == 240 == reads.value
 
 
+def test_tree_learner_keeps_a_bounded_share_per_task():
+    for rows, features in ((100, 50), (10**6, 400), (10**8, 1000)):
+        assert 4 * rows * features / models.tree_tasks(rows, features) <= models.TREE_TASK_BYTES
+
+
 def test_cancellation_model_beats_chance_on_held_out_year(spark, sf001):
     scored = models.cancellation_risk_model(read_table(spark, sf001, "empenhos"))
     assert scored.count() == read_table(spark, sf001, "empenhos").select("id").distinct().count()
